@@ -35,13 +35,8 @@ def month_start(ts) -> Column:
     return F.trunc(F.to_date(_as_col(ts)), "month")
 
 
-def _iso_parts(text: Column):
-    trimmed = F.trim(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(trimmed, ISO_PATTERN, i)
-
-    return trimmed, part
+_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def iso_timestamp(text) -> Column:
@@ -50,33 +45,15 @@ def iso_timestamp(text) -> Column:
     Text with an offset or ``Z`` is moved to UTC (``...12:00+02:00`` gives
     10:00); text without one is taken as written; a bare date is midnight.
     Blank text gives NULL, and so does text that is not ISO-8601 or names an
-    impossible date or time; :func:`is_iso_timestamp` tells those apart. The
-    parse uses no session time zone.
+    impossible date or time; :func:`is_iso_timestamp` tells those apart. One
+    strict pattern test guards a cast; the session time zone plays no part.
     """
-    trimmed, part = _iso_parts(_as_col(text))
-    matched = trimmed.rlike(ISO_PATTERN)
-    frac = F.rpad(part(7), 6, "0").substr(1, 6)
-    seconds = (
-        F.coalesce(F.nullif(part(6), F.lit("")), F.lit("00")).cast("int")
-        + F.coalesce(F.nullif(frac, F.lit("")), F.lit("000000")).cast("int") / F.lit(1_000_000)
-    ).cast("decimal(8,6)")
-    hour = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("00")).cast("int")
-    minute = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("00")).cast("int")
-    wall = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
-    )
-    offset = part(8)
-    offset_minutes = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(
-        F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int"))
-    )
-    valid_offset = (offset == "") | (offset == "Z") | (
-        (F.substring(offset, 2, 2).cast("int") <= 23) & (F.substring(offset, 5, 2).cast("int") <= 59)
-    )
-    utc = F.timestamp_add("MINUTE", -offset_minutes, wall)
-    return F.when(matched & valid_offset, utc)
-
-
+    trimmed = F.trim(_as_col(text))
+    zoned = trimmed.try_cast("timestamp")
+    # Epoch microseconds of the instant, laid onto the naive epoch: UTC wall time.
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(zoned), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    wall = F.when(trimmed.rlike(_OFFSET_SUFFIX), utc_wall).otherwise(trimmed.try_cast("timestamp_ntz"))
+    return F.when(trimmed.rlike(ISO_PATTERN), wall)
 def is_iso_timestamp(text) -> Column:
     """True when non-blank text is readable by :func:`iso_timestamp`, NULL when blank."""
     col = _as_col(text)

@@ -8,7 +8,10 @@ row per partition, which is bounded by the partition count, supplies the
 offsets. Running totals work the same way with a window partitioned by the
 range partition, so no task ever sees more than one partition's rows.
 
-Orders must be total (end with a unique key) for positions to be repeatable.
+The sorted, id-tagged rows are checkpointed to the shared work folder once:
+every later use reads the same positions, the lineage is cut, and a lost
+executor does not re-run the sort. Orders must be total (end with a unique
+key) for positions to be repeatable across runs.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priorline.session import work_dir
+
 _MID = "_mid"
 _PART = "_part"
 _LOW_BITS = (1 << 33) - 1
@@ -25,8 +30,9 @@ _GROUP = "_group"
 
 
 def _ordered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    work_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn(_MID, F.monotonically_increasing_id())
-    return ordered.withColumn(_PART, F.shiftright(F.col(_MID), 33))
+    return ordered.withColumn(_PART, F.shiftright(F.col(_MID), 33)).checkpoint(eager=True)
 
 
 def _partition_offsets(counts: DataFrame, value_cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:

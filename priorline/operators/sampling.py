@@ -57,7 +57,8 @@ def stratified_split(
     # One row per class value, bounded by the label's domain.
     joined = ranked.join(F.broadcast(quotas.select(label, "test_quota")), label)
     split = F.when(F.col("_rank") <= F.col("test_quota"), F.lit("test")).otherwise(F.lit("train"))
-    return joined.withColumn("split", split).drop("_h", "_rank", "_n", "test_quota")
+    out = joined.withColumn("split", split).drop("_h", "_rank", "_n", "test_quota")
+    return out.select(*df.columns, "split")
 
 
 def assign_folds(df: DataFrame, key: str = "user_id", folds: int = 5, seed: int = 42) -> DataFrame:

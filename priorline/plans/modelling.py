@@ -45,7 +45,9 @@ class ModelRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return split_rows(self.filled.select("user_id", "label"), seed=self.seed)
+        # The feature table has exactly one row per anchor, so the anchors
+        # alone decide the split.
+        return split_rows(self.features.anchors.select("user_id", "label"), seed=self.seed)
 
     @cached_property
     def rows(self) -> DataFrame:

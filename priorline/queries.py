@@ -5,7 +5,8 @@ Each function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from priorline.plans import anchors, audits, features, inputs, scoring
+from priorline.plans import anchors, audits, features, inputs, modelling, scoring
+from priorline.streaming import features as streaming_features, ingest, scores
 
 QUERIES = {
     # inputs
@@ -53,4 +54,25 @@ QUERIES = {
     "top_ranked_users": scoring.top_ranked_users,
     "precision_at_k_by_month": scoring.precision_at_k_by_month,
     "average_precision_by_model_version": scoring.average_precision_by_model_version,
+    # model
+    "stratified_split": modelling.stratified_split,
+    "fold_assignment": modelling.fold_assignment,
+    "split_class_counts": modelling.split_class_counts,
+    "fit_repayment_model": modelling.fit_repayment_model,
+    "repayment_scores": modelling.repayment_scores,
+    "feature_importance": modelling.feature_importance,
+    "cross_validation": modelling.cross_validation,
+    "hyperparameter_search": modelling.hyperparameter_search,
+    "holdout_report": modelling.holdout_report,
+    "holdout_classification_report": modelling.holdout_classification_report,
+    "repayment_run_saved": modelling.repayment_run_saved,
+    "repayment_run_tuned": modelling.repayment_run_tuned,
+    "model_vs_scorecard": modelling.model_vs_scorecard,
+    # streaming
+    "streaming_transaction_ingest": ingest.streaming_transaction_ingest,
+    "streaming_application_features": streaming_features.streaming_application_features,
+    "streaming_balance_asof": streaming_features.streaming_balance_asof,
+    "streaming_cashflow_features": streaming_features.streaming_cashflow_features,
+    "streaming_feature_matrix": streaming_features.streaming_feature_matrix,
+    "streaming_score_evaluation": scores.streaming_score_evaluation,
 }

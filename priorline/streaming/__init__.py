@@ -6,3 +6,10 @@ updated rows go to a changelog table keyed by batch id, written idempotently,
 so a restart from the checkpoint neither loses nor repeats rows. The current
 table is the latest changelog row per user.
 """
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """Plain SQL for the final table of a streaming job without a batch twin."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text().strip()

@@ -65,9 +65,9 @@ def newest_params(saved: DataFrame) -> tuple[int, ParamSet]:
     return int(r["param_set_id"]), ParamSet(**{name: r[name] for name in PARAM_NAMES})
 
 
-def draw_params(rng: np.random.RandomState) -> ParamSet:
+def draw_params(rng: np.random.RandomState, space: dict = SEARCH_SPACE) -> ParamSet:
     """One candidate: steps for integers, log-uniform rates and penalties."""
-    lo, hi, step = SEARCH_SPACE["n_estimators"]
+    lo, hi, step = space["n_estimators"]
     n_estimators = int(lo + step * rng.randint(0, (hi - lo) // step + 1))
 
     def log_uniform(lo_hi):
@@ -76,16 +76,17 @@ def draw_params(rng: np.random.RandomState) -> ParamSet:
 
     return ParamSet(
         n_estimators=n_estimators,
-        learning_rate=log_uniform(SEARCH_SPACE["learning_rate"]),
-        num_leaves=int(rng.randint(SEARCH_SPACE["num_leaves"][0], SEARCH_SPACE["num_leaves"][1] + 1)),
-        max_depth=int(rng.randint(SEARCH_SPACE["max_depth"][0], SEARCH_SPACE["max_depth"][1] + 1)),
-        subsample=float(rng.uniform(*SEARCH_SPACE["subsample"])),
-        colsample_bytree=float(rng.uniform(*SEARCH_SPACE["colsample_bytree"])),
-        reg_alpha=log_uniform(SEARCH_SPACE["reg_alpha"]),
-        reg_lambda=log_uniform(SEARCH_SPACE["reg_lambda"]),
+        learning_rate=log_uniform(space["learning_rate"]),
+        num_leaves=int(rng.randint(space["num_leaves"][0], space["num_leaves"][1] + 1)),
+        max_depth=int(rng.randint(space["max_depth"][0], space["max_depth"][1] + 1)),
+        subsample=float(rng.uniform(*space["subsample"])),
+        colsample_bytree=float(rng.uniform(*space["colsample_bytree"])),
+        reg_alpha=log_uniform(space["reg_alpha"]),
+        reg_lambda=log_uniform(space["reg_lambda"]),
     )
 
 
-def draw_trials(n_trials: int, seed: int = SEED) -> list[ParamSet]:
+def draw_trials(n_trials: int, seed: int = SEED, space: dict = SEARCH_SPACE) -> list[ParamSet]:
+    """The candidates of a search: the same seed and space give the same list."""
     rng = np.random.RandomState(seed)
-    return [draw_params(rng) for _ in range(n_trials)]
+    return [draw_params(rng, space) for _ in range(n_trials)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from priorline.model.gbt import fit, score
-from priorline.model.params import PARAM_NAMES, SEED, ParamSet, draw_trials
+from priorline.model.params import PARAM_NAMES, SEARCH_SPACE, SEED, ParamSet, draw_trials
 from priorline.operators.metrics import average_precision
 
 FOLDS = 5
@@ -70,10 +70,14 @@ def search(
     seed: int = SEED,
     parallelism: int = 2,
     reuse: bool = True,
+    space: dict = SEARCH_SPACE,
 ) -> DataFrame:
     """One row per trial: the drawn parameters, mean CV average precision and
-    ``is_best`` for the highest mean (the lowest trial number on ties)."""
-    trials = draw_trials(n_trials, seed)
+    ``is_best`` for the highest mean (the lowest trial number on ties).
+
+    ``space`` narrows the ranges drawn from (same keys as ``SEARCH_SPACE``).
+    """
+    trials = draw_trials(n_trials, seed, space)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(lambda p: _mean_cv(spark, train, p, folds, seed, reuse), trials))
     best = max(range(n_trials), key=lambda i: (scores[i], -i)) if n_trials else -1

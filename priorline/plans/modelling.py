@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priorline.model.gbt import fit, model_input, score, split_importance
-from priorline.model.params import PARAM_NAMES, SEED, ParamSet, newest_params
+from priorline.model.params import PARAM_NAMES, SEARCH_SPACE, SEED, ParamSet, newest_params
 from priorline.model.search import FOLDS, cross_validate, search
 from priorline.operators.metrics import (
     K_PERCENTS,
@@ -179,7 +179,12 @@ def save_params(spark: SparkSession, trials: DataFrame, path: str) -> DataFrame:
 
 
 def hyperparameter_search(
-    spark: SparkSession, root: str, n_trials: int = 150, parallelism: int = 2, params_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    n_trials: int = 150,
+    parallelism: int = 2,
+    params_path: str | None = None,
+    space: dict = SEARCH_SPACE,
 ) -> DataFrame:
     """Seeded random search, each trial scored by five-fold CV on training users.
 
@@ -187,7 +192,8 @@ def hyperparameter_search(
     the shared work folder) so a later run can skip the search.
     """
     run = _run(spark, root)
-    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, parallelism=parallelism)
+    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, parallelism=parallelism,
+                    space=space)
     trials = trials.cache()
     save_params(spark, trials, params_path or new_output_path(spark, "best_params"))
     return trials
@@ -225,12 +231,18 @@ def repayment_run_saved(spark: SparkSession, root: str, report_path: str | None
 
 
 def repayment_run_tuned(
-    spark: SparkSession, root: str, n_trials: int = 150, parallelism: int = 2, report_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    n_trials: int = 150,
+    parallelism: int = 2,
+    report_path: str | None = None,
+    space: dict = SEARCH_SPACE,
 ) -> DataFrame:
     """The whole run with a parameter search; the best trial is refitted on all
     training users and reported."""
     run = _run(spark, root)
-    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, parallelism=parallelism)
+    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, parallelism=parallelism,
+                    space=space)
     trials = trials.cache()
     base = report_path or new_output_path(spark, "run_report")
     save_params(spark, trials, f"{base}/best_params")

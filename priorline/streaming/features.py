@@ -193,33 +193,41 @@ def _anchored(anchors: DataFrame, families: DataFrame, columns) -> DataFrame:
     return anchors.select("user_id").join(families, "user_id", "left").select("user_id", *columns)
 
 
-def streaming_application_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_application_features(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Application features kept current as applications stream in."""
-    anchors, state = stream_history_state(spark, root, ("app",), out)
+    anchors, state = stream_history_state(spark, root, ("app",), out, max_files_per_trigger)
     return _anchored(anchors, _family_columns(state), APPLICATION_FEATURES)
 
 
-def streaming_balance_asof(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_balance_asof(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Newest pre-decision snapshot per anchor user, kept current as snapshots
     stream in out of order."""
-    anchors, state = stream_history_state(spark, root, ("bal",), out)
+    anchors, state = stream_history_state(spark, root, ("bal",), out, max_files_per_trigger)
     return _anchored(anchors, _family_columns(state), BALANCE_FEATURES)
 
 
-def streaming_cashflow_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_cashflow_features(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Cash-flow features kept current as both transaction shards stream in."""
-    anchors, state = stream_history_state(spark, root, ("txn",), out)
+    anchors, state = stream_history_state(spark, root, ("txn",), out, max_files_per_trigger)
     return _anchored(anchors, _family_columns(state), CASHFLOW_FEATURES)
 
 
-def streaming_feature_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def streaming_feature_matrix(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The sixteen-feature table maintained from all three history streams.
 
     One stateful aggregate folds every history per user; the filled table is
     written beside the changelog once the streams caught up.
     """
     folder = output_dir(spark, "feature_matrix_stream", out)
-    anchors, state = stream_history_state(spark, root, ("app", "bal", "txn"), folder)
+    anchors, state = stream_history_state(spark, root, ("app", "bal", "txn"), folder, max_files_per_trigger)
     joined = anchors.select(*ANCHOR_COLUMNS).join(_family_columns(state), "user_id", "left")
     filled = fill_features(with_ratios(joined).select(*ANCHOR_COLUMNS, *FEATURE_COLUMNS))
     path = f"{folder}/feature_matrix-{uuid.uuid4().hex}"

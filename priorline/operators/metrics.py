@@ -229,9 +229,9 @@ def precision_at_k_by_bins(
         F.count(F.lit(1)).alias("_c"), F.sum(F.col(label).cast("bigint")).alias("_p")
     )
     cum = running_totals(hist, [], [F.col("_bin").desc()], ["_c", "_p"])
-    total = scored.agg(F.count(F.lit(1)).alias("_n"))
+    total = scored.agg(F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_one"))
     # Cutoffs that land inside each bin: at most one row per cutoff survives.
-    with_n = cum.join(F.broadcast(total), how="inner")
+    with_n = cum.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
     cut = with_n.withColumn("k_percent", F.explode(F.array(*[F.lit(k) for k in ks]))).withColumn(
         "rows_counted", F.floor(F.col("_n").cast("double") * (F.col("k_percent") / F.lit(100.0))).cast("bigint")
     )
@@ -253,7 +253,7 @@ def precision_at_k_by_bins(
         .groupBy("k_percent")
         .agg(F.sum(F.col(label).cast("bigint")).alias("_within"))
     )
-    grid = total.withColumn("k_percent", F.explode(F.array(*[F.lit(k) for k in ks]))).withColumn(
+    grid = total.drop("_one").withColumn("k_percent", F.explode(F.array(*[F.lit(k) for k in ks]))).withColumn(
         "rows_counted", F.floor(F.col("_n").cast("double") * (F.col("k_percent") / F.lit(100.0))).cast("bigint")
     )
     out = grid.join(inside.select("k_percent", "_p_before"), "k_percent", "left").join(within, "k_percent", "left")

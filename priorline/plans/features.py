@@ -19,7 +19,7 @@ from priorline.operators.pointintime import prior_events
 from priorline.operators.skew import DEFAULT_MAX_ROWS_PER_KEY
 from priorline.operators.topone import last_per_key
 from priorline.plans.anchors import build_anchors
-from priorline.session import new_output_path
+from priorline.session import new_output_path, work_dir
 from priorline.sources.tables import LendingInputs, load_inputs
 
 APPLICATION_FEATURES = ("pre_app_count", "days_since_first_pre_app", "days_since_last_pre_app")
@@ -47,13 +47,18 @@ class FeatureBuilder:
     """Builds the feature branches for one set of inputs and anchors.
 
     ``max_rows_per_key`` is the event count above which a user's history is
-    spread over several join tasks (see ``operators.skew``).
+    spread over several join tasks (see ``operators.skew``). The anchors feed
+    every branch, so they are checkpointed once (one row per user, small next
+    to the histories) instead of being recomputed by each branch.
     """
 
     def __init__(self, inputs: LendingInputs, anchors: DataFrame | None = None,
                  max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY):
         self.inputs = inputs
-        self.anchors = build_anchors(inputs) if anchors is None else anchors
+        if anchors is None:
+            work_dir(inputs.spark)
+            anchors = build_anchors(inputs).checkpoint(eager=True)
+        self.anchors = anchors
         self.max_rows_per_key = max_rows_per_key
 
     def _prior(self, events: DataFrame, time_col: str) -> DataFrame:

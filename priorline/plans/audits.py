@@ -219,3 +219,34 @@ def approx_feature_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
         for j, q in enumerate(PROFILE_QUANTILES)
     ]
     return row.select(F.explode(F.array(*entries)).alias("r")).select("r.*").where(F.col("value").isNotNull())
+
+
+def history_concentration(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The users holding the most rows of each history table, with their share.
+
+    A top-``top`` report per source (applications, balances, transactions with
+    both shards) over all rows, anchored or not: it shows how far one account
+    dominates a table, which is what the skew-safe joins are sized for.
+    """
+    inputs = load_inputs(spark, root)
+    sources = [
+        ("applications", inputs.applications.select("user_id")),
+        ("balances", inputs.balances.select("user_id")),
+        ("transactions", inputs.transactions.select("user_id")),
+    ]
+    reports = []
+    for source, rows in sources:
+        per_user = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+        total = rows.agg(F.count(F.lit(1)).alias("_total"), F.lit(1).alias("_one"))
+        heaviest = per_user.orderBy(F.col("rows").desc(), F.col("user_id").asc()).limit(top)
+        reports.append(
+            heaviest.withColumn("_one", F.lit(1))
+            .join(F.broadcast(total), "_one")
+            .select(
+                F.lit(source).alias("source"),
+                "user_id",
+                F.col("rows").cast("bigint"),
+                (F.col("rows") / F.col("_total")).cast("double").alias("share"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)

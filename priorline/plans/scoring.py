@@ -105,3 +105,22 @@ def average_precision_by_model_version(spark: SparkSession, root: str) -> DataFr
     """Average precision per scorecard version, case and spaces ignored."""
     scored = _scored(spark, root).withColumn("model_version", normalised_version())
     return ap_metric(scored, group_cols=["model_version"])
+
+
+def score_calibration_by_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean logged score against the observed repayment rate per score decile.
+
+    Deciles follow the ranking of the other evaluations (score descending,
+    then user id): decile d holds ranks r with ``floor((r - 1) * 10 / n) = d - 1``,
+    so decile 1 is the safest tenth. Well-calibrated scores have a mean score
+    close to the repaid rate in every decile.
+    """
+    from priorline.operators.ranking import rank_within_groups
+
+    ranked = rank_within_groups(_scored(spark, root), [], [F.col("score").desc(), F.col("user_id").asc()], "_r", "_n")
+    decile = (F.expr("(_r - 1) * 10 div _n") + 1).cast("int")
+    return ranked.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("repaid_rate"),
+    )

@@ -43,6 +43,7 @@ QUERIES = {
     "feature_profile": audits.feature_profile,
     "feature_drift_by_month": audits.feature_drift_by_month,
     "approx_feature_quantiles": audits.approx_feature_quantiles,
+    "history_concentration": audits.history_concentration,
     # logged-score evaluation
     "scored_anchors": scoring.scored_anchors,
     "precision_at_k": scoring.precision_at_k,
@@ -54,6 +55,7 @@ QUERIES = {
     "top_ranked_users": scoring.top_ranked_users,
     "precision_at_k_by_month": scoring.precision_at_k_by_month,
     "average_precision_by_model_version": scoring.average_precision_by_model_version,
+    "score_calibration_by_decile": scoring.score_calibration_by_decile,
     # model
     "stratified_split": modelling.stratified_split,
     "fold_assignment": modelling.fold_assignment,

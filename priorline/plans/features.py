@@ -10,6 +10,8 @@ rows. Ratios are derived before missing values are filled with 0.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,25 @@ class FeatureBuilder:
         self.anchors = anchors
         self.max_rows_per_key = max_rows_per_key
 
+    @cached_property
+    def latest_cutoff(self):
+        """The latest anchor cutoff, or None without anchors (one small aggregate)."""
+        return self.anchors.agg(F.max("underwritten_at").cast("string").alias("c")).first()["c"]
+
+    def bounded(self, events: DataFrame, time_col: str) -> DataFrame:
+        """Drop events no anchor can use before the join.
+
+        Nothing at or after the latest cutoff can count for any user, so this
+        global bound is a plain literal filter that Spark pushes into the
+        Parquet scan, skipping row groups and partitions of later history.
+        """
+        if self.latest_cutoff is None:
+            return events
+        return events.where(F.col(time_col) < F.lit(self.latest_cutoff).cast("timestamp_ntz"))
+
     def _prior(self, events: DataFrame, time_col: str) -> DataFrame:
-        return prior_events(events, self.anchors, time_col, max_rows_per_key=self.max_rows_per_key)
+        return prior_events(self.bounded(events, time_col), self.anchors, time_col,
+                            max_rows_per_key=self.max_rows_per_key)
 
     # Applications ---------------------------------------------------------
     def prior_applications(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from priorline.model.gbt import fit, score, split_importance
 from priorline.model.params import ParamSet, draw_trials, newest_params
 from priorline.model.search import cross_validate, search
@@ -82,3 +83,43 @@ def test_holdout_summary_columns(spark, run):
     assert row["n_test"] == run.test.count()
     assert row["base_rate"] == pytest.approx(row["n_test_positive"] / row["n_test"])
     assert [c for c in row.asDict() if c.startswith("p_at_")] == [f"p_at_{k}" for k in range(10, 95, 5)]
+
+
+def test_design_matrix_round_trips_the_feature_table(spark):
+    from priorline.plans.features import FEATURE_COLUMNS, FeatureBuilder, to_design_matrix
+
+    filled = FeatureBuilder(modelling.load_inputs(spark, data_root("sf0.001"))).filled()
+    design = {r["user_id"]: (r["label"], r["features"]) for r in to_design_matrix(filled).collect()}
+    for row in filled.collect():
+        label, vector = design[row["user_id"]]
+        assert label == row["label"]
+        assert vector == [float(row[c]) for c in FEATURE_COLUMNS]
+
+
+def test_held_out_ranking_beats_the_base_rate(spark):
+    from priorline.operators.metrics import average_precision
+
+    run = modelling.ModelRun(modelling.load_inputs(spark, data_root("sf0.01")))
+    params = ParamSet(n_estimators=20, learning_rate=0.1, num_leaves=8, max_depth=3, subsample=1.0,
+                      colsample_bytree=1.0, reg_alpha=1e-8, reg_lambda=1e-8)
+    scores = score(fit(spark, run.train, params)[0], run.test)
+    ap = average_precision(scores).collect()[0]
+    base = scores.where("label = 1").count() / scores.count()
+    assert ap["average_precision"] > base
+
+
+def test_reports_of_a_fitted_model(spark, run, tmp_path):
+    from priorline.operators.metrics import classification_report
+
+    scores = score(fit(spark, run.train, SMALL)[0], run.test)
+    report = {r["row_label"]: r for r in classification_report(scores).collect()}
+    quotas = {r["label"]: r["rows"] for r in run.split.where("split = 'test'").groupBy("label").count()
+              .withColumnRenamed("count", "rows").collect()}
+    for label, rows in quotas.items():
+        assert report[str(label)]["support"] == rows
+    assert report["accuracy"]["support"] == sum(quotas.values())
+    summary = modelling._report_run(spark, run, SMALL, F.lit(7).alias("param_set_id"),
+                                    str(tmp_path / "report")).collect()[0]
+    assert summary["param_set_id"] == 7 and summary["n_test"] == sum(quotas.values())
+    assert spark.read.parquet(str(tmp_path / "report" / "feature_importance")).count() == 16
+    assert spark.read.parquet(str(tmp_path / "report" / "classification_report")).count() == 5

@@ -75,8 +75,11 @@ class ModelRun:
     def train_folds(self) -> DataFrame:
         return assign_folds(self.train, folds=FOLDS, seed=self.seed).checkpoint(eager=True)
 
-    def saved_params(self) -> tuple[int, ParamSet]:
-        return newest_params(self.inputs.saved_params)
+    def saved_params(self, table: str | None = None) -> tuple[int, ParamSet]:
+        """The newest set of the ``saved_params`` input, or of a parameter
+        table written by :func:`hyperparameter_search` when ``table`` is given."""
+        saved = self.inputs.saved_params if table is None else self.spark.read.parquet(table)
+        return newest_params(saved)
 
     def fit(self, params: ParamSet):
         return fit(self.spark, self.train, params, self.seed)
@@ -223,10 +226,16 @@ def _report_run(spark: SparkSession, run: ModelRun, params: ParamSet, lead: F.Co
     return summary.select(lead, *summary.columns)
 
 
-def repayment_run_saved(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
-    """The whole run from saved parameters: no search, fit with the newest set."""
+def repayment_run_saved(
+    spark: SparkSession, root: str, report_path: str | None = None, params_table: str | None = None
+) -> DataFrame:
+    """The whole run from saved parameters: no search, fit with the newest set.
+
+    ``params_table`` points at the best-parameter table of an earlier search;
+    by default the ``saved_params`` input table is used.
+    """
     run = _run(spark, root)
-    set_id, params = run.saved_params()
+    set_id, params = run.saved_params(params_table)
     return _report_run(spark, run, params, F.lit(set_id).cast("bigint").alias("param_set_id"), report_path)
 
 

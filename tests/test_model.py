@@ -75,6 +75,7 @@ def test_search_is_seeded_and_marks_one_best(spark, run, tmp_path):
     set_id, params = newest_params(saved)
     best = [t for t in trials if t["is_best"]][0]
     assert params.n_estimators == best["n_estimators"] and set_id == 1
+    assert run.saved_params(str(tmp_path / "best")) == (1, params)
 
 
 def test_holdout_summary_columns(spark, run):

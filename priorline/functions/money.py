@@ -39,11 +39,15 @@ def clean_money(text, precision: int = 18, scale: int = 2) -> Column:
 
 def inflow(amount) -> Column:
     """Money in: the magnitude of a negative amount, else 0 (NULL gives 0)."""
+    if isinstance(amount, str):
+        return F.expr(f"CAST(CASE WHEN `{amount}` < 0 THEN -`{amount}` ELSE 0 END AS DECIMAL(18,2))")
     a = _as_col(amount)
     return F.when(a < 0, -a).otherwise(F.lit(0)).cast("decimal(18,2)")
 
 
 def outflow(amount) -> Column:
     """Money out: a positive amount, else 0 (NULL gives 0)."""
+    if isinstance(amount, str):
+        return F.expr(f"CAST(CASE WHEN `{amount}` > 0 THEN `{amount}` ELSE 0 END AS DECIMAL(18,2))")
     a = _as_col(amount)
     return F.when(a > 0, a).otherwise(F.lit(0)).cast("decimal(18,2)")

@@ -18,3 +18,8 @@ def smoothed_ratio(numerator, denominator, epsilon: float = EPSILON) -> Column:
     num = F.col(numerator) if isinstance(numerator, str) else numerator
     den = F.col(denominator) if isinstance(denominator, str) else denominator
     return F.try_divide(num.cast("double"), den.cast("double") + F.lit(epsilon))
+
+
+def smoothed_ratio_sql(numerator: str, denominator: str, epsilon: float = EPSILON) -> str:
+    """SQL text of :func:`smoothed_ratio` for two SQL expressions."""
+    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE) + {epsilon!r}D)"

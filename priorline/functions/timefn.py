@@ -19,12 +19,20 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_days_sql(start: str, end: str) -> str:
+    """SQL text of :func:`whole_days` for two column names."""
+    micros = f"timestampdiff(MICROSECOND, `{start}`, `{end}`)"
+    return f"CAST(({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY} AS BIGINT)"
+
+
 def whole_days(start, end) -> Column:
     """Whole elapsed 24-hour periods from ``start`` to ``end``, floored.
 
     Measured to the microsecond, so 23:00 to 01:00 the next day is 0 days.
     Calendar-day differences such as ``datediff`` would say 1.
     """
+    if isinstance(start, str) and isinstance(end, str):
+        return F.expr(whole_days_sql(start, end))
     micros = F.timestamp_diff("MICROSECOND", _as_col(start), _as_col(end))
     day = F.lit(MICROS_PER_DAY)
     return ((micros - F.pmod(micros, day)) / day).cast("bigint")

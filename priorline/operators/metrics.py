@@ -66,40 +66,42 @@ def precision_at_k(
     """
     ks = sorted(k_percents)
     ranked = rank_within_groups(scored, group_cols, [F.col(score).desc(), F.col(key).asc()], "_rank", "_n")
-    segment = None
-    for k in ks:
-        cond = F.col("_rank") <= rows_in_top("_n", k)
-        segment = F.when(cond, F.lit(k)) if segment is None else segment.when(cond, F.lit(k))
+    branches = " ".join(f"WHEN _rank <= {_top_rows_sql('_n', k)} THEN {k}" for k in ks)
     hits = (
-        ranked.withColumn("k_percent", segment)
-        .where(F.col("k_percent").isNotNull())
+        ranked.selectExpr(*[f"`{g}`" for g in group_cols], f"CASE {branches} END AS k_percent", f"`{label}` AS _label")
+        .where("k_percent IS NOT NULL")
         .groupBy(*group_cols, "k_percent")
-        .agg(F.sum(F.col(label).cast("bigint")).alias("_hits"))
+        .agg(F.expr("sum(CAST(_label AS BIGINT)) AS _hits"))
     )
     sizes = (
-        scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+        scored.groupBy(*group_cols).agg(F.expr("count(1) AS _n"))
         if group_cols
-        else scored.agg(F.count(F.lit(1)).alias("_n"))
+        else scored.agg(F.expr("count(1) AS _n"))
     )
-    grid = sizes.withColumn("k_percent", F.explode(F.array(*[F.lit(k) for k in ks])))
+    ks_sql = ", ".join(str(k) for k in ks)
+    grid = sizes.selectExpr("*", f"explode(array({ks_sql})) AS k_percent")
     joined = grid.join(hits, [*group_cols, "k_percent"], "left")
-    w = Window.partitionBy(*group_cols).orderBy("k_percent").rowsBetween(Window.unboundedPreceding, 0)
-    counted = F.floor(F.col("_n").cast("double") * (F.col("k_percent").cast("double") / F.lit(100.0))).cast("bigint")
-    cum_hits = F.coalesce(F.sum(F.coalesce(F.col("_hits"), F.lit(0))).over(w), F.lit(0))
-    out = joined.select(
-        *group_cols,
-        F.col("k_percent").cast("int").alias("k_percent"),
-        counted.alias("rows_counted"),
-        cum_hits.alias("_cum_hits"),
-    )
-    return out.select(
-        *group_cols,
+    partition = ", ".join(f"`{g}`" for g in group_cols)
+    window = f"OVER ({'PARTITION BY ' + partition if group_cols else ''} ORDER BY k_percent "
+    window += "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return joined.selectExpr(
+        *[f"`{g}`" for g in group_cols],
+        "CAST(k_percent AS INT) AS k_percent",
+        f"{_top_rows_sql('_n', 'k_percent')} AS rows_counted",
+        f"coalesce(sum(coalesce(_hits, 0)) {window}, 0) AS _cum_hits",
+    ).selectExpr(
+        *[f"`{g}`" for g in group_cols],
         "k_percent",
         "rows_counted",
-        F.when(F.col("rows_counted") > 0, F.col("_cum_hits") / F.col("rows_counted")).cast("double").alias("precision"),
+        "CAST(CASE WHEN rows_counted > 0 THEN _cum_hits / rows_counted END AS DOUBLE) AS precision",
     )
 
 
+def _top_rows_sql(n: str, k) -> str:
+    """SQL text of ``floor(n * (k / 100))`` in binary double arithmetic."""
+    return f"CAST(floor(CAST({n} AS DOUBLE) * (CAST({k} AS DOUBLE) / 100.0D)) AS BIGINT)"
+
+
 def top_ranked(
     scored: DataFrame, k_percent: float, score: str = "score", label: str = "label", key: str = "user_id"
 ) -> DataFrame:

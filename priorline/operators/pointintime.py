@@ -8,9 +8,8 @@ instant, or with a NULL time, never counts. There is no lower bound.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from priorline.functions.timefn import whole_days
+from priorline.functions.timefn import whole_days_sql
 from priorline.operators.skew import DEFAULT_MAX_ROWS_PER_KEY, salted_lookup_join
 
 CUTOFF = "cutoff"
@@ -24,7 +23,7 @@ def events_with_cutoff(
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """Every event of an anchored key, with the key's cutoff as ``cutoff``."""
-    lookup = anchors.select(F.col(key), F.col(cutoff).alias(CUTOFF))
+    lookup = anchors.selectExpr(f"`{key}`", f"`{cutoff}` AS {CUTOFF}")
     return salted_lookup_join(events, lookup, key, max_rows_per_key=max_rows_per_key)
 
 
@@ -43,8 +42,10 @@ def prior_events(
     cutoff that reached it would fail the job instead of becoming a feature.
     """
     joined = events_with_cutoff(events, anchors, key, cutoff, max_rows_per_key)
-    prior = joined.where(F.col(time_col) < F.col(CUTOFF))
-    guarded_days = F.when(F.col(time_col) < F.col(CUTOFF), whole_days(time_col, CUTOFF)).otherwise(
-        F.raise_error(F.lit(f"leakage: an event at or after its cutoff reached the features ({time_col})"))
+    prior = joined.where(f"`{time_col}` < {CUTOFF}")
+    message = f"leakage: an event at or after its cutoff reached the features ({time_col})"
+    guarded_days = (
+        f"CASE WHEN `{time_col}` < {CUTOFF} THEN {whole_days_sql(time_col, CUTOFF)} "
+        f"ELSE CAST(raise_error('{message}') AS BIGINT) END AS days_before"
     )
-    return prior.withColumn("days_before", guarded_days.cast("bigint"))
+    return prior.selectExpr("*", guarded_days)

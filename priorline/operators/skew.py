@@ -35,12 +35,12 @@ def hot_keys(
     Returns ``(key, _salts)`` with at most ``max_hot_keys`` rows, where
     ``_salts`` is the number of tasks the key's events are spread over.
     """
-    counts = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = events.where(f"`{key}` IS NOT NULL").groupBy(key).agg(F.expr("count(1) AS _rows"))
     return (
-        counts.where(F.col("_rows") > max_rows_per_key)
-        .orderBy(F.desc("_rows"), F.asc(key))
+        counts.where(f"_rows > {int(max_rows_per_key)}")
+        .orderBy(F.expr("_rows DESC"), F.expr(f"`{key}` ASC"))
         .limit(max_hot_keys)
-        .select(key, F.ceil(F.col("_rows") / F.lit(max_rows_per_key)).cast("int").alias(SALTS))
+        .selectExpr(f"`{key}`", f"CAST(ceil(_rows / {int(max_rows_per_key)}) AS INT) AS {SALTS}")
     )
 
 
@@ -57,15 +57,14 @@ def salted_lookup_join(
     once.
     """
     hot = F.broadcast(hot_keys(events, key, max_rows_per_key, max_hot_keys))
-    row_hash = F.xxhash64(*[F.col(c) for c in events.columns])
-    salted_events = events.join(hot, key, "left").withColumn(
-        SALT,
-        F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(SALTS)).cast("int")),
-    ).drop(SALTS)
-    salted_lookup = lookup.join(hot, key, "left").withColumn(
-        SALT,
-        F.explode(
-            F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))
-        ),
-    ).drop(SALTS)
+    event_cols = [f"`{c}`" for c in events.columns]
+    row_hash = f"xxhash64({', '.join(event_cols)})"
+    salted_events = events.join(hot, key, "left").selectExpr(
+        *event_cols,
+        f"CASE WHEN {SALTS} IS NULL THEN 0 ELSE CAST(pmod({row_hash}, {SALTS}) AS INT) END AS {SALT}",
+    )
+    salted_lookup = lookup.join(hot, key, "left").selectExpr(
+        *[f"`{c}`" for c in lookup.columns],
+        f"explode(CASE WHEN {SALTS} IS NULL THEN array(0) ELSE sequence(0, {SALTS} - 1) END) AS {SALT}",
+    )
     return salted_events.join(salted_lookup, [key, SALT], "inner").drop(SALT)

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 PICK = "_pick"
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], agg) -> DataFrame:
-    fields = [F.col(c) for c in [*order, *carry]]
-    picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias(PICK))
-    return picked.select(*keys, *[F.col(f"{PICK}.{c}").alias(c) for c in [*order, *carry]])
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], agg: str) -> DataFrame:
+    fields = ", ".join(f"`{c}`" for c in [*order, *carry])
+    picked = df.groupBy(*keys).agg(F.expr(f"{agg}(struct({fields}))").alias(PICK))
+    return picked.selectExpr(*[f"`{k}`" for k in keys], *[f"{PICK}.`{c}` AS `{c}`" for c in [*order, *carry]])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The row with the smallest ``order`` tuple per key (NULLs first)."""
-    return _pick(df, keys, order, carry, F.min)
+    return _pick(df, keys, order, carry, "min")
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The row with the largest ``order`` tuple per key (NULLs rank last)."""
-    return _pick(df, keys, order, carry, F.max)
+    return _pick(df, keys, order, carry, "max")

@@ -152,8 +152,8 @@ def anchor_cohorts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _filled(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast("double")
+def _filled_sql(c: str) -> str:
+    return f"CAST(coalesce({c}, 0) AS DOUBLE)"
 
 
 def feature_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -161,45 +161,36 @@ def feature_profile(spark: SparkSession, root: str) -> DataFrame:
     unfilled = FeatureBuilder(load_inputs(spark, root)).unfilled()
     aggs = []
     for i, c in enumerate(FEATURE_COLUMNS):
+        v = _filled_sql(c)
         aggs += [
-            F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"m{i}"),
-            F.count(F.when(_filled(c) == 0, F.lit(1))).alias(f"z{i}"),
-            F.min(_filled(c)).alias(f"lo{i}"),
-            F.max(_filled(c)).alias(f"hi{i}"),
-            F.avg(_filled(c)).alias(f"mu{i}"),
+            F.expr(f"count_if({c} IS NULL) AS m{i}"),
+            F.expr(f"count_if({v} = 0) AS z{i}"),
+            F.expr(f"min({v}) AS lo{i}"),
+            F.expr(f"max({v}) AS hi{i}"),
+            F.expr(f"avg({v}) AS mu{i}"),
         ]
     row = unfilled.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(f"m{i}").cast("bigint").alias("missing_before_fill"),
-            F.col(f"z{i}").cast("bigint").alias("zeros"),
-            F.col(f"lo{i}").alias("min_value"),
-            F.col(f"hi{i}").alias("max_value"),
-            F.col(f"mu{i}").alias("mean_value"),
-        )
+    entries = ", ".join(
+        f"named_struct('feature', '{c}', 'missing_before_fill', CAST(m{i} AS BIGINT), "
+        f"'zeros', CAST(z{i} AS BIGINT), 'min_value', lo{i}, 'max_value', hi{i}, 'mean_value', mu{i})"
         for i, c in enumerate(FEATURE_COLUMNS)
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    )
+    return row.selectExpr(f"inline(array({entries}))")
 
 
 def feature_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per decision month and feature: anchors, mean filled value, missing count."""
     unfilled = FeatureBuilder(load_inputs(spark, root)).unfilled()
-    aggs = [F.count(F.lit(1)).alias("anchors")]
+    aggs = [F.expr("count(1) AS anchors")]
     for i, c in enumerate(FEATURE_COLUMNS):
-        aggs += [F.avg(_filled(c)).alias(f"mu{i}"), F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"m{i}")]
+        aggs += [F.expr(f"avg({_filled_sql(c)}) AS mu{i}"), F.expr(f"count_if({c} IS NULL) AS m{i}")]
     grouped = unfilled.groupBy(month_start("underwritten_at").alias("month")).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col("anchors").cast("bigint").alias("anchors"),
-            F.col(f"mu{i}").alias("mean_value"),
-            F.col(f"m{i}").cast("bigint").alias("missing_before_fill"),
-        )
+    entries = ", ".join(
+        f"named_struct('feature', '{c}', 'anchors', CAST(anchors AS BIGINT), 'mean_value', mu{i}, "
+        f"'missing_before_fill', CAST(m{i} AS BIGINT))"
         for i, c in enumerate(FEATURE_COLUMNS)
-    ]
-    return grouped.select("month", F.explode(F.array(*entries)).alias("r")).select("month", "r.*")
+    )
+    return grouped.selectExpr("month", f"inline(array({entries}))")
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -209,16 +200,17 @@ def approx_feature_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
     actual values; with ``accuracy`` 10,000 the rank error is at most n/10,000.
     """
     filled = FeatureBuilder(load_inputs(spark, root)).filled()
-    qs = F.array(*[F.lit(q) for q in PROFILE_QUANTILES])
+    qs = ", ".join(f"{q!r}D" for q in PROFILE_QUANTILES)
     row = filled.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(f"q{i}") for i, c in enumerate(FEATURE_COLUMNS)]
+        *[F.expr(f"percentile_approx(CAST({c} AS DOUBLE), array({qs}), {int(accuracy)}) AS q{i}")
+          for i, c in enumerate(FEATURE_COLUMNS)]
     )
-    entries = [
-        F.struct(F.lit(c).alias("feature"), F.lit(q).alias("quantile"), F.col(f"q{i}")[j].alias("value"))
+    entries = ", ".join(
+        f"named_struct('feature', '{c}', 'quantile', {q!r}D, 'value', q{i}[{j}])"
         for i, c in enumerate(FEATURE_COLUMNS)
         for j, q in enumerate(PROFILE_QUANTILES)
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("r")).select("r.*").where(F.col("value").isNotNull())
+    )
+    return row.selectExpr(f"inline(array({entries}))").where("value IS NOT NULL")
 
 
 def history_concentration(spark: SparkSession, root: str, top: int = 10) -> DataFrame:

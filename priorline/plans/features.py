@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priorline.functions.money import inflow, outflow
-from priorline.functions.ratios import EPSILON, smoothed_ratio
+from priorline.functions.ratios import EPSILON, smoothed_ratio_sql
 from priorline.operators.pointintime import prior_events
 from priorline.operators.skew import DEFAULT_MAX_ROWS_PER_KEY
 from priorline.operators.topone import last_per_key
@@ -90,9 +90,9 @@ class FeatureBuilder:
 
     def application_aggregates(self) -> DataFrame:
         return self.prior_applications().groupBy("user_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("pre_app_count"),
-            F.max("days_before").alias("days_since_first_pre_app"),
-            F.min("days_before").alias("days_since_last_pre_app"),
+            F.expr("CAST(count(1) AS BIGINT) AS pre_app_count"),
+            F.expr("max(days_before) AS days_since_first_pre_app"),
+            F.expr("min(days_before) AS days_since_last_pre_app"),
         )
 
     # Balances -------------------------------------------------------------
@@ -111,11 +111,11 @@ class FeatureBuilder:
             ["updated_at", "current_balance", "available_balance"],
             ["days_before"],
         )
-        return newest.select(
+        return newest.selectExpr(
             "user_id",
-            F.col("available_balance").alias("last_available_balance"),
-            F.col("current_balance").alias("last_current_balance"),
-            F.col("days_before").alias("days_since_last_balance"),
+            "available_balance AS last_available_balance",
+            "current_balance AS last_current_balance",
+            "days_before AS days_since_last_balance",
         )
 
     # Transactions ---------------------------------------------------------
@@ -123,15 +123,8 @@ class FeatureBuilder:
         txns = self.inputs.transactions if transactions is None else transactions
         events = txns.select("user_id", "id", "date", "amount")
         prior = self._prior(events, "date")
-        return prior.select(
-            "user_id",
-            "id",
-            "date",
-            "amount",
-            inflow("amount").alias("inflow"),
-            outflow("amount").alias("outflow"),
-            "days_before",
-        )
+        return prior.select("user_id", "id", "date", "amount", inflow("amount").alias("inflow"),
+                            outflow("amount").alias("outflow"), "days_before")
 
     def cashflow_aggregates(self) -> DataFrame:
         return cashflow_aggregate(self.prior_transactions())
@@ -157,35 +150,35 @@ def cashflow_aggregate(prior: DataFrame) -> DataFrame:
     are exact and independent of partitioning, and are returned as DOUBLE.
     """
     return prior.groupBy("user_id").agg(
-        F.count("id").cast("bigint").alias("pre_txn_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("pre_txn_net_sum"),
-        F.sum("inflow").cast("double").alias("pre_txn_inflow_sum"),
-        F.sum("outflow").cast("double").alias("pre_txn_outflow_sum"),
-        F.max("days_before").alias("pre_txn_user_history_days"),
-        F.min("days_before").alias("pre_txn_days_since_last"),
+        F.expr("CAST(count(id) AS BIGINT) AS pre_txn_count"),
+        F.expr("CAST(coalesce(sum(amount), 0) AS DOUBLE) AS pre_txn_net_sum"),
+        F.expr("CAST(sum(inflow) AS DOUBLE) AS pre_txn_inflow_sum"),
+        F.expr("CAST(sum(outflow) AS DOUBLE) AS pre_txn_outflow_sum"),
+        F.expr("max(days_before) AS pre_txn_user_history_days"),
+        F.expr("min(days_before) AS pre_txn_days_since_last"),
     )
 
 
+# Numerator and denominator (before smoothing) of each ratio feature.
+RATIO_DEFINITIONS = {
+    "balance_ratio": ("last_available_balance", "last_current_balance"),
+    "pre_txn_inflow_ratio_sum": ("pre_txn_inflow_sum", "pre_txn_inflow_sum + pre_txn_outflow_sum"),
+    "pre_txn_avg_txns_per_day": ("pre_txn_count", "pre_txn_user_history_days"),
+    "pre_txn_avg_net_flow_per_day": ("pre_txn_net_sum", "pre_txn_user_history_days"),
+}
+
+
 def with_ratios(df: DataFrame, epsilon: float = EPSILON) -> DataFrame:
     """The four smoothed ratios, computed from unfilled inputs."""
-    return df.withColumns(
-        {
-            "balance_ratio": smoothed_ratio("last_available_balance", "last_current_balance", epsilon),
-            "pre_txn_inflow_ratio_sum": smoothed_ratio(
-                "pre_txn_inflow_sum", F.col("pre_txn_inflow_sum") + F.col("pre_txn_outflow_sum"), epsilon
-            ),
-            "pre_txn_avg_txns_per_day": smoothed_ratio("pre_txn_count", "pre_txn_user_history_days", epsilon),
-            "pre_txn_avg_net_flow_per_day": smoothed_ratio("pre_txn_net_sum", "pre_txn_user_history_days", epsilon),
-        }
-    )
+    ratios = [f"{smoothed_ratio_sql(n, d, epsilon)} AS {name}" for name, (n, d) in RATIO_DEFINITIONS.items()]
+    return df.selectExpr("*", *ratios)
 
 
 def fill_features(unfilled: DataFrame) -> DataFrame:
     """Every NULL feature becomes 0, keeping each column's type."""
-    return unfilled.select(
-        *ANCHOR_COLUMNS,
-        *[F.coalesce(F.col(c), F.lit(0).cast(unfilled.schema[c].dataType)).alias(c) for c in FEATURE_COLUMNS],
-    )
+    types = {f.name: f.dataType.simpleString() for f in unfilled.schema.fields}
+    filled = [f"coalesce({c}, CAST(0 AS {types[c]})) AS {c}" for c in FEATURE_COLUMNS]
+    return unfilled.selectExpr(*ANCHOR_COLUMNS, *filled)
 
 
 def _anchored(anchors: DataFrame, aggregates: DataFrame, columns) -> DataFrame:
@@ -270,6 +263,5 @@ def design_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_design_matrix(filled: DataFrame) -> DataFrame:
-    return filled.select(
-        "user_id", "label", F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias("features")
-    )
+    vector = ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_COLUMNS)
+    return filled.selectExpr("user_id", "label", f"array({vector}) AS features")

@@ -7,10 +7,8 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from priorline.functions.money import nan_to_null
 from priorline.sources.tables import REQUIRED_COLUMNS, check_columns, coerce_timestamp, table_path
 
 # Output layout of the unified transaction table.
@@ -31,12 +29,6 @@ class MissingShardWarning(UserWarning):
     pass
 
 
-def _money(col: F.Column, dtype: T.DataType) -> F.Column:
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return nan_to_null(col.cast("double")).cast("decimal(18,2)")
-    return col.cast("decimal(18,2)")
-
-
 def normalise_transactions(df: DataFrame, name: str = "transactions") -> DataFrame:
     """One shard in the unified layout.
 
@@ -50,13 +42,14 @@ def normalise_transactions(df: DataFrame, name: str = "transactions") -> DataFra
         df = coerce_timestamp(df, "ingested_at")
     cols = []
     for field in TRANSACTION_SCHEMA.fields:
-        if field.name == "amount":
-            cols.append(_money(F.col("amount"), df.schema["amount"].dataType).alias("amount"))
+        sql_type = field.dataType.simpleString()
+        if field.name == "amount" and isinstance(df.schema["amount"].dataType, (T.DoubleType, T.FloatType)):
+            cols.append("CAST(nanvl(CAST(amount AS DOUBLE), CAST(NULL AS DOUBLE)) AS DECIMAL(18,2)) AS amount")
         elif field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(f"CAST(`{field.name}` AS {sql_type}) AS {field.name}")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            cols.append(f"CAST(NULL AS {sql_type}) AS {field.name}")
+    return df.selectExpr(*cols)
 
 
 def read_transaction_shards(spark: SparkSession, root: str, shards) -> DataFrame:

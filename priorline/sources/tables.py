@@ -86,12 +86,9 @@ def coerce_timestamp(df: DataFrame, column: str, strict: bool = True) -> DataFra
 
 def label_as_int(column: str = "repaid_full_30d") -> F.Column:
     """The outcome as 1 (repaid) or 0; a NULL outcome fails the job."""
-    c = F.col(column)
-    return (
-        F.when(c.isNull(), F.raise_error(F.lit(f"NULL {column} on an anchor row")))
-        .when(c.cast("boolean"), F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("int")
+    return F.expr(
+        f"CAST(CASE WHEN `{column}` IS NULL THEN raise_error('NULL {column} on an anchor row') "
+        f"WHEN CAST(`{column}` AS BOOLEAN) THEN 1 ELSE 0 END AS INT)"
     )
 
 
@@ -127,11 +124,11 @@ class LendingInputs:
     @cached_property
     def balances(self) -> DataFrame:
         df = coerce_timestamp(self.raw("balances"), "updated_at")
-        return df.withColumns(
-            {
-                "available_balance": nan_to_null(F.col("available_balance").cast("double")),
-                "current_balance": nan_to_null(F.col("current_balance").cast("double")),
-            }
+        others = [f"`{c}`" for c in df.columns if c not in ("available_balance", "current_balance")]
+        return df.selectExpr(
+            *others,
+            "nanvl(CAST(available_balance AS DOUBLE), CAST(NULL AS DOUBLE)) AS available_balance",
+            "nanvl(CAST(current_balance AS DOUBLE), CAST(NULL AS DOUBLE)) AS current_balance",
         )
 
     @cached_property

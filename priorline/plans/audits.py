@@ -95,7 +95,7 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
     """Pre-decision rows of the current feed that arrived after the decision."""
     inputs = load_inputs(spark, root)
     fb = FeatureBuilder(inputs)
-    events = inputs.current_transactions.select("user_id", "date", "ingested_at")
+    events = fb.bounded(inputs.current_transactions.select("user_id", "date", "ingested_at"), "date")
     joined = events_with_cutoff(events, fb.anchors, max_rows_per_key=fb.max_rows_per_key).where(
         F.col("date") < F.col(CUTOFF)
     )

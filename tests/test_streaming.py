@@ -102,3 +102,18 @@ def test_score_stream_follows_late_labels(spark, src):
     got = streaming_score_evaluation(spark, root, max_files_per_trigger=1)
     want = scoring.average_precision_by_model_version(spark, root)
     assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
+
+
+def test_ingest_resumes_without_repeating_rows(spark, src):
+    root = tempfile.mkdtemp(prefix="priorline-ingest-resume-")
+    out = tempfile.mkdtemp(prefix="priorline-ingest-resume-out-")
+    pieces = _copy(spark, src, root, "transactions", parts=3, order="ingested_at", take=2)
+    first = streaming_transaction_ingest(spark, root, out=out).count()
+    assert first > 0
+    # the last piece lands after the stop; the restart must add only its new rows
+    spark.createDataFrame(pieces[2], spark.read.parquet(os.path.join(root, "transactions.parquet")).schema) \
+        .coalesce(1).write.mode("append").parquet(os.path.join(root, "transactions.parquet"))
+    clean = streaming_transaction_ingest(spark, root, out=out)
+    raw = spark.read.parquet(os.path.join(root, "transactions.parquet"))
+    want = raw.where("date IS NOT NULL AND amount IS NOT NULL").distinct()
+    assert_same_rows(clean, [tuple(r) for r in want.select(*clean.columns).collect()])

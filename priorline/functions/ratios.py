@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Added to every ratio denominator, as in the original feature definitions.
+# Added to every ratio denominator of the ratio features.
 EPSILON = 1e-6
 
 

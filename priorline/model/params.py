@@ -1,6 +1,6 @@
 """Parameter sets of the repayment model and their mapping to Spark ML.
 
-A parameter set uses the names of the original gradient-boosting setup. Spark's
+A parameter set uses the usual gradient-boosting parameter names. Spark's
 ``GBTClassifier`` expresses five of them directly; ``num_leaves`` becomes a
 depth cap (a depth-wise tree of depth d has at most 2**d leaves); the L1/L2
 leaf penalties have no Spark counterpart and are recorded but not applied.

@@ -167,3 +167,17 @@ def test_nan_amount_is_neither_in_nor_out(spark):
     got = [(r[0], r[1]) for r in df.select(inflow(amount), outflow(amount)).collect()]
     assert [tuple(float(x) for x in g) for g in got] == [(0.0, 0.0), (3.0, 0.0), (0.0, 2.0)]
     assert not math.isnan(0.0)
+
+
+def test_hot_keys_are_bounded_and_salted_by_size(spark):
+    from priorline.operators.skew import hot_keys, salted_lookup_join
+
+    # one key holds a third of the rows
+    events = spark.createDataFrame([(1 if i % 3 == 0 else 100 + i, i) for i in range(3000)], "user_id bigint, v bigint")
+    hot = {r["user_id"]: r["_salts"] for r in hot_keys(events, "user_id", max_rows_per_key=300, max_hot_keys=5).collect()}
+    assert hot == {1: 4}
+    lookup = spark.createDataFrame([(1, "a"), (101, "b"), (999_999, "c")], "user_id bigint, tag string")
+    joined = salted_lookup_join(events, lookup, "user_id", max_rows_per_key=300)
+    assert joined.where("user_id = 1").count() == 1000
+    assert joined.where("user_id = 101").count() == 1
+    assert set(joined.columns) == {"user_id", "v", "tag"}

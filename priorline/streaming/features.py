@@ -153,21 +153,15 @@ def _family_columns(state: DataFrame) -> DataFrame:
     )
 
 
-def stream_history_state(
+def _history_query(
     spark: SparkSession,
     root: str,
-    families=("app", "bal", "txn"),
-    out: str | None = None,
-    max_files_per_trigger: int | None = None,
-    shards=("transactions", "transactions_legacy"),
+    families,
+    folder: str,
+    max_files_per_trigger: int | None,
+    shards,
+    processing_time: str | None = None,
 ):
-    """Run the history streams of ``families`` into a per-user changelog.
-
-    Returns ``(anchors, state)``: the static anchors and the current per-user
-    state, read from the changelog after the streams caught up. A restart with
-    the same ``out`` resumes from its checkpoint.
-    """
-    folder = output_dir(spark, "history_stream", out)
     anchors = materialise_anchors(spark, root, folder)
     events = []
     if "app" in families:
@@ -184,9 +178,54 @@ def stream_history_state(
         stream = stream.unionByName(other)
     prior = _prior(stream, anchors, "_t")
     state = prior.groupBy("user_id").agg(*_family_aggregates())
-    query = start(state, f"{folder}/checkpoint", sink=ChangelogSink(f"{folder}/changelog"))
+    query = start(state, f"{folder}/checkpoint", sink=ChangelogSink(f"{folder}/changelog"),
+                  continuous_trigger=processing_time)
+    return anchors, query
+
+
+def current_history_state(spark: SparkSession, out: str) -> DataFrame:
+    """The per-user state as of the last completed micro-batch of a stream
+    started with ``out`` as its folder."""
+    return current_rows(spark, f"{out.rstrip('/')}/changelog", _STATE_SCHEMA)
+
+
+def start_history_stream(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    families=("app", "bal", "txn"),
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+    shards=("transactions", "transactions_legacy"),
+):
+    """Keep the per-user history state current as files keep landing.
+
+    Returns the running ``StreamingQuery``; read the current state at any time
+    with :func:`current_history_state`. Stopping and starting again with the
+    same ``out`` resumes from the checkpoint.
+    """
+    _, query = _history_query(spark, root, families, out.rstrip("/"), max_files_per_trigger, shards, processing_time)
+    return query
+
+
+def stream_history_state(
+    spark: SparkSession,
+    root: str,
+    families=("app", "bal", "txn"),
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    shards=("transactions", "transactions_legacy"),
+):
+    """Run the history streams of ``families`` into a per-user changelog.
+
+    Returns ``(anchors, state)``: the static anchors and the current per-user
+    state, read from the changelog after the streams caught up. A restart with
+    the same ``out`` resumes from its checkpoint.
+    """
+    folder = output_dir(spark, "history_stream", out)
+    anchors, query = _history_query(spark, root, families, folder, max_files_per_trigger, shards)
     run_until_caught_up(query)
-    return anchors, current_rows(spark, f"{folder}/changelog", _STATE_SCHEMA)
+    return anchors, current_history_state(spark, folder)
 
 
 def _anchored(anchors: DataFrame, families: DataFrame, columns) -> DataFrame:

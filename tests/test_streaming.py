@@ -117,3 +117,19 @@ def test_ingest_resumes_without_repeating_rows(spark, src):
     raw = spark.read.parquet(os.path.join(root, "transactions.parquet"))
     want = raw.where("date IS NOT NULL AND amount IS NOT NULL").distinct()
     assert_same_rows(clean, [tuple(r) for r in want.select(*clean.columns).collect()])
+
+
+def test_long_running_stream_keeps_state_current(spark, src):
+    root = tempfile.mkdtemp(prefix="priorline-live-")
+    out = tempfile.mkdtemp(prefix="priorline-live-out-")
+    for name in STATIC:
+        _copy(spark, src, root, name)
+    _copy(spark, src, root, "applications")
+    query = streaming.start_history_stream(spark, root, out, families=("app",), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    state = streaming.current_history_state(spark, out)
+    want = features.application_features(spark, root).where("pre_app_count IS NOT NULL")
+    assert state.where("_apps > 0").count() == want.count()

@@ -130,8 +130,8 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
-def _ratio(num, den):
-    return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN {den} > 0 THEN CAST({num} AS DOUBLE) / {den} ELSE 0.0D END"
 
 
 def classification_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -139,69 +139,59 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
 
     Classes are 0 and 1 and appear when they occur as a label or a prediction.
     An undefined ratio is 0. The accuracy row has NULL precision and recall and
-    the share of correct predictions as its F1 value.
+    the share of correct predictions as its F1 value. Everything is derived
+    from the one-row confusion counts.
     """
     counts = confusion_counts(scored, label, prediction)
-    per_class = counts.select(
-        F.explode(
-            F.array(
-                F.struct(
-                    F.lit("0").alias("row_label"),
-                    F.col("tn").alias("correct"),
-                    (F.col("tn") + F.col("fn")).alias("predicted"),
-                    (F.col("tn") + F.col("fp")).alias("support"),
-                ),
-                F.struct(
-                    F.lit("1").alias("row_label"),
-                    F.col("tp").alias("correct"),
-                    (F.col("tp") + F.col("fp")).alias("predicted"),
-                    (F.col("tp") + F.col("fn")).alias("support"),
-                ),
-            )
-        ).alias("c"),
+    classes = counts.selectExpr(
         "n",
-    ).select("c.*", "n")
-    per_class = per_class.where((F.col("support") > 0) | (F.col("predicted") > 0))
-    p = _ratio(F.col("correct"), F.col("predicted"))
-    r = _ratio(F.col("correct"), F.col("support"))
-    classes = per_class.select("row_label", p.alias("precision"), r.alias("recall"), "support", "n")
-    classes = classes.withColumn(
-        "f1_score",
-        F.when(F.col("precision") + F.col("recall") > 0,
-               2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(F.lit(0.0)),
+        "inline(array("
+        "named_struct('row_label', '0', 'correct', tn, 'predicted', tn + fn, 'support', tn + fp), "
+        "named_struct('row_label', '1', 'correct', tp, 'predicted', tp + fp, 'support', tp + fn)))",
+    ).where("support > 0 OR predicted > 0")
+    classes = classes.selectExpr(
+        "row_label",
+        "support",
+        "n",
+        f"{_ratio_sql('correct', 'predicted')} AS precision",
+        f"{_ratio_sql('correct', 'support')} AS recall",
+    ).selectExpr(
+        "*",
+        "CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0D END "
+        "AS f1_score",
     )
-    class_rows = classes.select("row_label", "precision", "recall", "f1_score", F.col("support").cast("bigint"))
+    class_rows = classes.selectExpr("row_label", "precision", "recall", "f1_score", "CAST(support AS BIGINT) AS support")
     averages = classes.agg(
-        F.avg("precision").alias("mp"),
-        F.avg("recall").alias("mr"),
-        F.avg("f1_score").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1_score") * F.col("support")).alias("wf"),
-        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        F.expr("avg(precision) AS mp"),
+        F.expr("avg(recall) AS mr"),
+        F.expr("avg(f1_score) AS mf"),
+        F.expr("sum(precision * support) AS wp"),
+        F.expr("sum(recall * support) AS wr"),
+        F.expr("sum(f1_score * support) AS wf"),
+        F.expr("coalesce(max(n), 0) AS n"),
     )
-    acc = counts.select(
-        F.lit("accuracy").alias("row_label"),
-        F.lit(None).cast("double").alias("precision"),
-        F.lit(None).cast("double").alias("recall"),
-        _ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("f1_score"),
-        F.col("n").cast("bigint").alias("support"),
+    accuracy = counts.selectExpr(
+        "'accuracy' AS row_label",
+        "CAST(NULL AS DOUBLE) AS precision",
+        "CAST(NULL AS DOUBLE) AS recall",
+        f"{_ratio_sql('tp + tn', 'n')} AS f1_score",
+        "CAST(n AS BIGINT) AS support",
     )
-    macro = averages.select(
-        F.lit("macro avg").alias("row_label"),
-        F.coalesce(F.col("mp"), F.lit(0.0)).alias("precision"),
-        F.coalesce(F.col("mr"), F.lit(0.0)).alias("recall"),
-        F.coalesce(F.col("mf"), F.lit(0.0)).alias("f1_score"),
-        F.col("n").cast("bigint").alias("support"),
+    macro = averages.selectExpr(
+        "'macro avg' AS row_label",
+        "coalesce(mp, 0.0D) AS precision",
+        "coalesce(mr, 0.0D) AS recall",
+        "coalesce(mf, 0.0D) AS f1_score",
+        "CAST(n AS BIGINT) AS support",
     )
-    weighted = averages.select(
-        F.lit("weighted avg").alias("row_label"),
-        _ratio(F.coalesce(F.col("wp"), F.lit(0.0)), F.col("n")).alias("precision"),
-        _ratio(F.coalesce(F.col("wr"), F.lit(0.0)), F.col("n")).alias("recall"),
-        _ratio(F.coalesce(F.col("wf"), F.lit(0.0)), F.col("n")).alias("f1_score"),
-        F.col("n").cast("bigint").alias("support"),
+    weighted = averages.selectExpr(
+        "'weighted avg' AS row_label",
+        f"{_ratio_sql('coalesce(wp, 0.0D)', 'n')} AS precision",
+        f"{_ratio_sql('coalesce(wr, 0.0D)', 'n')} AS recall",
+        f"{_ratio_sql('coalesce(wf, 0.0D)', 'n')} AS f1_score",
+        "CAST(n AS BIGINT) AS support",
     )
-    return class_rows.unionByName(acc).unionByName(macro).unionByName(weighted)
+    return class_rows.unionByName(accuracy).unionByName(macro).unionByName(weighted)
 
 
 def score_bin(score: str = "score", bins: int = 1 << 20) -> F.Column:

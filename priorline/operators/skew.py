@@ -50,13 +50,17 @@ def salted_lookup_join(
     key: str,
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``events`` with ``lookup`` (unique on ``key``), skew-safe.
 
     NULL keys match nothing. The result has the columns of both sides, the key
-    once.
+    once. ``hot`` is a precomputed result of :func:`hot_keys`; a stream, which
+    cannot count its own future, passes one computed from the stored history.
     """
-    hot = F.broadcast(hot_keys(events, key, max_rows_per_key, max_hot_keys))
+    if hot is None:
+        hot = hot_keys(events, key, max_rows_per_key, max_hot_keys)
+    hot = F.broadcast(hot)
     event_cols = [f"`{c}`" for c in events.columns]
     row_hash = f"xxhash64({', '.join(event_cols)})"
     salted_events = events.join(hot, key, "left").selectExpr(

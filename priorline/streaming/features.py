@@ -1,6 +1,8 @@
 """Point-in-time features kept current while the histories stream in.
 
-Events join the static anchors, only events strictly before the user's cutoff
+Events join the static anchors (users already heavy in the stored history are
+salted over several join tasks, as in the batch jobs), only events strictly
+before the user's cutoff
 pass, and one stateful aggregate per user folds them in. Counts, sums, minima
 and maxima (including ``max(struct)`` for the newest snapshot) are
 order-insensitive, so arrival order and batch boundaries cannot change the
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 
 from priorline.functions.money import inflow, nan_to_null, outflow
 from priorline.functions.timefn import whole_days
+from priorline.operators.skew import DEFAULT_MAX_ROWS_PER_KEY, hot_keys, salted_lookup_join
 from priorline.plans.anchors import build_anchors
 from priorline.plans.features import (
     ANCHOR_COLUMNS,
@@ -51,12 +54,40 @@ def materialise_anchors(spark: SparkSession, root: str, folder: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def _prior(events: DataFrame, anchors: DataFrame, time_col: str) -> DataFrame:
+def _prior(events: DataFrame, anchors: DataFrame, time_col: str, hot: DataFrame) -> DataFrame:
     lookup = anchors.select("user_id", F.col("underwritten_at").alias(CUTOFF))
-    joined = events.join(lookup, "user_id", "inner").where(F.col(time_col) < F.col(CUTOFF))
+    joined = salted_lookup_join(events, lookup, "user_id", hot=hot).where(F.col(time_col) < F.col(CUTOFF))
     return joined.withColumn("days_before", whole_days(time_col, CUTOFF))
 
 
+def stored_hot_users(spark: SparkSession, root: str, families, shards, folder: str,
+                     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+    """Users whose stored history already exceeds the per-task limit.
+
+    Counted once when the stream starts (a one-column scan and a bounded top-k)
+    and written beside the checkpoint, so a resumed stream salts the same users.
+    """
+    path = f"{folder}/hot_users"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+    inputs = load_inputs(spark, root, shards)
+    frames = []
+    if "app" in families:
+        frames.append(inputs.raw("applications").select("user_id"))
+    if "bal" in families:
+        frames.append(inputs.raw("balances").select("user_id"))
+    if "txn" in families:
+        frames += [inputs.raw(s).select("user_id") for s in shards]
+    users = frames[0]
+    for other in frames[1:]:
+        users = users.unionByName(other)
+    hot_keys(users, "user_id", max_rows_per_key).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _transaction_stream(spark: SparkSession, root: str, shards, max_files: int | None) -> DataFrame:
     streams = [normalise_transactions(stream_table(spark, root, s, max_files), s) for s in shards]
     union = streams[0]
@@ -161,6 +192,7 @@ def _history_query(
     max_files_per_trigger: int | None,
     shards,
     processing_time: str | None = None,
+    max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
 ):
     anchors = materialise_anchors(spark, root, folder)
     events = []
@@ -176,7 +208,8 @@ def _history_query(
     stream = events[0]
     for other in events[1:]:
         stream = stream.unionByName(other)
-    prior = _prior(stream, anchors, "_t")
+    hot = stored_hot_users(spark, root, families, shards, folder, max_rows_per_key)
+    prior = _prior(stream, anchors, "_t", hot)
     state = prior.groupBy("user_id").agg(*_family_aggregates())
     query = start(state, f"{folder}/checkpoint", sink=ChangelogSink(f"{folder}/changelog"),
                   continuous_trigger=processing_time)
@@ -215,6 +248,7 @@ def stream_history_state(
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     shards=("transactions", "transactions_legacy"),
+    max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
 ):
     """Run the history streams of ``families`` into a per-user changelog.
 
@@ -223,7 +257,8 @@ def stream_history_state(
     the same ``out`` resumes from its checkpoint.
     """
     folder = output_dir(spark, "history_stream", out)
-    anchors, query = _history_query(spark, root, families, folder, max_files_per_trigger, shards)
+    anchors, query = _history_query(spark, root, families, folder, max_files_per_trigger, shards,
+                                    max_rows_per_key=max_rows_per_key)
     run_until_caught_up(query)
     return anchors, current_history_state(spark, folder)
 

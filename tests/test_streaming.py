@@ -133,3 +133,28 @@ def test_long_running_stream_keeps_state_current(spark, src):
     state = streaming.current_history_state(spark, out)
     want = features.application_features(spark, root).where("pre_app_count IS NOT NULL")
     assert state.where("_apps > 0").count() == want.count()
+
+
+def test_salted_stream_matches_batch(spark, src):
+    root = tempfile.mkdtemp(prefix="priorline-salted-")
+    for name in STATIC:
+        _copy(spark, src, root, name)
+    for name in ("applications", "balances", "transactions_legacy"):
+        _copy(spark, src, root, name)
+    _copy(spark, src, root, "transactions", parts=2, order="ingested_at")
+    out = tempfile.mkdtemp(prefix="priorline-salted-out-")
+    anchors, state = streaming.stream_history_state(spark, root, out=out, max_files_per_trigger=1, max_rows_per_key=3)
+    assert spark.read.parquet(os.path.join(out, "hot_users")).count() > 0
+    got = streaming._family_columns(state).join(anchors.select("user_id"), "user_id")
+    want = features.FeatureBuilder(features.load_inputs(spark, root))
+    expected = (
+        want.anchors.select("user_id")
+        .join(want.application_aggregates(), "user_id")
+        .select("user_id", "pre_app_count")
+    )
+    assert_same_rows(got.where("pre_app_count IS NOT NULL").select("user_id", "pre_app_count"),
+                     [tuple(r) for r in expected.collect()])
+    cash = want.cashflow_aggregates().join(want.anchors.select("user_id"), "user_id")
+    cols = ["user_id", "pre_txn_count", "pre_txn_net_sum", "pre_txn_user_history_days"]
+    assert_same_rows(got.where("pre_txn_user_history_days IS NOT NULL").select(*cols),
+                     [tuple(r) for r in cash.select(*cols).collect()])

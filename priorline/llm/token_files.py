@@ -22,6 +22,7 @@ an empty table gives no files.
 
 from __future__ import annotations
 
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -39,7 +40,9 @@ SEEKABLE = 0x8F92EAB1
 FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 LONGEST_CACHED = 40
-CACHED_WORDS = 1_000_000
+MARKS = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
+CACHED_WORDS = 1_500_000
+SLICE_CHARS = 2_000_000
 
 
 @lru_cache(maxsize=2)
@@ -51,34 +54,62 @@ def _tokenizer(definition: str):
     return tokenizer, {}
 
 
-def encode_texts(texts: list[str | None], definition: str) -> list[np.ndarray]:
-    """Ids of whole texts, for tokenizers that drop white space and never join words across it.
+def _parts(word: str) -> tuple[str, str]:
+    """A word without the marks at its end, and those marks: the tokenizer always separates a letter from a mark after it."""
+    head = word.rstrip(MARKS)
+    if not head[-1:].isalpha():
+        head = word
+    return (head.lower() if head.isascii() else head), word[len(head) :]
+
+
+def encode_texts(texts: list[str | None], definition: str) -> list[bytes]:
+    """Packed ids of whole texts, for tokenizers that drop white space and case and never join words across spaces.
 
     The words between spaces are then encoded as they would be inside the text,
     so each distinct word goes through the tokenizer once.
     """
+    out: list[bytes] = []
+    part: list[str] = []
+    size = 0
+    for text in texts:
+        part.append((text or "").replace("\n", " "))
+        size += len(part[-1])
+        if size > SLICE_CHARS:
+            out += _encode_slice(part, definition)
+            part, size = [], 0
+    return out + _encode_slice(part, definition)
+
+
+def _encode_slice(texts: list[str], definition: str) -> list[bytes]:
     tokenizer, known = _tokenizer(definition)
-    split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    if len(known) + len(new) > CACHED_WORDS:
+    if len(known) > CACHED_WORDS:
         known.clear()
-        new = list({w for words in split for w in words})
-    long: dict[str, list[int]] = {}
-    for lo in range(0, len(new), 20_000):
-        part = new[lo : lo + 20_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            (known if len(word) <= LONGEST_CACHED else long)[word] = found.ids
-    look = (known | long if long else known).__getitem__
-    return [np.array([i for ids in map(look, words) for i in ids], "<u4") for words in split]
+    split = [t.split(" ") for t in texts]
+    parts = {w: _parts(w) for w in set().union(*split) if w not in known}
+    new = [p for p in {p for both in parts.values() for p in both} if p not in known]
+    for lo in range(0, len(new), 5_000):
+        some = new[lo : lo + 5_000]
+        for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+    known.update([(w, known[head] + known[tail]) for w, (head, tail) in parts.items()])
+    out = [b"".join(map(known.__getitem__, words)) for words in split]
+    for word in [w for w in (*parts, *new) if len(w) > LONGEST_CACHED]:
+        known.pop(word, None)
+    return out
+
+
+@lru_cache(maxsize=1)
+def _compressor():
+    import zstandard
 
+    return zstandard.ZstdCompressor(level=3)
 
-def pack_frame(ids: np.ndarray, level: int = 3) -> tuple[bytes, int, int]:
+
+def pack_frame(packed_ids: bytes) -> tuple[bytes, int, int]:
     """One compressed frame, its plain size and its checksum."""
     import xxhash
-    import zstandard
 
-    plain = ids.astype("<u4").tobytes()
-    return zstandard.ZstdCompressor(level=level).compress(plain), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF
+    return _compressor().compress(packed_ids), len(packed_ids), xxhash.xxh64_intdigest(packed_ids) & 0xFFFFFFFF
 
 
 def write_tail(sink, doc_ids: list[int], entries: list[tuple[int, int, int]]) -> None:
@@ -149,9 +180,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     cuts = docs.select(F.expr(f"percentile_approx(doc_id, array({', '.join(str(i / files) for i in range(1, files))}), 10000)") if files > 1 else F.array()).first()[0]
     number = F.expr(f"size(filter(array({', '.join(f'{c}L' for c in sorted(set(cuts or [])))}), c -> c < doc_id))")
 
+    end = struct.pack("<I", end_id)
+
     @F.pandas_udf("frame binary, plain long, check long")
     def packed(texts: pd.Series) -> pd.DataFrame:
-        found = [pack_frame(np.append(ids, np.uint32(end_id))) for ids in encode_texts(list(texts), definition.value)]
+        found = [pack_frame(ids + end) for ids in encode_texts(list(texts), definition.value)]
         return pd.DataFrame(found, columns=["frame", "plain", "check"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

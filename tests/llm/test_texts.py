@@ -72,7 +72,7 @@ def test_token_files_round_trip(spark, tokenizers, tmp_path):
 
 def test_damaged_frames_are_noticed():
     sink = io.BytesIO()
-    frame, plain, check = token_files.pack_frame(np.arange(50))
+    frame, plain, check = token_files.pack_frame(bytes(200))
     sink.write(frame)
     token_files.write_tail(sink, [9], [(len(frame), plain, check ^ 1)])
     with pytest.raises(ValueError, match="damaged"):

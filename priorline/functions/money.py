@@ -23,9 +23,13 @@ def clean_money(text, precision: int = 18, scale: int = 2) -> Column:
     dropped. NULL when nothing remains, when more than one dot remains, or when
     the value needs more than ``scale`` decimals or more than
     ``precision - scale`` integer digits. ``'$1,234.50'`` gives 1234.50 and
-    ``'-5'`` gives 5.00.
+    ``'-5'`` gives 5.00. A floating-point column is read by value, since its
+    text may be in scientific notation.
     """
-    kept = F.regexp_replace(_as_col(text), r"[^0-9.]", "")
+    col = _as_col(text)
+    by_value = col.try_cast("decimal(38,6)").cast("string")
+    written = F.when(F.typeof(col).isin("double", "float"), by_value).otherwise(col.cast("string"))
+    kept = F.regexp_replace(written, r"[^0-9.]", "")
     whole = F.regexp_replace(F.split_part(kept, F.lit("."), F.lit(1)), "^0+", "")
     fraction = F.regexp_replace(F.split_part(kept, F.lit("."), F.lit(2)), "0+$", "")
     readable = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from priorline.model.params import SEED, ParamSet
 from priorline.plans.features import FEATURE_COLUMNS
-from priorline.session import work_dir
+from priorline.session import store_dir
 
 THRESHOLD = 0.5
 
@@ -59,7 +60,7 @@ def model_path(spark: SparkSession, train: DataFrame, params: ParamSet, seed: in
         json.dumps({"p": params.as_dict(), "seed": seed, "data": fingerprint(train)},
                    sort_keys=True).encode()
     ).hexdigest()[:24]
-    return f"{work_dir(spark).rstrip('/')}/models/gbt-{digest}"
+    return f"{store_dir(spark)}/models/gbt-{digest}"
 
 
 def fit(spark: SparkSession, train: DataFrame, params: ParamSet, seed: int = SEED, reuse: bool = True):
@@ -71,8 +72,9 @@ def fit(spark: SparkSession, train: DataFrame, params: ParamSet, seed: int = SEE
     if reuse:
         try:
             return GBTClassificationModel.load(path), path
-        except Exception:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     model = classifier(params, seed).fit(train)
     model.write().overwrite().save(path)
     return model, path

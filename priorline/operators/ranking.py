@@ -74,15 +74,13 @@ def rank_within_groups(
     a grouped aggregate, so a large group is never handled by one task.
     """
     groups = list(group_cols)
-    work = df
     if not groups:
-        work = df.withColumn(_GROUP, F.lit(0))
-        groups = [_GROUP]
-    ranked = global_rank(work, [*[F.col(g).asc_nulls_first() for g in groups], *order], "_grank")
+        ranked = global_rank(df, list(order), rank_col)
+        return ranked.withColumn(size_col, F.lit(ranked.count()).cast("bigint"))
+    ranked = global_rank(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], "_grank")
     starts = ranked.groupBy(*groups).agg(F.min("_grank").alias("_start"), F.count(F.lit(1)).alias(size_col))
     out = _null_safe_join(ranked, starts, groups)
-    out = out.withColumn(rank_col, (F.col("_grank") - F.col("_start") + 1).cast("bigint")).drop("_grank", "_start")
-    return out.drop(_GROUP) if not group_cols else out
+    return out.withColumn(rank_col, (F.col("_grank") - F.col("_start") + 1).cast("bigint")).drop("_grank", "_start")
 
 
 def running_totals(

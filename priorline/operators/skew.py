@@ -3,8 +3,8 @@
 An event table joined to a lookup that has one row per key (the anchors) is a
 shuffle join on the key. If a single key holds a third of all events, the task
 that owns that key receives a third of the data. Here the heaviest keys are
-found first with a partial aggregate and a distributed top-k, which has a hard
-size bound (``max_hot_keys`` rows), and each hot key is spread over several
+found first with a partial aggregate; there are at most total rows / threshold of
+them, so the list stays small. Each hot key is spread over several
 salt values: its events pick a salt by row hash and its single lookup row is
 replicated once per salt. Cold keys keep salt 0, so the join stays one
 sort-merge join on ``(key, salt)``.
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 # A key with more events than this is split over several tasks.
 DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
-# Upper bound on the number of keys treated as hot; this bounds the broadcast.
-DEFAULT_MAX_HOT_KEYS = 1_000
 
 SALT = "_salt"
 SALTS = "_salts"
@@ -28,19 +26,15 @@ def hot_keys(
     events: DataFrame,
     key: str,
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Keys with more than ``max_rows_per_key`` events, heaviest first.
+    """All keys with more than ``max_rows_per_key`` events.
 
-    Returns ``(key, _salts)`` with at most ``max_hot_keys`` rows, where
-    ``_salts`` is the number of tasks the key's events are spread over.
+    Returns ``(key, _salts)``, where ``_salts`` is the number of tasks the
+    key's events are spread over.
     """
     counts = events.where(f"`{key}` IS NOT NULL").groupBy(key).agg(F.expr("count(1) AS _rows"))
-    return (
-        counts.where(f"_rows > {int(max_rows_per_key)}")
-        .orderBy(F.expr("_rows DESC"), F.expr(f"`{key}` ASC"))
-        .limit(max_hot_keys)
-        .selectExpr(f"`{key}`", f"CAST(ceil(_rows / {int(max_rows_per_key)}) AS INT) AS {SALTS}")
+    return counts.where(f"_rows > {int(max_rows_per_key)}").selectExpr(
+        f"`{key}`", f"CAST(ceil(_rows / {int(max_rows_per_key)}) AS INT) AS {SALTS}"
     )
 
 
@@ -49,7 +43,6 @@ def salted_lookup_join(
     lookup: DataFrame,
     key: str,
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``events`` with ``lookup`` (unique on ``key``), skew-safe.
@@ -59,7 +52,7 @@ def salted_lookup_join(
     cannot count its own future, passes one computed from the stored history.
     """
     if hot is None:
-        hot = hot_keys(events, key, max_rows_per_key, max_hot_keys)
+        hot = hot_keys(events, key, max_rows_per_key)
     hot = F.broadcast(hot)
     event_cols = [f"`{c}`" for c in events.columns]
     row_hash = f"xxhash64({', '.join(event_cols)})"

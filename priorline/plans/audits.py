@@ -193,6 +193,31 @@ def feature_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     return grouped.selectExpr("month", f"inline(array({entries}))")
 
 
+def balance_staleness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per decision month: how many days old each anchor user's newest balance snapshot was.
+
+    Months in which snapshots stopped arriving show as rising quantiles. The
+    quantiles are values that occur, never interpolated ones.
+    """
+    fb = FeatureBuilder(load_inputs(spark, root))
+    days = "days_since_last_balance"
+    quantiles = {"p25_days": 0.25, "median_days": 0.5, "p75_days": 0.75, "p90_days": 0.9}
+    ordered = f"WITHIN GROUP (ORDER BY {days})"
+    return (
+        fb.anchors.select("user_id", "underwritten_at")
+        .join(fb.balance_aggregates().select("user_id", days), "user_id", "left")
+        .groupBy(month_start("underwritten_at").alias("month"))
+        .agg(
+            F.expr("count(1) AS anchors"),
+            F.expr(f"count_if({days} IS NULL) AS no_snapshot"),
+            F.expr(f"min({days}) AS min_days"),
+            *[F.expr(f"CAST(percentile_disc({p}) {ordered} AS BIGINT) AS {name}") for name, p in quantiles.items()],
+            F.expr(f"max({days}) AS max_days"),
+            F.expr(f"avg({days}) AS mean_days"),
+        )
+    )
+
+
 def approx_feature_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of every filled feature in one aggregation pass.
 

@@ -30,6 +30,11 @@ from priorline.sources.tables import LendingInputs, load_inputs
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
+def _fixed_order(rows: DataFrame, n: int) -> DataFrame:
+    """Rows placed by user id in a number of partitions that depends on the row count only."""
+    return rows.repartition(n // ROWS_PER_TRAINING_PARTITION + 1, "user_id").sortWithinPartitions("user_id")
+
+
 class ModelRun:
     """Features, split, folds and fitted models for one set of inputs."""
 
@@ -55,13 +60,13 @@ class ModelRun:
 
         The checkpoint cuts the lineage (features, joins, ranking) so a lost
         executor recomputes nothing upstream, and sizes the partitions for the
-        many small jobs of a boosted-tree fit.
+        many small jobs of a boosted-tree fit. Partitions and row order depend
+        on the rows alone, so a fit gives the same model on any cluster.
         """
         work_dir(self.spark)
         joined = model_input(to_design_matrix(self.filled)).join(self.split.select("user_id", "split"), "user_id")
         n = self.split.count()
-        parts = max(1, min(self.spark.sparkContext.defaultParallelism, n // ROWS_PER_TRAINING_PARTITION + 1))
-        return joined.repartition(parts, "user_id").checkpoint(eager=True)
+        return _fixed_order(joined, n).checkpoint(eager=True)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -73,7 +78,7 @@ class ModelRun:
 
     @cached_property
     def train_folds(self) -> DataFrame:
-        return assign_folds(self.train, folds=FOLDS, seed=self.seed).checkpoint(eager=True)
+        return _fixed_order(assign_folds(self.train, folds=FOLDS, seed=self.seed), self.split.count()).checkpoint(eager=True)
 
     def saved_params(self, table: str | None = None) -> tuple[int, ParamSet]:
         """The newest set of the ``saved_params`` input, or of a parameter

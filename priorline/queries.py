@@ -42,6 +42,7 @@ QUERIES = {
     "anchor_cohorts": audits.anchor_cohorts,
     "feature_profile": audits.feature_profile,
     "feature_drift_by_month": audits.feature_drift_by_month,
+    "balance_staleness_profile": audits.balance_staleness_profile,
     "approx_feature_quantiles": audits.approx_feature_quantiles,
     "history_concentration": audits.history_concentration,
     # logged-score evaluation

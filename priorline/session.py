@@ -55,16 +55,24 @@ def work_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def store_dir(spark: SparkSession) -> str:
+    """A folder that later sessions find again, for fitted models.
+
+    ``spark.priorline.store`` names it. By default it lies in the configured
+    ``spark.checkpoint.dir``; Spark's own checkpoints go to a new folder there
+    in every session.
+    """
+    conf = spark.sparkContext.getConf()
+    chosen = conf.get("spark.priorline.store")
+    shared = conf.get("spark.checkpoint.dir")
+    return (chosen or (f"{shared.rstrip('/')}/store" if shared else work_dir(spark))).rstrip("/")
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared work folder for one written table."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/tables/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def join_path(root: str, name: str) -> str:
     return os.path.join(root, name) if "://" not in root else root.rstrip("/") + "/" + name

@@ -1,61 +1,61 @@
 """Streaming ingest of the current transaction feed into a clean table.
 
-Exact re-deliveries are dropped with a streaming de-duplication over all seven
-columns. Copies share their arrival time, so the de-duplication state is
-bounded by a watermark on ``ingested_at``: once the feed has moved past a
-row's arrival time by ``max_disorder``, no copy of it can still arrive in
-arrival order. Rows without a date or an amount go, de-duplicated the same
-way, to a quarantine table. Both outputs are file sinks with Spark's
-exactly-once commit log, so a restart neither loses nor repeats rows.
+Every distinct row is stored once, whatever order its copies arrive in. Copies
+agree in all seven columns, so they share an arrival day: each batch is reduced
+to its distinct rows and compared only with the stored rows of the same arrival
+days. The stream keeps no state that could expire. Rows without a date or an
+amount are stored beside the clean ones as quarantined. A batch that runs again
+after a restart replaces its own folder, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from priorline.streaming.io import output_dir, run_until_caught_up, start, stream_table
+from priorline.streaming.io import BATCH, output_dir, read_changelog, run_until_caught_up, start, stream_table
 
 COLUMNS = ["id", "user_id", "date", "amount", "description", "category", "ingested_at"]
+DAY = "arrival_day"
+COMPLETE = "complete"
 
 
-def clean_and_quarantine(feed: DataFrame, max_disorder: str = "7 days") -> tuple[DataFrame, DataFrame]:
-    # Watermarks need a zoned timestamp; the arrival instant is a function of
-    # ingested_at, so adding it to the key does not change which rows are equal.
-    arrival = F.col("ingested_at").cast("timestamp").alias("_arrival")
-    rows = (
-        feed.select(*COLUMNS, arrival)
-        .withWatermark("_arrival", max_disorder)
-        .dropDuplicates([*COLUMNS, "_arrival"])
-        .drop("_arrival")
-    )
-    complete = F.col("date").isNotNull() & F.col("amount").isNotNull()
-    return rows.where(complete), rows.where(~complete)
+class DistinctRowsSink:
+    """foreachBatch sink that stores the rows of a batch that no earlier batch has stored."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path
+        self.schema = schema
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().withColumn(DAY, F.to_date("ingested_at"))
+        stored = stored_rows(batch.sparkSession, self.path, self.schema).where(F.col(BATCH) < batch_id)
+        known = stored.select(*[F.col(c).alias(f"_{c}") for c in (*COLUMNS, DAY)])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*COLUMNS, DAY)]
+        new = rows.join(known, same, "left_anti").withColumn(COMPLETE, F.expr("date IS NOT NULL AND amount IS NOT NULL"))
+        new.write.mode("overwrite").partitionBy(COMPLETE, DAY).parquet(f"{self.path}/{BATCH}={batch_id}")
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All stored rows with their batch, arrival day and whether they are complete."""
+    added = [T.StructField(COMPLETE, T.BooleanType()), T.StructField(DAY, T.DateType())]
+    return read_changelog(spark, path, T.StructType([*schema.fields, *added]))
 
 
 def streaming_transaction_ingest(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    max_files_per_trigger: int | None = None,
-    max_disorder: str = "7 days",
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the ingest until it caught up and return the clean table.
 
-    The clean rows are in ``<out>/clean`` and the quarantined ones in
-    ``<out>/quarantine``.
+    Clean and quarantined rows are both in ``<out>/rows``, in separate folders.
     """
     folder = output_dir(spark, "transaction_ingest", out)
-    feed = stream_table(spark, root, "transactions", max_files_per_trigger)
-    clean, quarantine = clean_and_quarantine(feed, max_disorder)
-    queries = [
-        start(clean, f"{folder}/checkpoint/clean", mode="append", fmt="parquet", path=f"{folder}/clean"),
-        start(quarantine, f"{folder}/checkpoint/quarantine", mode="append", fmt="parquet", path=f"{folder}/quarantine"),
-    ]
-    for q in queries:
-        run_until_caught_up(q)
-    return spark.read.parquet(f"{folder}/clean").select(*COLUMNS)
+    feed = stream_table(spark, root, "transactions", max_files_per_trigger).select(*COLUMNS)
+    run_until_caught_up(start(feed, f"{folder}/checkpoint/rows", DistinctRowsSink(f"{folder}/rows", feed.schema), mode="append"))
+    return stored_rows(spark, f"{folder}/rows", feed.schema).where(COMPLETE).select(*COLUMNS)
 
 
 def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/quarantine").select(*COLUMNS)
+    """Stored rows without a date or an amount."""
+    return spark.read.parquet(f"{out.rstrip('/')}/rows").where(f"NOT {COMPLETE}").select(*COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from priorline.model.gbt import fit, score, split_importance
@@ -45,8 +47,19 @@ def test_fit_scores_only_test_rows(spark, run):
     assert len(rows) == run.test.count()
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
     assert not ({r["user_id"] for r in rows} & {r["user_id"] for r in run.train.collect()})
-    again = {r["user_id"]: r["score"] for r in score(fit(spark, run.train, SMALL)[0], run.test).collect()}
-    assert again == {r["user_id"]: r["score"] for r in rows}
+
+
+def test_refits_agree_whatever_the_shuffle_partitions(spark):
+    params = replace(SMALL, subsample=0.8)
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("4", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        run = modelling.ModelRun(modelling.load_inputs(spark, data_root("sf0.001")))
+        model, _ = fit(spark, run.train, params, reuse=False)
+        found.append({r["user_id"]: r["score"] for r in score(model, run.test).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
 
 
 def test_split_importance_covers_every_feature(spark, run):

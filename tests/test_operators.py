@@ -169,15 +169,29 @@ def test_nan_amount_is_neither_in_nor_out(spark):
     assert not math.isnan(0.0)
 
 
-def test_hot_keys_are_bounded_and_salted_by_size(spark):
+def test_hot_keys_are_salted_by_size(spark):
     from priorline.operators.skew import hot_keys, salted_lookup_join
 
     # one key holds a third of the rows
     events = spark.createDataFrame([(1 if i % 3 == 0 else 100 + i, i) for i in range(3000)], "user_id bigint, v bigint")
-    hot = {r["user_id"]: r["_salts"] for r in hot_keys(events, "user_id", max_rows_per_key=300, max_hot_keys=5).collect()}
+    hot = {r["user_id"]: r["_salts"] for r in hot_keys(events, "user_id", max_rows_per_key=300).collect()}
     assert hot == {1: 4}
     lookup = spark.createDataFrame([(1, "a"), (101, "b"), (999_999, "c")], "user_id bigint, tag string")
     joined = salted_lookup_join(events, lookup, "user_id", max_rows_per_key=300)
     assert joined.where("user_id = 1").count() == 1000
     assert joined.where("user_id = 101").count() == 1
     assert set(joined.columns) == {"user_id", "v", "tag"}
+
+
+def test_money_column_of_doubles_is_read_by_value(spark):
+    from priorline.functions.money import clean_money
+
+    got = spark.createDataFrame([(1e7,), (12.5,), (None,)], "amount double").select(clean_money("amount")).collect()
+    assert [None if r[0] is None else float(r[0]) for r in got] == [1e7, 12.5, None]
+
+
+def test_every_hot_key_is_salted(spark):
+    from priorline.operators.skew import hot_keys
+
+    events = spark.range(6000).selectExpr("id % 1500 AS user_id")
+    assert hot_keys(events, "user_id", max_rows_per_key=3).count() == 1500

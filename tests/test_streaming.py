@@ -94,6 +94,23 @@ def test_ingest_keeps_one_copy_and_quarantines(spark, src):
     assert bad.count() == raw.where("date IS NULL OR amount IS NULL").distinct().count()
 
 
+def test_ingest_keeps_late_rows_when_files_land_newest_first(spark, src):
+    root = tempfile.mkdtemp(prefix="priorline-ingest-late-")
+    out = tempfile.mkdtemp(prefix="priorline-ingest-late-out-")
+    raw = spark.read.parquet(os.path.join(src, "transactions.parquet"))
+    rows = raw.orderBy(F.desc("ingested_at"), F.xxhash64(*raw.columns)).collect()
+    target = os.path.join(root, "transactions.parquet")
+    size = len(rows) // 4 + 1
+    for lo in range(0, len(rows), size):
+        # One run per file, so each file is a batch after a restart; the first rows are delivered every time.
+        piece = rows[lo:lo + size] + rows[:20]
+        spark.createDataFrame(piece, raw.schema).coalesce(1).write.mode("append").parquet(target)
+        clean = streaming_transaction_ingest(spark, root, out=out, max_files_per_trigger=1)
+    want = raw.where("date IS NOT NULL AND amount IS NOT NULL").distinct()
+    assert_same_rows(clean, [tuple(r) for r in want.select(*clean.columns).collect()])
+    assert quarantined_rows(spark, out).count() == raw.where("date IS NULL OR amount IS NULL").distinct().count()
+
+
 def test_score_stream_follows_late_labels(spark, src):
     root = tempfile.mkdtemp(prefix="priorline-scores-")
     _copy(spark, src, root, "advances")

@@ -1,8 +1,10 @@
 """Toxicity scores from a weighted lexicon of word beginnings.
 
-Texts are folded first: case, accents, letters of other scripts that look
-Latin, and digits used as letters all become one plain form. One Aho-Corasick
-pass finds every lexicon entry that begins a word. Matches inside an exception
+Texts are folded first: case, letters of other scripts that look Latin, and
+digits used as letters all become one plain form. A text with accents is
+followed by a copy without them, since accents can tell words apart as well as
+disguise them. One Aho-Corasick pass finds every lexicon entry that begins a
+word; an entry that ends in + needs at least one more letter. Matches inside an exception
 phrase do not count. The sum of weights is divided by a slowly growing function
 of the text's length and mapped to a score from 0 to 1.
 
@@ -34,14 +36,15 @@ EXCEPTIONS = ("trash can", "trash bag", "trash collection", "clown fish", "clown
 LOOKALIKES = dict(zip("абвгдеёзіїјкмнорѕстухһԁԛԝαβγεηικμνορτυχω", "aбbгдeeзiijkmhopsctyxhdqwabyenikuvoptuxw"))
 #: Digits and signs used as letters; i, l and 1 stand for each other, so all become i.
 SUBSTITUTES = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
-MIN_LETTERS, MAX_LETTERS = 4, 9
+MIN_LETTERS, MAX_LETTERS = 3, 9
+OPEN = "+"
 CUTOFF = 0.3
 
 
 @lru_cache(maxsize=1)
 def _folding() -> dict[int, str]:
     table = {}
-    for code in [*range(0xC0, 0x250), *range(0xFF01, 0xFF5F)]:
+    for code in range(0xFF01, 0xFF5F):  # full-width signs
         plain = unicodedata.normalize("NFKD", chr(code))[0].lower()
         table[code] = SUBSTITUTES.get(plain, plain)
     table |= {ord(k): SUBSTITUTES.get(v, v) for k, v in (LOOKALIKES | SUBSTITUTES).items()}
@@ -50,14 +53,23 @@ def _folding() -> dict[int, str]:
     return table | {ord(c): " " for c in "\n\t\r"}
 
 
+@lru_cache(maxsize=1)
+def _accents() -> dict[int, str]:
+    bases = {code: unicodedata.normalize("NFKD", chr(code))[0] for code in range(0xC0, 0x250)}
+    return {code: SUBSTITUTES.get(base, base) for code, base in bases.items()}
+
+
 def fold(text: str) -> str:
     """The plain form in which texts and lexicon entries are compared."""
-    return text.lower().translate(_folding())
+    plain = text.lower().translate(_folding())
+    bare = plain if plain.isascii() else plain.translate(_accents())
+    return plain if bare == plain else f"{plain} {bare}"
 
 
 def _beginnings(text: str) -> set[str]:
     words = {w.strip(".,;:!?\"'()[]*_-") for w in fold(text).split(" ")}
-    return {w[:n] for w in words for n in range(MIN_LETTERS, min(len(w), MAX_LETTERS) + 1)}
+    found = {w[:n] for w in words for n in range(MIN_LETTERS, min(len(w), MAX_LETTERS) + 1)}
+    return found | {w[:n] + OPEN for w in words for n in range(MIN_LETTERS, min(len(w) - 1, MAX_LETTERS) + 1)}
 
 
 def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +109,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, m
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") > 2)
         .withColumn("share", F.expr("toxic / (toxic + clean)"))
-        .where(F.col("share") >= 0.9)
+        .where(F.col("share") >= 0.97)
         # How much likelier the counts are under the entry's own toxic share than under the overall one.
         .withColumn(
             "evidence",
@@ -108,13 +120,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, m
         .limit(max_entries)
     )
     lexicon: dict[str, float] = {}
-    support: dict[str, int] = {}
-    for row in sorted(counts.collect(), key=lambda r: (len(r["entry"]), r["entry"])):
+    for row in sorted(counts.collect(), key=lambda r: (len(r["entry"].rstrip(OPEN)), r["entry"])):
         entry = row["entry"]
-        shorter = (entry[:n] for n in range(MIN_LETTERS, len(entry)))
-        if not any(s in lexicon for s in shorter):
+        letters = entry.rstrip(OPEN)
+        shorter = [letters[:n] for n in range(MIN_LETTERS, len(letters))]
+        if letters not in lexicon and not any(s in lexicon or s + OPEN in lexicon for s in shorter):
             odds = (row["toxic"] + 0.5) / (n_toxic + 1) / ((row["clean"] + 0.5) / (n_clean + 1))
-            lexicon[entry], support[entry] = math.log(odds), row["toxic"]
+            lexicon[entry] = math.log(odds)
     return lexicon
 
 
@@ -124,9 +136,10 @@ def _automaton(lexicon: tuple[tuple[str, float], ...], exceptions: tuple[str, ..
 
     found = ahocorasick.Automaton()
     for phrase in exceptions:
-        found.add_word(fold(phrase), (len(fold(phrase)), None))
+        found.add_word(fold(phrase), (len(fold(phrase)), None, False))
     for entry, weight in lexicon:
-        found.add_word(entry, (len(entry), weight))
+        letters = entry.rstrip(OPEN)
+        found.add_word(letters, (len(letters), weight, letters != entry))
     found.make_automaton()
     return found
 
@@ -137,9 +150,9 @@ def score_text(text: str | None, lexicon: tuple[tuple[str, float], ...], excepti
         return 0.0, []
     plain = fold(text)
     matches, harmless = [], []
-    for last, (length, weight) in _automaton(lexicon, exceptions).iter(plain):
+    for last, (length, weight, open_end) in _automaton(lexicon, exceptions).iter(plain):
         start = last + 1 - length
-        if start and plain[start - 1].isalnum():
+        if (start and plain[start - 1].isalnum()) or (open_end and not plain[last + 1 : last + 2].isalnum()):
             continue
         if weight is None:
             harmless.append((start, last))

@@ -34,8 +34,7 @@ def settle_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     jobs.work_dir(spark)
-    copies = jaccard.similarity_groups(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    return jaccard.one_of_each_group(docs).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

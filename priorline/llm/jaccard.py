@@ -1,7 +1,7 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
-1. Documents with the same set of n-grams form one class, of which only the
-   smallest id is compared further.
+1. Documents with the same set of n-grams form one class, of which only one
+   text, that of the smallest id, is compared further.
 2. MinHash signatures are cut into bands. The number of rows in a band is the
    largest that still finds a pair at the threshold with the wanted recall.
    Band hashes are shuffled, and each bucket links its members to its smallest
@@ -14,7 +14,9 @@
 
 Defined cases: texts of fewer words than n form a single n-gram of all their
 words; texts that are NULL or have no words are linked to nothing, and each is
-its own group; ids must be unique and not NULL; an empty table gives no rows.
+its own group; rows with a NULL id, or with an id that occurs again, take part
+like all others, each with its own text, and a group whose ids are all NULL has
+the id NULL; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BLOCK = 512
 #: Up to this many ids (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 SLICE_CHARS = 2_000_000
+#: Orders the texts of a group: the smallest id first, missing ids last.
+FIRST = "struct(doc_id IS NULL AS no_id, doc_id, text_hash)"
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -175,11 +179,13 @@ def verify_block(ids: np.ndarray, side: np.ndarray, copies: np.ndarray, sets: li
 def similarity_groups(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999, block: int = BLOCK
 ) -> DataFrame:
-    """One row per document: doc_id, class_id, copy_of and n_links.
+    """One row per document: doc_id, class_id, copy_of, n_links, text_hash and stays.
 
     ``class_id`` is the smallest id that the document is linked to directly or
     through others, ``copy_of`` the smallest id with the same n-gram set, and
     ``n_links`` the number of other documents at or over the threshold.
+    ``text_hash`` is NULL for texts without words. ``stays`` marks the id and
+    text that stand for the group.
     """
     bands, rows = choose_bands(threshold, recall)
 
@@ -196,39 +202,46 @@ def similarity_groups(
         return pd.Series([s.tobytes() for s in ngram_sets(list(texts), n)], dtype=object)
 
     docs = docs.select("doc_id", "text")
-    signed = docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.print", "s.bands").checkpoint()
+    signed = (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signature("text").alias("s"))
+        .select("doc_id", "text_hash", "s.print", "s.bands")
+        .checkpoint()
+    )
+    # Ids may be missing or repeat, so each class gets a number, fixed by the checkpoint.
     classes = (
         signed.where("print IS NOT NULL")
         .groupBy("print")
-        .agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .agg(F.min(F.expr(FIRST)).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
 
-    slots = classes.select(F.col("copy_of").alias("a"), F.explode("bands").alias("band"))
+    slots = classes.select(F.col("node").alias("a"), F.explode("bands").alias("band"))
     leaders = slots.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
-    near = connected_components(slots.join(leaders, "band").select("a", "b"))
-    members = near.unionByName(near.selectExpr("component AS node", "component").distinct())
+    members = _with_roots(connected_components(slots.join(leaders, "band").select("a", "b")))
     blocks = members.groupBy("component").agg(F.expr(f"int(ceil(count(*) / {block}))").alias("n_blocks"))
     tiled = (
         members.join(blocks, "component")
-        .join(classes.selectExpr("copy_of AS node", "copies"), "node")
+        .join(classes.select("node", "copies", "first.doc_id", "first.text_hash"), "node")
         .withColumn("own", F.expr("int(pmod(xxhash64(node), n_blocks))"))
-        .selectExpr("node AS doc_id", "component", "copies", "own", "n_blocks")
         .checkpoint()
     )
     few = tiled.count() <= BROADCAST_IDS
+    texts, wanted = docs.withColumn("text_hash", F.xxhash64("text")).alias("d"), (F.broadcast(tiled) if few else tiled).alias("t")
     verified = (
-        docs.join(F.broadcast(tiled) if few else tiled, "doc_id")
-        .select("doc_id", "component", "copies", "own", "n_blocks", grams("text").alias("grams"))
+        texts.join(wanted, F.expr("d.doc_id <=> t.doc_id AND d.text_hash = t.text_hash"))
+        .select("node", "component", "copies", "own", "n_blocks", grams("text").alias("grams"))
         .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
         .selectExpr(
             "component", "least(own, other) AS x", "greatest(own, other) AS y", "int(own > other) AS side",
-            "doc_id", "copies", "grams",
+            "node", "copies", "grams",
         )
     )
 
     def verify(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
+        # A row that occurs again in the table brings its text again.
+        tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
+        ids = tile["node"].to_numpy()
         sets = [np.frombuffer(g, np.uint64) for g in tile["grams"].to_pylist()]
         side = tile["side"].to_numpy()
         # A pair of different blocks of which one is empty has no pairs to verify.
@@ -240,17 +253,46 @@ def similarity_groups(
         return pa.table({"a": ids, "b": smallest, "links": links})
 
     found = verified.groupBy("component", "x", "y").applyInArrow(verify, "a long, b long, links long").checkpoint()
-    groups = connected_components(found.select("a", "b"))
+    grouped = _with_roots(connected_components(found.select("a", "b"))).join(classes.select("node", "first"), "node")
+    leading = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     per_class = (
-        classes.select("print", "copy_of", "copies")
-        .join(found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "copy_of"), "copy_of", "left")
-        .join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
-        .selectExpr(
-            "print", "copy_of", "coalesce(component, copy_of) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
+        classes.select("print", "node", "first", "copies")
+        .join(found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node"), "node", "left")
+        .join(grouped.join(leading, "component").select("node", "leader"), "node", "left")
+        .selectExpr("print", "first", "coalesce(leader, first) AS leader", "copies - 1 + coalesce(links, 0) AS n_links")
         .checkpoint()
     )
-    return signed.select("doc_id", "print").join(per_class, "print", "left").selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(copy_of, doc_id) AS copy_of",
+    return signed.drop("bands").join(per_class, "print", "left").selectExpr(
+        "doc_id",
+        "if(print IS NULL, doc_id, leader.doc_id) AS class_id",
+        "if(print IS NULL, doc_id, first.doc_id) AS copy_of",
         "coalesce(n_links, 0) AS n_links",
+        "if(print IS NULL, NULL, text_hash) AS text_hash",
+        f"print IS NULL OR {FIRST} = leader AS stays",
+    )
+
+
+def _with_roots(components: DataFrame) -> DataFrame:
+    """All members of each component, including the one that names it."""
+    return components.unionByName(components.selectExpr("component AS node", "component").distinct())
+
+
+def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+    """The documents without near copies: of each group, one row with the smallest id stays.
+
+    Texts without words all stay.
+    """
+    seen = (
+        similarity_groups(docs, **options)
+        .where("text_hash IS NOT NULL")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.first("stays").alias("stays"), F.count("*").alias("n"))
+        .where("NOT stays OR n > 1")
+        .checkpoint()
+        .alias("s")
     )
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
+    same = "d.doc_id <=> s.doc_id AND d._text_hash = s.text_hash"
+    single = hashed.join(seen, F.expr(same), "left_anti")
+    repeated = hashed.join(seen, F.expr(f"{same} AND s.stays"), "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return single.unionByName(repeated).drop("_text_hash")

@@ -15,7 +15,7 @@ from priorline.llm import byte_bpe, decontamination, jaccard, language, sharding
 from priorline.session import join_path, new_output_path, work_dir
 
 #: A quarter of the documents, by a checksum of their id, is never learned from.
-HELD_OUT = "crc32(encode(string(doc_id), 'UTF-8')) % 4 = 2"
+HELD_OUT = "crc32(encode(string(doc_id), 'UTF-8')) % 4 <=> 2"
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -16,8 +16,9 @@ Each task streams to a file of its own with a fresh name; a file counts only
 once its row is in the manifest, so a task that runs again leaves no doubt.
 
 Defined cases: a NULL text has no ids but the end id; equal doc_ids lie next to
-each other, ordered by their ids' bytes; rows with a NULL doc_id are an error;
-an empty table gives no files.
+each other, ordered by their frames' bytes; documents with a NULL doc_id come
+first, under the smallest 64-bit integer, and are read back as NULL; an empty
+table gives no files.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
+NO_ID = -(2**63)
 LONGEST_CACHED = 40
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 CACHED_WORDS = 1_500_000
@@ -210,9 +212,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             })
 
     return (
-        docs.select(F.expr("assert_true(doc_id IS NOT NULL, 'doc_id is NULL')").alias("checked"), "doc_id", "text")
-        .where("checked IS NULL")
-        .select(F.col("doc_id").cast("long"), number.alias("file"), packed("text").alias("p"))
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+        .select("doc_id", number.alias("file"), packed("text").alias("p"))
         .select("doc_id", "file", "p.*")
         .repartitionById(files, "file")
         .sortWithinPartitions("doc_id", "frame")
@@ -241,4 +242,5 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                     })
 
     files = max(1, manifest.count())
-    return starts.repartition(files, "number").mapInArrow(read, "doc_id long, start long, token_ids binary")
+    found = starts.repartition(files, "number").mapInArrow(read, "doc_id long, start long, token_ids binary")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

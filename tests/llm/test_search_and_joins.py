@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from priorline.llm import decontamination, jaccard, topk
 from priorline.llm.components import connected_components
@@ -95,6 +97,20 @@ def test_similarity_groups_equal_brute_force(spark, block):
     assert [got[i]["n_links"] for i in range(len(texts))] == count
 
 
+def test_groups_of_repeated_rows_and_missing_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " tail"), (2, a + " tail"), (None, b), (None, b), (None, c), (3, d), (3, b + " tail"), (5, None), (5, None), (None, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.lit("extra"))
+    got = Counter((r["doc_id"], r["class_id"], r["n_links"]) for r in jaccard.similarity_groups(frame).collect())
+    assert got == Counter([(1, 1, 3)] * 2 + [(2, 1, 3)] * 2 + [(None, 3, 2)] * 2 + [(None, None, 0)] * 2 + [(3, 3, 0), (3, 3, 2)] + [(5, 5, 0)] * 2)
+    kept = jaccard.one_of_each_group(frame)
+    assert kept.columns == frame.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        [(1, a), (None, c), (3, d), (3, b + " tail"), (5, None), (5, None), (None, "")]
+    )
+
+
 def test_bands_reach_the_recall():
     for threshold in (0.5, 0.8, 0.95):
         bands, rows = jaccard.choose_bands(threshold, 0.999)

@@ -70,6 +70,14 @@ def test_token_files_round_trip(spark, tokenizers, tmp_path):
     assert empty.count() == 0 and token_files.read_token_files(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_keep_documents_without_an_id(spark, tokenizers, tmp_path):
+    frame = spark.createDataFrame([(4, "a b"), (None, "c"), (4, "a b"), (None, None)], "doc_id long, text string")
+    manifest = token_files.write_token_files(frame, os.path.join(tokenizers, "word_bpe_49k.json"), str(tmp_path / "files"), files=2)
+    rows = token_files.read_token_files(manifest, str(tmp_path / "files")).orderBy("start").collect()
+    assert [r["doc_id"] for r in rows] == [None, None, 4, 4]
+    assert rows[2]["token_ids"] == rows[3]["token_ids"]
+
+
 def test_damaged_frames_are_noticed():
     sink = io.BytesIO()
     frame, plain, check = token_files.pack_frame(bytes(200))

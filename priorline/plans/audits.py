@@ -113,14 +113,15 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dataset_size(spark: SparkSession, root: str) -> DataFrame:
+def dataset_size(spark: SparkSession, root: str, features_path: str | None = None) -> DataFrame:
     """Users, feature count and class balance of the training table.
 
-    The feature table has exactly one row per anchor, so only the anchors are
-    read.
+    Counts the rows of the feature table itself, so repeated or missing rows
+    show. ``features_path`` names a table that is already written; without it
+    the features are built.
     """
-    anchors = FeatureBuilder(load_inputs(spark, root)).anchors
-    return anchors.agg(
+    features = spark.read.parquet(features_path) if features_path else FeatureBuilder(load_inputs(spark, root)).filled()
+    return features.agg(
         F.count(F.lit(1)).cast("bigint").alias("anchor_users"),
         F.lit(len(FEATURE_COLUMNS)).cast("int").alias("feature_columns"),
         F.count(F.when(F.col("label") == 1, F.lit(1))).cast("bigint").alias("positives"),

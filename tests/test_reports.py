@@ -26,6 +26,14 @@ def test_input_validation_fails_without_a_core_table(spark):
         inputs.input_validation(spark, root).collect()
 
 
+def test_dataset_size_shows_a_repeated_feature_row(spark, root, tmp_path):
+    filled = FeatureBuilder(load_inputs(spark, root)).filled()
+    path = str(tmp_path / "features")
+    filled.unionByName(filled.orderBy("user_id").limit(1)).write.parquet(path)
+    sound = audits.dataset_size(spark, root).first()
+    assert audits.dataset_size(spark, root, path).first()["anchor_users"] == sound["anchor_users"] + 1
+
+
 def test_approximate_coverage_is_close(spark, root):
     exact = {r["source"]: r for r in audits.history_coverage(spark, root).collect()}
     approx = {r["source"]: r for r in audits.approx_history_coverage(spark, root).collect()}

@@ -45,6 +45,7 @@ LONGEST_CACHED = 40
 MARKS = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 CACHED_WORDS = 1_500_000
 SLICE_CHARS = 2_000_000
+LINE = 500  # words
 
 
 @lru_cache(maxsize=2)
@@ -53,7 +54,9 @@ def _tokenizer(definition: str):
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return tokenizer, {}, ends
 
 
 def _parts(word: str) -> tuple[str, str]:
@@ -82,17 +85,38 @@ def encode_texts(texts: list[str | None], definition: str) -> list[bytes]:
     return out + _encode_slice(part, definition)
 
 
+def _encode_words(words: list[str], definition: str) -> list[bytes]:
+    """Packed ids of each word.
+
+    A call for one short word costs more than its encoding, so words of letters
+    only are encoded as lines of many and cut apart after each end of a word.
+    """
+    tokenizer, _, ends = _tokenizer(definition)
+    lines = tokenizer.encode_batch_fast([" ".join(words[i : i + LINE]) for i in range(0, len(words), LINE)], add_special_tokens=False)
+    out: list[bytes] = []
+    for i, line in enumerate(lines):
+        some = words[i * LINE : (i + 1) * LINE]
+        ids = np.array(line.ids, "<u4")
+        cuts = ((np.flatnonzero(ends[ids]) + 1) * 4).tolist()
+        if len(cuts) == len(some) and all(map(str.isalpha, some)):
+            packed = ids.tobytes()
+            out += [packed[a:b] for a, b in zip([0, *cuts], cuts)]
+        else:
+            out += [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    return out
+
+
 def _encode_slice(texts: list[str], definition: str) -> list[bytes]:
-    tokenizer, known = _tokenizer(definition)
+    _, known, _ = _tokenizer(definition)
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [t.split(" ") for t in texts]
     parts = {w: _parts(w) for w in set().union(*split) if w not in known}
-    new = [p for p in {p for both in parts.values() for p in both} if p not in known]
-    for lo in range(0, len(new), 5_000):
-        some = new[lo : lo + 5_000]
-        for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
+    # Words of letters first, so that few lines hold anything else.
+    new = sorted((p for p in {p for both in parts.values() for p in both} if p not in known), key=str.isalpha, reverse=True)
+    for lo in range(0, len(new), 20 * LINE):
+        some = new[lo : lo + 20 * LINE]
+        known.update(zip(some, _encode_words(some, definition)))
     known.update([(w, known[head] + known[tail]) for w, (head, tail) in parts.items()])
     out = [b"".join(map(known.__getitem__, words)) for words in split]
     for word in [w for w in (*parts, *new) if len(w) > LONGEST_CACHED]:

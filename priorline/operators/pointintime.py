@@ -38,14 +38,20 @@ def prior_events(
     """Events strictly before their key's cutoff, with ``days_before``.
 
     ``days_before`` is the whole number of elapsed 24-hour periods from the
-    event to the cutoff. It doubles as a leakage guard: a row at or after its
-    cutoff that reached it would fail the job instead of becoming a feature.
+    event to the cutoff. Aggregates carry the latest time they used, and
+    :func:`checked_cutoff` compares it with the cutoff once more.
     """
     joined = events_with_cutoff(events, anchors, key, cutoff, max_rows_per_key)
-    prior = joined.where(f"`{time_col}` < {CUTOFF}")
-    message = f"leakage: an event at or after its cutoff reached the features ({time_col})"
-    guarded_days = (
-        f"CASE WHEN `{time_col}` < {CUTOFF} THEN {whole_days_sql(time_col, CUTOFF)} "
-        f"ELSE CAST(raise_error('{message}') AS BIGINT) END AS days_before"
+    return joined.where(f"`{time_col}` < {CUTOFF}").selectExpr("*", f"{whole_days_sql(time_col, CUTOFF)} AS days_before")
+
+
+def checked_cutoff(latest: list[str], cutoff: str = "underwritten_at") -> str:
+    """SQL for the cutoff that fails the job if an event that was used is not earlier.
+
+    ``latest`` names columns with the latest event time behind each feature.
+    """
+    late = " OR ".join(f"`{c}` >= `{cutoff}`" for c in latest)
+    return (
+        f"CASE WHEN {late} THEN CAST(raise_error('leakage: an event at or after its cutoff reached the features') "
+        f"AS TIMESTAMP_NTZ) ELSE `{cutoff}` END"
     )
-    return prior.selectExpr("*", guarded_days)

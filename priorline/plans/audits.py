@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priorline.functions.timefn import month_start, whole_days
-from priorline.operators.pointintime import CUTOFF, events_with_cutoff
-from priorline.plans.features import FEATURE_COLUMNS, FeatureBuilder
+from priorline.operators.pointintime import CUTOFF, checked_cutoff, events_with_cutoff
+from priorline.plans.features import (
+    BALANCE_FEATURES,
+    CASHFLOW_FEATURES,
+    FEATURE_COLUMNS,
+    RATIO_FEATURES,
+    FeatureBuilder,
+    cashflow_aggregate,
+    with_ratios,
+)
 from priorline.sources.tables import load_inputs
 
 # Quantiles reported by the distribution profile.
@@ -59,36 +67,71 @@ def approx_history_coverage(spark: SparkSession, root: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, root: str) -> DataFrame:
     """Each history's anchored rows split into before, at-or-after and no time.
 
-    The prior rows pass through the same guard as the features: a row counted
-    as prior whose elapsed time to the cutoff is negative fails the job.
+    The prior rows are those that feed the features; the latest one of each
+    user is compared with the cutoff again, and one that is not earlier fails
+    the job.
     """
     inputs = load_inputs(spark, root)
-    fb = FeatureBuilder(inputs)
+    return audit_leakage(FeatureBuilder(inputs))
+
+
+def audit_leakage(fb: FeatureBuilder) -> DataFrame:
+    """:func:`leakage_audit` of the histories and prior rows of one feature builder."""
     sources = [
-        ("applications", inputs.applications.select("user_id", F.col("created_at").alias("_t"))),
-        ("balances", inputs.balances.select("user_id", F.col("updated_at").alias("_t"))),
-        ("transactions", inputs.transactions.select("user_id", F.col("date").alias("_t"))),
+        ("applications", fb.inputs.applications, fb.prior_applications(), "created_at"),
+        ("balances", fb.inputs.balances, fb.prior_balances(), "updated_at"),
+        ("transactions", fb.inputs.transactions, fb.prior_transactions(), "date"),
     ]
     reports = []
-    for source, events in sources:
+    for source, events, prior, time in sources:
+        events = events.select("user_id", F.col(time).alias("_t"))
         joined = events_with_cutoff(events, fb.anchors, max_rows_per_key=fb.max_rows_per_key)
-        t, c = F.col("_t"), F.col(CUTOFF)
-        prior_guard = F.when(
-            t < c,
-            F.when(whole_days(t, c) >= 0, F.lit(1)).otherwise(
-                F.raise_error(F.lit(f"leakage: a {source} row at or after its cutoff was counted as prior"))
-            ),
-        )
-        reports.append(
-            joined.agg(
-                F.lit(source).alias("source"),
-                F.count(F.lit(1)).cast("bigint").alias("joined_rows"),
-                F.count(prior_guard).cast("bigint").alias("prior_rows"),
-                F.count(F.when(t >= c, F.lit(1))).cast("bigint").alias("at_or_after_rows"),
-                F.count(F.when(t.isNull(), F.lit(1))).cast("bigint").alias("null_time_rows"),
-            )
-        )
-    return reduce(DataFrame.unionByName, reports)
+        reports.append(joined.selectExpr(
+            f"'{source}' AS source", "1L AS joined", "0L AS prior", f"bigint(_t >= {CUTOFF}) AS late", "bigint(_t IS NULL) AS no_time",
+        ).groupBy("source").agg(*[F.sum(c).alias(c) for c in ("joined", "prior", "late", "no_time")]))
+        used = prior.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max(time).alias("latest"))
+        reports.append(fb.anchors.join(used, "user_id").selectExpr(
+            f"'{source}' AS source", "0L AS joined", f"IF({checked_cutoff(['latest'])} IS NULL, 0L, n) AS prior", "0L AS late", "0L AS no_time",
+        ))
+        reports.append(fb.inputs.spark.range(1).selectExpr(f"'{source}' AS source", "0L AS joined", "0L AS prior", "0L AS late", "0L AS no_time"))
+    return reduce(DataFrame.unionByName, reports).groupBy("source").agg(
+        F.sum("joined").alias("joined_rows"),
+        F.sum("prior").alias("prior_rows"),
+        F.coalesce(F.sum("late"), F.lit(0)).alias("at_or_after_rows"),
+        F.sum("no_time").alias("null_time_rows"),
+    )
+
+
+def training_serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """How far the transaction features differ from what a live scorer could have known.
+
+    Live values leave out rows of the current feed that arrived at or after the
+    decision. Both come from one pass over the history: a row counts once for
+    training and, if it had arrived, once more for the live view.
+    """
+    fb = FeatureBuilder(load_inputs(spark, root))
+    names = [*CASHFLOW_FEATURES, *(r for r in RATIO_FEATURES if r != "balance_ratio")]
+    views = fb.prior_transactions(with_arrival=True).selectExpr(
+        "*", f"explode(IF(ingested_at >= {CUTOFF}, array(false), array(false, true))) AS live"
+    )
+    # The balance ratio takes no part, so its inputs stay empty.
+    empty = {c: F.lit(None).cast("double") for c in BALANCE_FEATURES}
+    values = with_ratios(cashflow_aggregate(views, "live").withColumns(empty))
+    both = values.groupBy("user_id").agg(*[
+        F.expr(f"max(IF({'' if live else 'NOT '}live, CAST({c} AS DOUBLE), NULL)) AS {'live' if live else 'training'}_{i}")
+        for i, c in enumerate(names) for live in (False, True)
+    ])
+    aggs = [F.expr("count(1) AS anchors")]
+    for i in range(len(names)):
+        t, v = f"coalesce(training_{i}, 0D)", f"coalesce(live_{i}, 0D)"
+        aggs += [F.expr(f"count_if({t} <> {v}) AS n{i}"), F.expr(f"avg({t}) AS t{i}"), F.expr(f"avg({v}) AS v{i}"),
+                 F.expr(f"max(abs({t} - {v})) AS d{i}")]
+    entries = ", ".join(
+        f"named_struct('feature', '{c}', 'anchors', anchors, 'changed', n{i}, 'mean_training', t{i}, "
+        f"'mean_live', v{i}, 'max_abs_change', d{i})"
+        for i, c in enumerate(names)
+    )
+    return fb.anchors.select("user_id").join(both, "user_id", "left").agg(*aggs).selectExpr(f"inline(array({entries}))")
 
 
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from priorline.functions.money import inflow, outflow
 from priorline.functions.ratios import EPSILON, smoothed_ratio_sql
-from priorline.operators.pointintime import prior_events
+from priorline.operators.pointintime import CUTOFF, checked_cutoff, prior_events
 from priorline.operators.skew import DEFAULT_MAX_ROWS_PER_KEY
 from priorline.operators.topone import last_per_key
 from priorline.plans.anchors import build_anchors
@@ -93,6 +93,7 @@ class FeatureBuilder:
             F.expr("CAST(count(1) AS BIGINT) AS pre_app_count"),
             F.expr("max(days_before) AS days_since_first_pre_app"),
             F.expr("min(days_before) AS days_since_last_pre_app"),
+            F.expr("max(created_at) AS latest_application"),
         )
 
     # Balances -------------------------------------------------------------
@@ -116,15 +117,17 @@ class FeatureBuilder:
             "available_balance AS last_available_balance",
             "current_balance AS last_current_balance",
             "days_before AS days_since_last_balance",
+            "updated_at AS latest_balance",
         )
 
     # Transactions ---------------------------------------------------------
-    def prior_transactions(self, transactions: DataFrame | None = None) -> DataFrame:
-        txns = self.inputs.transactions if transactions is None else transactions
-        events = txns.select("user_id", "id", "date", "amount")
+    def prior_transactions(self, with_arrival: bool = False) -> DataFrame:
+        """``with_arrival`` adds when each row arrived, and the cutoff."""
+        arrival = ["ingested_at"] if with_arrival else []
+        events = self.inputs.transactions.select("user_id", "id", "date", "amount", *arrival)
         prior = self._prior(events, "date")
         return prior.select("user_id", "id", "date", "amount", inflow("amount").alias("inflow"),
-                            outflow("amount").alias("outflow"), "days_before")
+                            outflow("amount").alias("outflow"), "days_before", *arrival, *([CUTOFF] if with_arrival else []))
 
     def cashflow_aggregates(self) -> DataFrame:
         return cashflow_aggregate(self.prior_transactions())
@@ -137,25 +140,27 @@ class FeatureBuilder:
             .join(self.balance_aggregates(), "user_id", "left")
             .join(self.cashflow_aggregates(), "user_id", "left")
         )
-        return with_ratios(joined).select(*ANCHOR_COLUMNS, *FEATURE_COLUMNS)
+        cutoff = F.expr(checked_cutoff(["latest_application", "latest_balance", "latest_transaction"]))
+        return with_ratios(joined.withColumn("underwritten_at", cutoff)).select(*ANCHOR_COLUMNS, *FEATURE_COLUMNS)
 
     def filled(self) -> DataFrame:
         return fill_features(self.unfilled())
 
 
-def cashflow_aggregate(prior: DataFrame) -> DataFrame:
-    """Count, exact net/in/out sums and tenure/recency per user.
+def cashflow_aggregate(prior: DataFrame, *keys: str) -> DataFrame:
+    """Count, exact net/in/out sums and tenure/recency per user (and further ``keys``).
 
     The count skips NULL ids but is not distinct. Sums run in DECIMAL so they
     are exact and independent of partitioning, and are returned as DOUBLE.
     """
-    return prior.groupBy("user_id").agg(
+    return prior.groupBy("user_id", *keys).agg(
         F.expr("CAST(count(id) AS BIGINT) AS pre_txn_count"),
         F.expr("CAST(coalesce(sum(amount), 0) AS DOUBLE) AS pre_txn_net_sum"),
         F.expr("CAST(sum(inflow) AS DOUBLE) AS pre_txn_inflow_sum"),
         F.expr("CAST(sum(outflow) AS DOUBLE) AS pre_txn_outflow_sum"),
         F.expr("max(days_before) AS pre_txn_user_history_days"),
         F.expr("min(days_before) AS pre_txn_days_since_last"),
+        F.expr("max(date) AS latest_transaction"),
     )
 
 

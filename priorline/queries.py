@@ -37,6 +37,8 @@ QUERIES = {
     "history_coverage": audits.history_coverage,
     "approx_history_coverage": audits.approx_history_coverage,
     "leakage_audit": audits.leakage_audit,
+    "training_serving_skew": audits.training_serving_skew,
+    "transaction_ledger": inputs.transaction_ledger,
     "late_arrival_audit": audits.late_arrival_audit,
     "dataset_size": audits.dataset_size,
     "anchor_cohorts": audits.anchor_cohorts,

@@ -52,19 +52,31 @@ def check_columns(df: DataFrame, name: str, required) -> DataFrame:
     return df
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a Parquet dataset, also one with times in nanoseconds.
+
+    Spark refuses such times unless they are read as whole numbers, which
+    :func:`coerce_timestamp` turns into times.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str, required=None) -> DataFrame:
     """Scan one table and check that its required columns exist."""
-    df = spark.read.parquet(table_path(root, name))
+    df = read_parquet(spark, table_path(root, name))
     need = REQUIRED_COLUMNS.get(name, ()) if required is None else required
     return check_columns(df, name, need)
 
 
-def coerce_timestamp(df: DataFrame, column: str, strict: bool = True) -> DataFrame:
+def coerce_timestamp(df: DataFrame, column: str, strict: bool = True, time_format: str | None = None) -> DataFrame:
     """Make ``column`` a TIMESTAMP_NTZ whatever it was stored as.
 
     Dates become midnight; zoned timestamps keep their wall time in the
-    session zone; text is read as ISO-8601 (see ``iso_timestamp``), blank text
-    becomes NULL and, when ``strict``, unreadable text fails the job.
+    session zone; whole numbers are nanoseconds since 1970, cut to the
+    microsecond; text is read by ``time_format``, a Spark datetime pattern, or
+    else as ISO-8601 (see ``iso_timestamp``), blank text becomes NULL and, when
+    ``strict``, unreadable text fails the job.
     """
     dtype = df.schema[column].dataType
     col = F.col(column)
@@ -72,8 +84,11 @@ def coerce_timestamp(df: DataFrame, column: str, strict: bool = True) -> DataFra
         return df
     if isinstance(dtype, (T.TimestampType, T.DateType)):
         return df.withColumn(column, col.cast("timestamp_ntz"))
+    if isinstance(dtype, T.LongType):
+        micros = f"(`{column}` - pmod(`{column}`, 1000)) div 1000"
+        return df.withColumn(column, F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"))
     if isinstance(dtype, T.StringType):
-        parsed = iso_timestamp(col)
+        parsed = F.try_to_timestamp(F.trim(col), F.lit(time_format)).cast("timestamp_ntz") if time_format else iso_timestamp(col)
         if strict:
             blank = col.isNull() | (F.trim(col) == "")
             parsed = F.when(blank, F.lit(None).cast("timestamp_ntz")).when(
@@ -97,12 +112,14 @@ class LendingInputs:
     """Lazy, normalised views of the input tables under one root folder.
 
     Each property scans its table once per use; Catalyst prunes the columns a
-    job does not read. ``transaction_shards`` names the shards to union.
+    job does not read. ``transaction_shards`` names the shards to union;
+    ``time_format`` is the pattern of time text that is not ISO-8601.
     """
 
     spark: SparkSession
     root: str
     transaction_shards: tuple[str, ...] = TRANSACTION_SHARDS
+    time_format: str | None = None
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -110,8 +127,8 @@ class LendingInputs:
     @cached_property
     def advances(self) -> DataFrame:
         df = self.raw("advances")
-        df = coerce_timestamp(df, "underwritten_at")
-        return coerce_timestamp(df, "disbursed_at")
+        df = coerce_timestamp(df, "underwritten_at", time_format=self.time_format)
+        return coerce_timestamp(df, "disbursed_at", time_format=self.time_format)
 
     @cached_property
     def advance_labels(self) -> DataFrame:
@@ -119,11 +136,11 @@ class LendingInputs:
 
     @cached_property
     def applications(self) -> DataFrame:
-        return coerce_timestamp(self.raw("applications"), "created_at")
+        return coerce_timestamp(self.raw("applications"), "created_at", time_format=self.time_format)
 
     @cached_property
     def balances(self) -> DataFrame:
-        df = coerce_timestamp(self.raw("balances"), "updated_at")
+        df = coerce_timestamp(self.raw("balances"), "updated_at", time_format=self.time_format)
         others = [f"`{c}`" for c in df.columns if c not in ("available_balance", "current_balance")]
         return df.selectExpr(
             *others,
@@ -135,14 +152,14 @@ class LendingInputs:
     def transactions(self) -> DataFrame:
         from priorline.sources.shards import read_transaction_shards
 
-        return read_transaction_shards(self.spark, self.root, self.transaction_shards)
+        return read_transaction_shards(self.spark, self.root, self.transaction_shards, self.time_format)
 
     @cached_property
     def current_transactions(self) -> DataFrame:
         """The current feed alone, with the shared normalisation."""
         from priorline.sources.shards import normalise_transactions
 
-        return normalise_transactions(self.raw("transactions"))
+        return normalise_transactions(self.raw("transactions"), time_format=self.time_format)
 
     @cached_property
     def decision_scores(self) -> DataFrame:
@@ -154,5 +171,7 @@ class LendingInputs:
         return self.raw("saved_params")
 
 
-def load_inputs(spark: SparkSession, root: str, transaction_shards=TRANSACTION_SHARDS) -> LendingInputs:
-    return LendingInputs(spark, root, tuple(transaction_shards))
+def load_inputs(
+    spark: SparkSession, root: str, transaction_shards=TRANSACTION_SHARDS, time_format: str | None = None
+) -> LendingInputs:
+    return LendingInputs(spark, root, tuple(transaction_shards), time_format)

@@ -13,7 +13,8 @@ marks toxic texts beyond what chance allows among all beginnings tried.
 
 Defined cases: a NULL or empty text scores 0; with no labelled toxic text the
 lexicon is empty and every score is 0; labels that are NULL are not learned
-from; repeated texts, and texts with the same opening, are learned from once.
+from; repeated texts with the same label are learned from once, and a word
+beginning counts once for each label in a group of near copies.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priorline.llm.jaccard import similarity_groups
 from priorline.llm.sampling import sample_ids
 
 #: Phrases in which a lexicon word is harmless.
@@ -39,6 +41,8 @@ SUBSTITUTES = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7":
 MIN_LETTERS, MAX_LETTERS = 3, 9
 OPEN = "+"
 CUTOFF = 0.3
+#: Groups of near copies are read in pieces of about this many texts.
+PIECE = 100
 
 
 @lru_cache(maxsize=1)
@@ -74,11 +78,11 @@ def _beginnings(text: str) -> set[str]:
 
 def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        seen = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(rows["text"], rows["toxic"]):
-            seen[int(toxic)].update(_beginnings(text))
-        entries = list(seen[0] | seen[1])
-        yield pd.DataFrame({"entry": entries, "toxic": [seen[1][e] for e in entries], "clean": [seen[0][e] for e in entries]})
+        for (near, toxic), groups in rows.groupby(["near", "toxic"])["texts"]:
+            seen = Counter()
+            for texts in groups:
+                seen.update(set().union(*map(_beginnings, texts)))
+            yield pd.DataFrame({"entry": list(seen), "near": near, "toxic": toxic, "n": list(seen.values())})
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_entries: int = 5_000) -> dict[str, float]:
@@ -88,25 +92,39 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, m
     their id, and keeps at most ``max_entries`` entries, the best supported ones.
     """
     chosen = sample_ids(labels.where("toxic IS NOT NULL").selectExpr("doc_id", "int(toxic) AS toxic"), max_texts)
-    # Near copies of one text would make its rare words look like markers.
     texts = (
         docs.where("text IS NOT NULL")
         .select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .selectExpr("text", "toxic", "xxhash64(left(text, 60)) AS opening")
-        .dropDuplicates(["opening"])
+        .selectExpr("xxhash64(text) AS doc_id", "text", "toxic")
+        .groupBy("doc_id")
+        .agg(F.first("text").alias("text"), F.collect_set("toxic").alias("labels"))
         .checkpoint()
     )
-    totals = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    # Near copies of one text would make its rare words look like markers, so they count as one.
+    members = similarity_groups(texts).select("doc_id", "class_id").checkpoint()
+    pieces = members.groupBy("class_id").agg(F.expr(f"int(ceil(count(*) / {PIECE})) AS pieces"))
+    grouped = texts.join(F.broadcast(members.join(pieces, "class_id")), "doc_id").selectExpr(
+        "text", "explode(labels) AS toxic", "class_id", "if(pieces > 1, class_id, 0) AS near", "pmod(doc_id, pieces) AS piece"
+    )
+    totals = grouped.select("class_id", "toxic").distinct().agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n_toxic, n_clean = totals["toxic"], totals["n"] - totals["toxic"]
     if not n_toxic or not n_clean:
         return {}
     base = n_toxic / totals["n"]
+    key = ["class_id", "toxic", "near", "piece"]
     counts = (
-        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .mapInPandas(_count_beginnings, "entry string, toxic long, clean long")
+        grouped.repartition(texts.sparkSession.sparkContext.defaultParallelism, *key)
+        .groupBy(*key)
+        .agg(F.collect_list("text").alias("texts"))
+        .select("near", "toxic", "texts")
+        .coalesce(texts.sparkSession.sparkContext.defaultParallelism)  # few tasks add up more before the shuffle
+        .mapInPandas(_count_beginnings, "entry string, near long, toxic int, n long")
+        .repartition("entry")
+        .groupBy("entry", "near", "toxic")
+        .agg(F.expr("if(near = 0, sum(n), 1)").alias("n"))
         .groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.expr("sum(if(toxic = 1, n, 0))").alias("toxic"), F.expr("sum(if(toxic = 1, 0, n))").alias("clean"))
         .where(F.col("toxic") > 2)
         .withColumn("share", F.expr("toxic / (toxic + clean)"))
         .where(F.col("share") >= 0.97)

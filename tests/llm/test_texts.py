@@ -168,6 +168,26 @@ def test_toxicity_learns_folds_and_excepts(spark):
     assert toxicity.learn_lexicon(frame, spark.createDataFrame([], "doc_id long, toxic int")) == {}
 
 
+def test_toxicity_learns_from_every_text_behind_a_shared_opening(spark):
+    rng = random.Random(7)
+    opening = "This message was sent from the public board of the town library. "
+    docs, labels = [], []
+    for i in range(400):
+        words = rng.choices([f"k{j}o" for j in range(300)], k=40)
+        docs.append((i, opening + " ".join(words + ["grumblo"] * (i % 5 == 0))))
+        labels.append((i, int(i % 5 == 0)))
+    # Near copies of one toxic text: its rare word marks a single text.
+    copied = " ".join(rng.choices([f"k{j}o" for j in range(300)], k=60))
+    docs += [(1000 + i, f"{copied} zebrafish {i}") for i in range(40)]
+    labels += [(1000 + i, 1) for i in range(40)]
+    known = toxicity.learn_lexicon(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    lexicon = tuple(known.items())
+    assert toxicity.score_text("you grumblo", lexicon)[0] > toxicity.CUTOFF
+    assert toxicity.score_text("a zebrafish", lexicon)[0] == 0
+
+
 def test_language_spans_and_held_out_accuracy(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     model = language.learn_languages(docs.where("doc_id % 4 <> 2"))

@@ -25,10 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def settle_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language; fill in the language where it is not known."""
+    """Drop documents without a letter; fill in the language where it is not known but can be told."""
     jobs.work_dir(spark)
     found = docs.withColumn("_language", language.language(spark, language.learn_languages(docs)).getField("lang"))
-    return found.where(F.col("_language") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_language")).select(COLUMNS)
+    return found.where(~F.col("_language").eqNullSafe(language.UNKNOWN)).withColumn("lang", F.coalesce("lang", "_language")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ All steps run on numpy arrays over many texts at once: the Viterbi pass takes
 its step for every text in the batch together.
 
 Defined cases: a text that is NULL or has no letter is ``und`` with score 0 and
-no spans; texts in a script that no known language uses are scored by letters
+no spans; with no learned language, every other text has the language NULL;
+texts in a script that no known language uses are scored by letters
 alone; ties go to the language that comes first in alphabetical order.
 """
 
@@ -143,10 +144,13 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def identify_texts(texts: list[str], model: LanguageModel, penalty: float = 12.0) -> list[tuple[str, float, list]]:
+def identify_texts(texts: list[str], model: LanguageModel, penalty: float = 12.0) -> list[tuple[str | None, float, list]]:
     """For each text: its main language, the share of its words in that language, and (start, end, language) spans."""
     buckets, begins, owner, script, first, end = _words(texts)
     out = [(UNKNOWN, 0.0, [])] * len(texts)
+    if not model.languages:
+        for text in np.unique(owner).tolist():
+            out[text] = None, 0.0, []
     if not len(first) or not model.languages:
         return out
     scores = np.add.reduceat(model.sequences[buckets], begins, axis=0) + model.scripts[script]

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from priorline.llm import byte_bpe, chat, language, licenses, sharding, token_files, toxicity
 
 ODD_TEXTS = [
@@ -201,6 +202,13 @@ def test_language_spans_and_held_out_accuracy(spark, root):
     assert language.identify_texts([], model) == []
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = [(1, "plain words"), (2, "漢字かな"), (3, "123 ..."), (4, ""), (5, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "string(NULL) AS lang", "'web' AS source", "1L AS n_chars")
+    rows = corpus_pipeline.settle_language(spark, frame, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in rows} == {(1, None), (2, None)}
+
+
 def test_viterbi_equals_trying_all_paths():
     from itertools import product
 

@@ -1,8 +1,12 @@
 """Licence of every file: from its own text, or from the nearest directory above that states one.
 
-Each sentence of a file is compared with licence templates by the cosine of
-sparse TF-IDF vectors, with document frequencies counted over all files. A
-sentence can only reach the threshold if it holds one of a template's heaviest
+Each line, sentence and block of a file is compared with licence templates by
+the cosine of sparse TF-IDF vectors, with document frequencies counted over all
+files. Sentences and blocks go on over line breaks and comment signs; a line
+without words ends them. Versions and words that tell apart licences of one
+family must agree. SPDX lines are read as they stand, whatever licence they
+name. Other licences are found only if they are among the templates. A
+passage can only reach the threshold if it holds one of a template's rarest
 terms, so one search for those terms skips all other text without losing any.
 
 Directories take the licence of the licence files in them. A file without a
@@ -25,45 +29,106 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Statements that files carry, by SPDX licence id.
+#: Statements, headers and openings of licence texts that files carry, by SPDX licence id.
 TEMPLATES = {
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the License.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, "
+        "are permitted provided that the following conditions are met:"
     ],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions:",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
 }
+for _id, _title, _version, _date in (
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+):
+    _terms = f"is free software: you can redistribute it and/or modify it under the terms of the {_title}"
+    TEMPLATES[_id] = [
+        f"This work is licensed under the {_title}, version {_version}.",
+        f"This program {_terms} as published by the Free Software Foundation, either version {_version} of the License, "
+        "or (at your option) any later version.",
+        f"This program {_terms} version {_version} as published by the Free Software Foundation.",
+        f"{_title} Version {_version}, {_date}",
+    ]
+for _id, _title in (
+    ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-SA", "Attribution-ShareAlike"),
+):
+    TEMPLATES[f"CC-{_id}-4.0"] = [
+        f"Licensed under CC {_id} 4.0.",
+        f"This work is licensed under a Creative Commons {_title} 4.0 International License.",
+        f"Creative Commons {_title} 4.0 International Public License",
+    ]
+#: Words and versions in which a passage and its template must agree.
+FAMILY = frozenset("affero lesser nc nd sa noncommercial noderivatives sharealike".split())
+VERSION = re.compile(r"\b(?:version|v|by|nc|nd|sa|attribution|noncommercial|noderivatives|sharealike)[\W_]*(\d(?:\.\d)*)\b")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.IGNORECASE)
+#: The clause that the three-clause BSD licence has and the two-clause one lacks.
+THIRD_CLAUSE = re.compile(r"endorse\W+or\W+promote\W+products")
+BLANK = re.compile(r"\n(?:[^\w\n]*\n)+")
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([-.][^/]*)?$"
 WORD = re.compile(r"[^\W_]+")
 SENTENCE = re.compile(r"\n|(?<=[.!?])\s")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s")
+
+
+def _traits(text: str) -> tuple[set[str], set[str]]:
+    return FAMILY.intersection(WORD.findall(text)), {v.removesuffix(".0") for v in VERSION.findall(text)}
+
+
+def spdx_license(text: str) -> str | None:
+    """The licence, or expression of several, in a text's first SPDX line; GNU ids without -only and -or-later."""
+    found = SPDX.search(text)
+    if not found:
+        return None
+    names = {name.lower(): name for name in TEMPLATES}
+    plain = re.sub(r"(?i)(GPL-[\d.]+)(?:-only|-or-later|\+)", r"\1", found[1])
+    return re.sub(r"[\w.+-]+", lambda m: names.get(m[0].lower(), m[0]), plain)
 
 
 class Matcher:
-    """Compares sentences with templates."""
+    """Compares lines, sentences and blocks with templates."""
 
     def __init__(self, frequencies: dict[str, int], n_docs: int, threshold: float, templates=TEMPLATES):
         self.threshold = threshold
         self.unseen = math.log(n_docs + 1) + 1
         self.idf = {w: math.log((n_docs + 1) / (n + 1)) + 1 for w, n in frequencies.items()}
-        self.templates = [(name, self.vector(text)) for name in sorted(templates) for text in templates[name]]
-        heavy = set()
-        for _, vector in self.templates:
+        self.templates = [(name, self.vector(text), _traits(text.lower())) for name in sorted(templates) for text in templates[name]]
+        rare = set()
+        for _, vector, _ in self.templates:
             left = 1.0
-            for word, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+            for word, weight in sorted(vector.items(), key=lambda x: (-self.idf.get(x[0], self.unseen), x[0])):
                 if left < threshold**2:
                     break
-                heavy.add(word)
+                rare.add(word)
                 left -= weight**2
-        self.heavy = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(heavy))})(?![^\W_])")
+        self.rare = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(rare))})(?![^\W_])")
 
     def vector(self, text: str) -> dict[str, float]:
         """Unit-length TF-IDF weights; words of no template weigh as the rarest do."""
@@ -75,18 +140,41 @@ class Matcher:
         """The licence that a text states, and how close its statement is to the template."""
         found = (None, 0.0)
         lower = (text or "").lower()
-        last = -1
-        for hit in self.heavy.finditer(lower):
+        if "spdx-license-identifier" in lower and (stated := spdx_license(text)):
+            return stated, 1.0
+        last, block_end = -1, -1
+        passages = set()
+        for hit in self.rare.finditer(lower):
+            if hit.start() >= block_end:
+                blank = None
+                for blank in BLANK.finditer(lower, max(block_end, 0), hit.start()):
+                    pass
+                block = blank.end() if blank else max(block_end, 0)
+                blank = BLANK.search(lower, hit.end())
+                block_end = blank.start() if blank else len(lower)
+                passages.add((block, block_end))
             if hit.start() < last:
                 continue
-            begin = max((m + 1 for m in (lower.rfind(s, 0, hit.start()) for s in ("\n", ". ", "! ", "? ")) if m >= 0), default=0)
-            end = SENTENCE.search(lower, hit.end())
-            last = end.start() if end else len(lower)
-            sentence = self.vector(lower[begin:last])
-            for name, template in self.templates:
-                cosine = sum(x * sentence.get(w, 0.0) for w, x in template.items())
+            begin = max((m + 1 for m in (lower.rfind(s, block, hit.start()) for s in ("\n", ". ", "! ", "? ")) if m >= 0), default=block)
+            end = SENTENCE.search(lower, hit.end(), block_end)
+            last = end.start() if end else block_end
+            passages.add((begin, last))
+            ends = (lower.rfind(s, block, hit.start()) for s in (". ", "! ", "? ", ".\n", "!\n", "?\n"))
+            begin = max((m + 1 for m in ends if m >= 0), default=block)
+            end = SENTENCE_END.search(lower, hit.end(), block_end)
+            passages.add((begin, end.start() if end else block_end))
+        for begin, end in sorted(passages):
+            passage = self.vector(lower[begin:end])
+            family, versions = None, None
+            for name, template, (own_family, own_versions) in self.templates:
+                cosine = sum(x * passage.get(w, 0.0) for w, x in template.items())
                 if cosine >= self.threshold and cosine > found[1] + 1e-12:
-                    found = name, cosine
+                    if family is None:
+                        family, versions = _traits(lower[begin:end])
+                    if family == own_family and (not versions or not own_versions or versions & own_versions):
+                        found = name, cosine
+        if found[0] == "BSD-2-Clause" and THIRD_CLAUSE.search(lower):
+            found = "BSD-3-Clause", found[1]
         return found
 
 

@@ -239,3 +239,37 @@ def test_licenses_from_text_and_nearest_directory(spark):
         1: ("MIT", "own text"), 2: ("MIT", "a"), 3: ("GPL-3.0", "a/b"), 4: ("GPL-3.0", "own text"), 5: ("Apache-2.0", "own text"),
         6: (None, None), 7: (None, None), 8: (None, None),
     }
+
+
+GNU_HEADER = """# Copyright (C) 2020 Some Author
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {0}General Public License as published by
+# the Free Software Foundation, either version {1} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+"""
+HEADERS = [
+    ("GPL-3.0", GNU_HEADER.format("", 3)), ("GPL-2.0", GNU_HEADER.format("", 2)), ("LGPL-3.0", GNU_HEADER.format("Lesser ", 3)),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser ", 2.1)), ("AGPL-3.0", GNU_HEADER.format("Affero ", 3)),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+    ("MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0"), ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + "\n3. Neither the name of the author may be used to endorse or\npromote products derived from this software."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+     "that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("GPL-3.0", "   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright"),
+    (None, "License\n\nSee the other page for the terms of use."),
+]
+
+
+def test_licenses_from_headers_over_several_lines():
+    common = {"the": 900, "of": 800, "and": 800, "is": 700, "this": 500, "to": 800, "or": 400, "for": 500, "with": 500, "mit": 250, "by": 400}
+    matcher = licenses.Matcher(common, 1000, 0.75)
+    assert [matcher.best(text)[0] for _, text in HEADERS] == [name for name, _ in HEADERS]

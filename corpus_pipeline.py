@@ -39,8 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that hold no benchmark passage."""
-    leaks = decontamination.benchmark_overlaps(docs, jobs.read(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    # Ids may be missing or repeat, so each document is searched under a hash of its id and text.
+    hashed = docs.withColumn("_hash", F.xxhash64("doc_id", "text"))
+    leaks = decontamination.benchmark_overlaps(hashed.selectExpr("_hash AS doc_id", "text"), jobs.read(spark, root, "benchmark"))
+    return hashed.join(leaks.selectExpr("doc_id AS _hash").distinct(), "_hash", "left_anti").select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from priorline.llm import decontamination, jaccard, topk
 from priorline.llm.components import connected_components
 
@@ -146,3 +147,12 @@ def test_overlaps_survive_replaced_words_and_leave_other_texts(spark):
     assert got == {(1, 10): 50, (2, 11): 0, (3, 12): -15, (9, 10): 0, (9, 12): 19}
     assert decontamination.benchmark_overlaps(docs, tests.limit(0)).count() == 0
     assert decontamination.benchmark_overlaps(docs.limit(0), tests).count() == 0
+
+
+def test_leaking_documents_go_whatever_their_id(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = [(None, f"a {passage} b"), (None, "clean words"), (7, f"c {passage}"), (7, "other clean words"), (8, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'web' AS source", "1L AS n_chars")
+    rows = corpus_pipeline.drop_benchmark_leaks(spark, frame, str(tmp_path)).collect()
+    assert {(r["doc_id"], r["text"]) for r in rows} == {(None, "clean words"), (7, "other clean words"), (8, None)}

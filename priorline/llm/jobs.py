@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priorline.llm import byte_bpe, decontamination, jaccard, language, sharding, token_files, topk, toxicity
+from priorline.llm import alignment, byte_bpe, decontamination, jaccard, language, sharding, simhash, token_files, topk, toxicity
 from priorline.session import join_path, new_output_path, work_dir
 
 #: A quarter of the documents, by a checksum of their id, is never learned from.
@@ -96,3 +96,16 @@ def token_file_contents(spark: SparkSession, root: str, tokenizers: str | None =
     return token_files.read_token_files(manifest, folder).selectExpr(
         "doc_id", "start", "bigint(length(token_ids) div 4) AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Align a byte-level and a SentencePiece tokenizer over all documents."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.align_documents(read(spark, root, "documents"), *files)
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates that it belongs to."""
+    found = simhash.fingerprint_groups(read(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -40,7 +40,7 @@ SCRIPTS = [
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 RANGE_STARTS = np.array([start for start, _ in SCRIPTS])
 RANGE_SCRIPT = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -48,9 +48,15 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
+def _lower(text: str) -> str:
+    """The text in lower case, with every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of all words of all texts: sequence buckets, where each word's begin, its text, its script, its first and end character."""
-    joined = "\n".join(t.lower() for t in texts) + "\n"
+    joined = "\n".join(map(_lower, texts)) + "\n"
     chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
     letter = _letters()[chars]
     before = np.r_[False, letter[:-1]]
@@ -63,7 +69,7 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     first = np.flatnonzero(letter & ~before)
     end = np.flatnonzero(~letter & before)
     begins = np.searchsorted(used, first)
-    ends_of_texts = np.cumsum([len(t.lower()) + 1 for t in texts])
+    ends_of_texts = np.cumsum([len(t) + 1 for t in texts])
     script = RANGE_SCRIPT[np.searchsorted(RANGE_STARTS, chars[first], "right") - 1]
     return buckets, begins, np.searchsorted(ends_of_texts, first, "right"), script, first, end
 
@@ -112,8 +118,9 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
     steps = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(steps), "left")  # texts with more than t words
     value = np.zeros((len(sizes), scores.shape[1]), np.float32)
-    came = np.empty(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    number = np.min_scalar_type(scores.shape[1])
+    came = np.empty(scores.shape, number)
+    own = np.arange(scores.shape[1], dtype=number)
     for t in range(steps):
         n = active[t]
         v, at = value[:n], starts[:n] + t
@@ -122,7 +129,7 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
         stay = v >= switched
         came[at] = np.where(stay, own, top[:, None])
         value[:n] = np.where(stay, v, switched) + scores[at]
-    label = np.empty(len(scores), np.int8)
+    label = np.empty(len(scores), np.int64)
     current = value.argmax(1)
     for t in range(steps - 1, -1, -1):
         n = active[t]
@@ -161,7 +168,7 @@ def identify_texts(texts: list[str], model: LanguageModel, penalty: float = 12.0
     main = share.argmax(1)
     new = np.flatnonzero(np.r_[True, (label[1:] != label[:-1]) | (owner[1:] != owner[:-1])])
     last = np.r_[new[1:], len(label)] - 1
-    begin_of_text = np.cumsum([0] + [len(t.lower()) + 1 for t in texts])
+    begin_of_text = np.cumsum([0] + [len(t) + 1 for t in texts])
     spans: dict[int, list] = {}
     for text, a, b, lang in zip(owner[new].tolist(), first[new].tolist(), end[last].tolist(), label[new].tolist()):
         offset = int(begin_of_text[text])
@@ -181,4 +188,5 @@ def language(spark, model: LanguageModel, text: str | Column = "text", penalty:
         spans = [[{"start": a, "end": b, "lang": lang} for a, b, lang in x[2]] for x in found]
         return pd.DataFrame({"lang": [x[0] for x in found], "score": [x[1] for x in found], "spans": spans})
 
-    return identified(text)
+    # Spark would otherwise repeat the work for every use of the column.
+    return identified.asNondeterministic()(text)

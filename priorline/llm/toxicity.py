@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,13 +78,33 @@ def _beginnings(text: str) -> set[str]:
     return found | {w[:n] + OPEN for w in words for n in range(MIN_LETTERS, min(len(w) - 1, MAX_LETTERS) + 1)}
 
 
-def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        for (near, toxic), groups in rows.groupby(["near", "toxic"])["texts"]:
-            seen = Counter()
-            for texts in groups:
-                seen.update(set().union(*map(_beginnings, texts)))
-            yield pd.DataFrame({"entry": list(seen), "near": near, "toxic": toxic, "n": list(seen.values())})
+def _count_beginnings(grouped: DataFrame, wanted: Iterable[str] | None = None) -> DataFrame:
+    """How many groups of near copies hold each word beginning, or each of the wanted ones."""
+    shared = grouped.sparkSession.sparkContext.broadcast(wanted and frozenset(wanted))
+    tasks = grouped.sparkSession.sparkContext.defaultParallelism
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for near, groups in rows.groupby("near")["texts"]:
+                seen = Counter()
+                for texts in groups:
+                    found = set().union(*map(_beginnings, texts))
+                    seen.update(found if shared.value is None else found & shared.value)
+                yield pd.DataFrame({"entry": list(seen), "near": near, "n": list(seen.values())})
+
+    key = ["class_id", "near", "piece"]
+    return (
+        grouped.repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.collect_list("text").alias("texts"))
+        .select("near", "texts")
+        .coalesce(tasks)  # few tasks add up more before the shuffle
+        .mapInPandas(count, "entry string, near long, n long")
+        .groupBy("entry", "near")
+        .agg(F.expr("if(near = 0, sum(n), 1)").alias("n"))
+        .groupBy("entry")
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_entries: int = 5_000) -> dict[str, float]:
@@ -112,20 +134,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, m
     if not n_toxic or not n_clean:
         return {}
     base = n_toxic / totals["n"]
-    key = ["class_id", "toxic", "near", "piece"]
+    # Few beginnings occur in several toxic texts, and only these are counted in the clean ones.
+    toxic = _count_beginnings(grouped.where("toxic = 1")).where("n > 2").withColumnRenamed("n", "toxic").checkpoint()
+    clean = _count_beginnings(grouped.where("toxic = 0"), [r["entry"] for r in toxic.select("entry").collect()])
     counts = (
-        grouped.repartition(texts.sparkSession.sparkContext.defaultParallelism, *key)
-        .groupBy(*key)
-        .agg(F.collect_list("text").alias("texts"))
-        .select("near", "toxic", "texts")
-        .coalesce(texts.sparkSession.sparkContext.defaultParallelism)  # few tasks add up more before the shuffle
-        .mapInPandas(_count_beginnings, "entry string, near long, toxic int, n long")
-        .repartition("entry")
-        .groupBy("entry", "near", "toxic")
-        .agg(F.expr("if(near = 0, sum(n), 1)").alias("n"))
-        .groupBy("entry")
-        .agg(F.expr("sum(if(toxic = 1, n, 0))").alias("toxic"), F.expr("sum(if(toxic = 1, 0, n))").alias("clean"))
-        .where(F.col("toxic") > 2)
+        toxic.join(clean, "entry", "left")
+        .selectExpr("entry", "toxic", "coalesce(n, 0) AS clean")
         .withColumn("share", F.expr("toxic / (toxic + clean)"))
         .where(F.col("share") >= 0.97)
         # How much likelier the counts are under the entry's own toxic share than under the overall one.
@@ -176,7 +190,10 @@ def score_text(text: str | None, lexicon: tuple[tuple[str, float], ...], excepti
             harmless.append((start, last))
         else:
             matches.append((start, last, weight))
-    matches = [m for m in matches if not any(a <= m[0] and m[1] <= b for a, b in harmless)]
+    harmless.sort()
+    starts = [a for a, _ in harmless]
+    reached = [-1, *accumulate((b for _, b in harmless), max)]  # the last place covered by phrases that start so far
+    matches = [m for m in matches if m[1] > reached[bisect_right(starts, m[0])]]
     words = plain.count(" ") + 1
     total = sum(w for _, _, w in matches) / (1 + math.log10(1 + words / 1000))
     return 1 - math.exp(-total / 4), sorted({plain[a : b + 1] for a, b, _ in matches})

@@ -273,3 +273,19 @@ def test_licenses_from_headers_over_several_lines():
     common = {"the": 900, "of": 800, "and": 800, "is": 700, "this": 500, "to": 800, "or": 400, "for": 500, "with": 500, "mit": 250, "by": 400}
     matcher = licenses.Matcher(common, 1000, 0.75)
     assert [matcher.best(text)[0] for _, text in HEADERS] == [name for name, _ in HEADERS]
+
+
+def test_language_spans_keep_their_place_when_lower_case_is_longer():
+    texts = ["one two three four five six", "uno dos tres cuatro cinco seis"]
+    assert language._words(["İİİ abc"])[4].tolist() == [0, 4]
+    names = [f"l{i:03}" for i in range(200)]  # more languages than fit a signed byte
+    model = language.LanguageModel(tuple(names), np.zeros((language.BUCKETS, 200), np.float32), np.zeros((len(language.SCRIPT_NAMES), 200), np.float32))
+    buckets = language._words([texts[1]])[0]
+    model.sequences[buckets, 180] = 5
+    assert language.identify_texts(texts, model)[1][0] == "l180"
+
+
+def test_many_exception_phrases_take_time_in_proportion():
+    lexicon = (("trash", 3.0),)
+    assert toxicity.score_text("trash can " * 200_000, lexicon)[0] == 0
+    assert toxicity.score_text("trash can " * 50 + "trash", lexicon)[0] > 0.3

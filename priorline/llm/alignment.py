@@ -31,6 +31,8 @@ from priorline.session import new_output_path
 
 #: Links expanded at a time.
 PART = 1 << 20
+#: Up to this many counted pairs (20 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_PAIRS = 4_000_000
 #: A text with more copies than this is spread over several tasks.
 MAX_COPIES = 10_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -60,8 +62,12 @@ def _byte_lengths(ranks: bytes) -> np.ndarray:
 def token_groups(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The group of each token on both sides, and the number of groups."""
     a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
-    common = np.intersect1d(a_ends, b_ends)
-    return np.searchsorted(common, a_ends), np.searchsorted(common, b_ends), len(common)
+    ends = np.zeros(a_ends[-1] + 1, np.int8)
+    ends[a_ends] = 1
+    ends[b_ends] += 2
+    a_last, b_last = ends[a_ends] == 3, ends[b_ends] == 3
+    a_group, b_group = np.cumsum(a_last), np.cumsum(b_last)
+    return a_group - a_last, b_group - b_last, int(a_group[-1])
 
 
 def link_counts(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,21 +89,23 @@ def link_counts(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.n
 
 @lru_cache(maxsize=1)
 def _decimals() -> tuple[np.ndarray, np.ndarray]:
-    """The digits of every 17-bit number, from the left, and how many it has."""
-    text = np.arange(1 << 17).astype("S7")
-    return text.view(np.uint8).reshape(-1, 7), np.char.str_len(text)
+    """Each 17-bit number as decimal digits packed into 8 bytes, and the bits that they take."""
+    text = np.arange(1 << 17).astype("S8")
+    return text.view("<u8"), np.char.str_len(text).astype(np.uint64) * np.uint64(8)
 
 
 def groups_text(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray) -> bytes:
     """All groups in the form ``a1,a2|b1;a3|b2,b3``."""
-    side = np.r_[a_group * 2, b_group * 2 + 1]
-    order = np.argsort(side, kind="stable")
-    ids, side = np.r_[a, b][order], side[order]
-    last = np.r_[side[1:] != side[:-1], True]
-    table, digits = _decimals()
-    out, length = table[ids], digits[ids]
-    out[np.arange(len(ids)), length] = np.where(last, np.where(side % 2, ord(";"), ord("|")), ord(","))
-    return out[np.arange(7) <= length[:, None]].tobytes()[:-1]
+    a_count, b_count = np.bincount(a_group), np.bincount(b_group)
+    digits, bits = _decimals()
+    out = np.empty(len(a) + len(b), "<u8")
+    for ids, group, before, last in (
+        (a, a_group, np.cumsum(b_count) - b_count, "|"),
+        (b, b_group, np.cumsum(a_count), ";"),
+    ):
+        mark = np.where(np.diff(group, append=-1) != 0, ord(last), ord(",")).astype(np.uint64)
+        out[np.arange(len(ids)) + before[group]] = digits[ids] | (mark << bits[ids])
+    return out.tobytes().translate(None, b"\0")[:-1]
 
 
 def align_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
@@ -123,7 +131,7 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataFra
         for rows in batches:
             out = []
             for key, copies, text in rows.itertuples(index=False):
-                a = np.array(codec.encode_ordinary(" " + text), np.int64)
+                a = codec.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
                 b = np.array(processor.encode(text), np.int64)
                 if b"".join(b_plain[b]) != b" " + text.encode():
                     continue
@@ -143,7 +151,8 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataFra
     counts = links.groupBy("a", "b").agg(F.sum("copies").alias("count")).checkpoint()
     best = counts.groupBy("a").agg(F.max("count").alias("most"))
     rated = counts.join(best, "a").selectExpr("a", "b", "count", "int(count = most) AS best")
-    scored = links.join(rated, ["a", "b"]).groupBy("text_key").agg(
+    few = counts.count() <= BROADCAST_PAIRS
+    scored = links.join(F.broadcast(rated) if few else rated, ["a", "b"]).groupBy("text_key").agg(
         F.sum("times").alias("n_links"), F.expr("sum(times * best)").alias("n_best"), F.expr("sum(times * count)").alias("count_sum")
     )
     measures = known.drop("copies", "a", "b", "times").join(scored, "text_key").checkpoint()

@@ -31,6 +31,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from priorline.llm.sampling import sample_ids
+from priorline.llm.topk import EXACT_DOUBLE
+
 BOX_ROWS = 64
 FAN_OUT = 16
 LOWEST, HIGHEST = -(2**62), 2**62
@@ -68,45 +71,46 @@ class BoxTree:
             self.low.append(np.minimum.reduceat(self.low[-1], starts))
             self.high.append(np.maximum.reduceat(self.high[-1], starts))
 
-    def bounds(self, level: int, boxes: slice, query: np.ndarray) -> tuple[list[int], list[int]]:
-        """The lowest and highest inner product that each box allows."""
-        up, down = np.maximum(query, 0), np.minimum(query, 0)
-        low, high = self.low[level][boxes], self.high[level][boxes]
-        return (low @ up + high @ down).tolist(), (high @ up + low @ down).tolist()
-
-    def search(self, query: np.ndarray, usable: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[list[tuple[int, int]]]:
-        """For each window of scores, the k best usable rows in it as (-score, id)."""
-        found: list[list[tuple[int, int]]] = [[] for _ in windows]
-
-        def open_windows(low: int, high: int) -> list[int]:
-            return [
-                i for i, (a, b) in enumerate(windows)
-                if high >= a and low <= b and (len(found[i]) < k or min(high, b) >= -found[i][-1][0])
-            ]
-
-        queue: list[tuple[int, int, int, int]] = []
-
-        def push(level: int, boxes: slice) -> None:
-            for box, (low, high) in enumerate(zip(*self.bounds(level, boxes, query)), boxes.start):
-                if open_windows(low, high):
-                    heapq.heappush(queue, (-high, level, box, low))
-
-        push(len(self.low) - 1, slice(0, 1))
+    def search(self, queries: np.ndarray, usable, least: np.ndarray, most: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The k best usable rows of each query with scores from ``least`` to ``most``, as (query, -score, id) arrays.
+
+        ``usable(some, rows)`` tells which rows of a slice each of some queries may take.
+        The queries of a block share one queue, ordered by the highest bound of any of them.
+        """
+        up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+        found = (np.empty(0, np.int64), np.empty(0, queries.dtype), np.empty(0, np.int64))
+        kth = least.copy()  # what a row must score to enter each query's list
+        queue: list[tuple[float, int, int]] = []
+        bounds: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+        def push(level: int, boxes: range, some: np.ndarray) -> None:
+            for box in boxes:
+                low, high = self.low[level][box], self.high[level][box]
+                at_least, at_most = up[some] @ low + down[some] @ high, up[some] @ high + down[some] @ low
+                fits = (at_most >= kth[some]) & (at_least <= most[some])
+                if fits.any():
+                    bounds[level, box] = some[fits], at_most[fits]
+                    heapq.heappush(queue, (-at_most[fits].max(), level, box))
+
+        push(len(self.low) - 1, range(1), np.arange(len(queries)))
         while queue:
-            high, level, box, low = heapq.heappop(queue)
-            wanted = open_windows(low, -high)
-            if level and wanted:
-                push(level - 1, slice(box * FAN_OUT, (box + 1) * FAN_OUT))
-            elif wanted:
+            _, level, box = heapq.heappop(queue)
+            some, at_most = bounds.pop((level, box))
+            some = some[at_most >= kth[some]]
+            if level and len(some):
+                push(level - 1, range(box * FAN_OUT, min((box + 1) * FAN_OUT, len(self.low[level - 1]))), some)
+            elif len(some):
                 rows = slice(box * BOX_ROWS, (box + 1) * BOX_ROWS)
-                scores = self.vectors[rows] @ query
-                for i in wanted:
-                    a, b = windows[i]
-                    least = max(a, -found[i][-1][0]) if len(found[i]) == k else a
-                    at = np.flatnonzero(usable[rows] & (scores >= least) & (scores <= b))
-                    if len(at):
-                        new = zip((-scores[at]).tolist(), self.ids[rows][at].tolist())
-                        found[i] = sorted([*found[i], *new])[:k]
+                scores = queries[some] @ self.vectors[rows].T
+                own, at = np.nonzero((scores >= kth[some, None]) & (scores <= most[some, None]) & usable(some, rows))
+                new = some[own], -scores[own, at], self.ids[rows][at]
+                query, score, item = (np.concatenate(x) for x in zip(found, new))
+                order = np.lexsort((item, score, query))
+                query, score, item = query[order], score[order], item[order]
+                place = np.arange(len(query)) - np.searchsorted(query, query)
+                full = place == k - 1
+                kth[query[full]] = -score[full]
+                found = query[place < k], score[place < k], item[place < k]
         return found
 
 
@@ -117,43 +121,55 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 def _search_tile(tile: pa.Table, k: int, same_label: bool, low: int, high: int) -> pa.Table:
     """Best partners in one tile for one block of anchors; scores may range from low to high percent of each positive's."""
     anchors, items = tile.filter(pc.is_valid(tile["anchor"])), tile.filter(pc.is_null(tile["anchor"]))
-    out: list[tuple] = []
-    if len(anchors) and len(items):
-        tree = BoxTree(items["id"].to_numpy(), items["label"].to_numpy(), _matrix(items))
-        columns = (anchors[c].to_pylist() for c in ("anchor", "id", "label", "positives"))
-        for query, anchor, own, label, positives in zip(_matrix(anchors), *columns):
-            usable = (tree.labels == label) == same_label
-            usable &= tree.ids != own
-            pairs = [(p["id"], p["score"]) for p in positives or []]
-            windows = [(-(-low * s // 100), high * s // 100) for _, s in pairs] if pairs else [(LOWEST, HIGHEST)]
-            for (positive, score), rows in zip(pairs or [(None, None)], tree.search(query, usable, windows, k)):
-                out += [(anchor, positive, score, i, -s) for s, i in rows]
-    columns = zip(*out) if out else [[]] * 5
-    return pa.table({f.split()[0]: pa.array(c, pa.int64()) for f, c in zip(FOUND.split(", "), columns)})
-
-
-def _cuts(rows: DataFrame, value: str, parts: int, *keys: str) -> DataFrame:
-    """The values that cut the rows (of each key) into parts of equal size."""
-    shares = ", ".join(f"{i / parts}D" for i in range(1, parts))
-    return rows.groupBy(*keys).agg(F.expr(f"percentile_approx({value}, array({shares}), 10000)").alias("cuts"))
-
-
-def str_tiles(items: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    if not len(anchors) or not len(items):
+        return pa.table({f.split()[0]: pa.array([], pa.int64()) for f in FOUND.split(", ")})
+    queries, vectors = _matrix(anchors), _matrix(items)
+    if float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1] < EXACT_DOUBLE:
+        queries, vectors = queries.astype(float), vectors.astype(float)  # exact, and multiplied faster
+    positives = [p or [{"id": None, "score": None}] for p in anchors["positives"].to_pylist()]
+    number = np.repeat(np.arange(len(anchors)), [len(p) for p in positives])
+    positives = [p for some in positives for p in some]
+    scores = [p["score"] for p in positives]
+    least = np.array([LOWEST if s is None else -(-low * s // 100) for s in scores], queries.dtype)
+    most = np.array([HIGHEST if s is None else high * s // 100 for s in scores], queries.dtype)
+    ids, labels = anchors["id"].to_numpy()[number], anchors["label"].to_numpy()[number]
+    tree = BoxTree(items["id"].to_numpy(), items["label"].to_numpy(), vectors)
+
+    def usable(some: np.ndarray, rows: slice) -> np.ndarray:
+        return ((labels[some, None] == tree.labels[rows]) == same_label) & (ids[some, None] != tree.ids[rows])
+
+    query, score, item = tree.search(queries[number], usable, least, most, k)
+    return pa.table({
+        "anchor": anchors["anchor"].to_numpy()[number[query]],
+        "positive_id": pa.array([positives[q]["id"] for q in query.tolist()], pa.int64()),
+        "positive_score": pa.array([positives[q]["score"] for q in query.tolist()], pa.int64()),
+        "id": item,
+        "score": (-score).astype(np.int64),
+    })
+
+
+def str_tiles(items: DataFrame, tile_rows: int, max_sample: int = 32_768) -> tuple[DataFrame, int]:
     """The items with their ``tile``, numbered from 0, and the number of tiles.
 
     About as many slabs are cut along the coordinate that varies most as tiles
-    from each slab along the next one.
+    from each slab along the next one. A bounded sample decides where to cut.
     """
-    shape = items.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
-    parts, width = round((shape["n"] / tile_rows) ** 0.5), shape["width"] or 0
-    placed = items.withColumns({"_slab": F.lit(0), "_part": F.lit(0)})
-    if parts > 1 and width:
-        spread = items.select([F.stddev_pop(F.try_element_at("vector", F.lit(i + 1))).alias(str(i)) for i in range(width)]).first()
-        most = sorted(range(width), key=lambda i: -(spread[i] or 0))
-        x, y = (f"coalesce(try_element_at(vector, {i + 1}), 0)" for i in (most[0], most[-1] if width < 2 else most[1]))
-        slab_cuts = F.lit(_cuts(items, x, parts).first()["cuts"])
-        slabs = items.withColumn("_slab", F.size(F.filter(slab_cuts, lambda cut: cut < F.expr(x))))
-        placed = slabs.join(F.broadcast(_cuts(slabs, y, parts, "_slab")), "_slab").withColumn("_part", F.expr(f"size(filter(cuts, cut -> cut < {y}))"))
+    parts = round((items.count() / tile_rows) ** 0.5)
+    slab = part = "0"
+    if parts > 1:
+        vectors = [r["vector"] for r in sample_ids(items.select("id", "vector"), max_sample, "id").collect()]
+        width = max(map(len, vectors))
+        sample = np.array([v + [0] * (width - len(v)) for v in vectors])
+        x, y = np.argsort(-sample.std(0), kind="stable")[[0, -1 if width < 2 else 1]].tolist()
+        shares = np.arange(1, parts) / parts
+        cuts = np.quantile(sample[:, x], shares, method="lower")
+        slabs = np.searchsorted(cuts, sample[:, x], "left")
+        inner = [np.quantile(own, shares, method="lower").tolist() if len(own := sample[slabs == i, y]) else [] for i in range(parts)]
+        place = "size(filter({}, cut -> cut < coalesce(try_element_at(vector, {}), 0)))"
+        arrays = ", ".join(f"array({', '.join(f'{v}L' for v in own)})" for own in inner)
+        slab = place.format(f"array({', '.join(f'{v}L' for v in cuts.tolist())})", x + 1)
+        part = place.format(f"array({arrays})[_slab]", y + 1)
+    placed = items.withColumn("_slab", F.expr(slab)).withColumn("_part", F.expr(part))
     # Equal coordinates can fill a tile beyond its size; a hash of the id cuts it further.
     sizes = placed.groupBy("_slab", "_part").agg(F.expr(f"int(ceil(count(*) / {2 * tile_rows}))").alias("_pieces"))
     before = Window.orderBy("_slab", "_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,10 +1,4 @@
-"""Parameter sets of the repayment model and their mapping to Spark ML.
-
-A parameter set uses the usual gradient-boosting parameter names. Spark's
-``GBTClassifier`` expresses five of them directly; ``num_leaves`` becomes a
-depth cap (a depth-wise tree of depth d has at most 2**d leaves); the L1/L2
-leaf penalties have no Spark counterpart and are recorded but not applied.
-"""
+"""Parameter sets of the repayment model, under the usual gradient-boosting names, and seeded draws of them."""
 
 from __future__ import annotations
 
@@ -44,17 +38,6 @@ class ParamSet:
     def as_dict(self) -> dict:
         return asdict(self)
 
-    def gbt_params(self) -> dict:
-        """Keyword arguments for ``GBTClassifier``."""
-        depth = max(1, min(int(self.max_depth), int(math.floor(math.log2(max(2, int(self.num_leaves)))))))
-        return {
-            "maxIter": int(self.n_estimators),
-            "stepSize": float(self.learning_rate),
-            "maxDepth": depth,
-            "subsamplingRate": float(self.subsample),
-            "featureSubsetStrategy": repr(float(self.colsample_bytree)),
-        }
-
 
 def newest_params(saved: DataFrame) -> tuple[int, ParamSet]:
     """The current saved set: latest ``saved_at``, then highest ``param_set_id``."""

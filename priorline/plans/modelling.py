@@ -149,7 +149,8 @@ def fit_repayment_model(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
     set_id, params = run.saved_params()
     model, path = run.fit(params)
-    row = [(set_id, model.getNumTrees, int(model.getOrDefault("maxDepth")), run.train.count(), path)]
+    depth = max((int(tree.depth.max()) for tree, _ in model.trees), default=0)
+    row = [(set_id, len(model.trees), depth, run.train.count(), path)]
     return spark.createDataFrame(
         row, "param_set_id bigint, trees int, max_depth int, train_rows bigint, model_path string"
     )
@@ -168,6 +169,12 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return split_importance(spark, path)
 
 
+def repayment_model_trees(spark: SparkSession, root: str) -> DataFrame:
+    """The nodes of the fitted trees, to audit the model or to score with it elsewhere."""
+    run = _run(spark, root)
+    return spark.read.parquet(f"{run.fit(run.saved_params()[1])[1]}/trees")
+
+
 def cross_validation(spark: SparkSession, root: str, params: ParamSet | None = None) -> DataFrame:
     """Five-fold cross-validated average precision of one parameter set."""
     run = _run(spark, root)
@@ -190,7 +197,6 @@ def hyperparameter_search(
     spark: SparkSession,
     root: str,
     n_trials: int = 150,
-    parallelism: int = 2,
     params_path: str | None = None,
     space: dict = SEARCH_SPACE,
 ) -> DataFrame:
@@ -200,9 +206,7 @@ def hyperparameter_search(
     the shared work folder) so a later run can skip the search.
     """
     run = _run(spark, root)
-    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, parallelism=parallelism,
-                    space=space)
-    trials = trials.cache()
+    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, space=space)
     save_params(spark, trials, params_path or new_output_path(spark, "best_params"))
     return trials
 
@@ -248,16 +252,13 @@ def repayment_run_tuned(
     spark: SparkSession,
     root: str,
     n_trials: int = 150,
-    parallelism: int = 2,
     report_path: str | None = None,
     space: dict = SEARCH_SPACE,
 ) -> DataFrame:
     """The whole run with a parameter search; the best trial is refitted on all
     training users and reported."""
     run = _run(spark, root)
-    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, parallelism=parallelism,
-                    space=space)
-    trials = trials.cache()
+    trials = search(spark, run.train_folds, n_trials=n_trials, folds=FOLDS, seed=run.seed, space=space)
     base = report_path or new_output_path(spark, "run_report")
     save_params(spark, trials, f"{base}/best_params")
     best = trials.where(F.col("is_best")).collect()[0]

@@ -10,6 +10,7 @@ rows. Ratios are derived before missing values are filled with 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,11 +180,11 @@ def with_ratios(df: DataFrame, epsilon: float = EPSILON) -> DataFrame:
     return df.selectExpr("*", *ratios)
 
 
-def fill_features(unfilled: DataFrame) -> DataFrame:
-    """Every NULL feature becomes 0, keeping each column's type."""
+def fill_features(unfilled: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Every NULL among the named features becomes 0, keeping each column's type; other columns stay in front."""
     types = {f.name: f.dataType.simpleString() for f in unfilled.schema.fields}
-    filled = [f"coalesce({c}, CAST(0 AS {types[c]})) AS {c}" for c in FEATURE_COLUMNS]
-    return unfilled.selectExpr(*ANCHOR_COLUMNS, *filled)
+    filled = [f"coalesce({c}, CAST(0 AS {types[c]})) AS {c}" for c in columns]
+    return unfilled.selectExpr(*[c for c in unfilled.columns if c not in columns], *filled)
 
 
 def _anchored(anchors: DataFrame, aggregates: DataFrame, columns) -> DataFrame:
@@ -267,6 +268,7 @@ def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     return to_design_matrix(filled)
 
 
-def to_design_matrix(filled: DataFrame) -> DataFrame:
-    vector = ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_COLUMNS)
-    return filled.selectExpr("user_id", "label", f"array({vector}) AS features")
+def to_design_matrix(filled: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, keys: Sequence[str] = ("user_id", "label")) -> DataFrame:
+    """The keys and the named features as one array."""
+    vector = ", ".join(f"CAST({c} AS DOUBLE)" for c in columns)
+    return filled.selectExpr(*keys, f"array({vector}) AS features")

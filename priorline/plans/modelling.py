@@ -7,6 +7,7 @@ rows never reach a fit or the parameter search.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from priorline.operators.metrics import (
     precision_at_k,
 )
 from priorline.operators.sampling import assign_folds, stratified_split as split_rows
-from priorline.plans.features import FeatureBuilder, to_design_matrix
+from priorline.plans.features import FEATURE_COLUMNS, FeatureBuilder, to_design_matrix
 from priorline.plans.scoring import build_scored
 from priorline.session import new_output_path, work_dir
 from priorline.sources.tables import LendingInputs, load_inputs
@@ -30,7 +31,7 @@ from priorline.sources.tables import LendingInputs, load_inputs
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
-def _fixed_order(rows: DataFrame, n: int) -> DataFrame:
+def fixed_order(rows: DataFrame, n: int) -> DataFrame:
     """Rows placed by user id in a number of partitions that depends on the row count only."""
     return rows.repartition(n // ROWS_PER_TRAINING_PARTITION + 1, "user_id").sortWithinPartitions("user_id")
 
@@ -63,10 +64,13 @@ class ModelRun:
         many small jobs of a boosted-tree fit. Partitions and row order depend
         on the rows alone, so a fit gives the same model on any cluster.
         """
+        return self.split_rows(self.filled, FEATURE_COLUMNS)
+
+    def split_rows(self, filled: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Model input of the named features; ``filled`` has the users of the feature table."""
         work_dir(self.spark)
-        joined = model_input(to_design_matrix(self.filled)).join(self.split.select("user_id", "split"), "user_id")
-        n = self.split.count()
-        return _fixed_order(joined, n).checkpoint(eager=True)
+        joined = model_input(to_design_matrix(filled, columns)).join(self.split.select("user_id", "split"), "user_id")
+        return fixed_order(joined, self.split.count()).checkpoint(eager=True)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -78,7 +82,7 @@ class ModelRun:
 
     @cached_property
     def train_folds(self) -> DataFrame:
-        return _fixed_order(assign_folds(self.train, folds=FOLDS, seed=self.seed), self.split.count()).checkpoint(eager=True)
+        return fixed_order(assign_folds(self.train, folds=FOLDS, seed=self.seed), self.split.count()).checkpoint(eager=True)
 
     def saved_params(self, table: str | None = None) -> tuple[int, ParamSet]:
         """The newest set of the ``saved_params`` input, or of a parameter

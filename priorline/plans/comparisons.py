@@ -50,9 +50,9 @@ def feature_set_comparison(spark: SparkSession, root: str, feature_sets: dict[st
         scored = score(model, rows.where("split = 'test'").drop("split"))
         scores.append(scored.select(F.lit(name).alias("feature_set"), F.lit(len(columns)).alias("features"), "label", "score"))
     found = average_precision(reduce(DataFrame.unionByName, scores), group_cols=["feature_set", "features"])
-    whole = found.where("feature_set = 'all'").selectExpr("average_precision AS _all")
-    return found.join(F.broadcast(whole), F.lit(True), "left").selectExpr(
-        "feature_set", "features", "n_rows AS test_rows", "average_precision", "average_precision - _all AS change"
+    return found.selectExpr(
+        "feature_set", "features", "n_rows AS test_rows", "average_precision",
+        "average_precision - max(if(feature_set = 'all', average_precision, NULL)) OVER () AS change",
     )
 
 

@@ -5,7 +5,7 @@ Each function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from priorline.plans import anchors, audits, features, inputs, modelling, scoring
+from priorline.plans import anchors, audits, comparisons, features, inputs, modelling, repeats, scoring
 from priorline.streaming import features as streaming_features, ingest, scores
 
 QUERIES = {
@@ -66,6 +66,7 @@ QUERIES = {
     "fit_repayment_model": modelling.fit_repayment_model,
     "repayment_scores": modelling.repayment_scores,
     "feature_importance": modelling.feature_importance,
+    "repayment_model_trees": modelling.repayment_model_trees,
     "cross_validation": modelling.cross_validation,
     "hyperparameter_search": modelling.hyperparameter_search,
     "holdout_report": modelling.holdout_report,
@@ -73,6 +74,11 @@ QUERIES = {
     "repayment_run_saved": modelling.repayment_run_saved,
     "repayment_run_tuned": modelling.repayment_run_tuned,
     "model_vs_scorecard": modelling.model_vs_scorecard,
+    "repeat_advance_matrix": repeats.repeat_advance_matrix,
+    "repeat_advance_run": repeats.repeat_advance_run,
+    "score_pending_advances": repeats.score_pending_advances,
+    "feature_set_comparison": comparisons.feature_set_comparison,
+    "walk_forward_backtest": comparisons.walk_forward_backtest,
     # streaming
     "streaming_transaction_ingest": ingest.streaming_transaction_ingest,
     "streaming_application_features": streaming_features.streaming_application_features,

@@ -5,7 +5,7 @@ Each function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from priorline.plans import anchors, audits, comparisons, features, inputs, modelling, repeats, scoring
+from priorline.plans import anchors, audits, calibration, comparisons, features, inputs, modelling, repeats, scoring
 from priorline.streaming import features as streaming_features, ingest, scores
 
 QUERIES = {
@@ -59,6 +59,7 @@ QUERIES = {
     "precision_at_k_by_month": scoring.precision_at_k_by_month,
     "average_precision_by_model_version": scoring.average_precision_by_model_version,
     "score_calibration_by_decile": scoring.score_calibration_by_decile,
+    "calibrated_scores": calibration.calibrated_scores,
     # model
     "stratified_split": modelling.stratified_split,
     "fold_assignment": modelling.fold_assignment,

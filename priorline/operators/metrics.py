@@ -17,14 +17,6 @@ from priorline.operators.ranking import rank_within_groups, running_totals
 K_PERCENTS: tuple[int, ...] = tuple(range(10, 95, 5))
 
 
-def rows_in_top(n_col, k_percent: int):
-    """``floor(n * (k / 100))`` evaluated in binary double arithmetic.
-
-    90 rows at 70% give 62, not 63, because 0.7 is slightly below 7/10.
-    """
-    return F.floor(F.col(n_col).cast("double") * F.lit(k_percent / 100)).cast("bigint")
-
-
 def average_precision(
     scored: DataFrame, score: str = "score", label: str = "label", group_cols: Sequence[str] = ()
 ) -> DataFrame:

@@ -30,12 +30,20 @@ class DistinctRowsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().withColumn(DAY, F.to_date("ingested_at"))
-        stored = stored_rows(batch.sparkSession, self.path, self.schema).where(F.col(BATCH) < batch_id)
+        days = [row[DAY] for row in rows.select(DAY).distinct().collect()]
+        stored = self.earlier(batch.sparkSession, batch_id, days)
         known = stored.select(*[F.col(c).alias(f"_{c}") for c in (*COLUMNS, DAY)])
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*COLUMNS, DAY)]
         new = rows.join(known, same, "left_anti").withColumn(COMPLETE, F.expr("date IS NOT NULL AND amount IS NOT NULL"))
         new.write.mode("overwrite").partitionBy(COMPLETE, DAY).parquet(f"{self.path}/{BATCH}={batch_id}")
 
+    def earlier(self, spark: SparkSession, batch_id: int, days: list) -> DataFrame:
+        """What earlier batches stored for some arrival days; the folders of other days are not read."""
+        wanted = F.col(DAY).isin([day for day in days if day is not None])
+        if None in days:
+            wanted |= F.col(DAY).isNull()
+        return stored_rows(spark, self.path, self.schema).where(wanted & (F.col(BATCH) < batch_id))
+
 
 def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All stored rows with their batch, arrival day and whether they are complete."""

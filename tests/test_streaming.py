@@ -3,6 +3,7 @@ resume from their checkpoint without losing or repeating rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from priorline.plans import features, scoring
 from priorline.streaming import features as streaming
-from priorline.streaming.ingest import quarantined_rows, streaming_transaction_ingest
+from priorline.streaming.ingest import DistinctRowsSink, quarantined_rows, stored_rows, streaming_transaction_ingest
 from priorline.streaming.scores import streaming_score_evaluation
 from tests.conftest import assert_same_rows, data_root
 
@@ -175,3 +176,17 @@ def test_salted_stream_matches_batch(spark, src):
     cols = ["user_id", "pre_txn_count", "pre_txn_net_sum", "pre_txn_user_history_days"]
     assert_same_rows(got.where("pre_txn_user_history_days IS NOT NULL").select(*cols),
                      [tuple(r) for r in cash.select(*cols).collect()])
+
+
+def test_ingest_reads_only_the_arrival_days_of_a_batch(spark, tmp_path, capsys):
+    rows = [(i, 1, dt.datetime(2024, 1, day), 1.0, None, None, dt.datetime(2024, 2, day)) for i, day in enumerate((1, 1, 2, 3))]
+    schema = "id long, user_id long, date timestamp_ntz, amount double, description string, category string, ingested_at timestamp_ntz"
+    feed = spark.createDataFrame(rows, schema)
+    sink = DistinctRowsSink(str(tmp_path / "rows"), feed.schema)
+    sink(feed.where("id < 3"), 0)
+    sink(feed.union(feed), 1)
+    assert sorted(r["id"] for r in stored_rows(spark, sink.path, feed.schema).collect()) == [0, 1, 2, 3]
+    earlier = sink.earlier(spark, 1, [dt.date(2024, 2, 2)])
+    assert [r["id"] for r in earlier.collect()] == [2]
+    earlier.explain()
+    assert "arrival_day" in capsys.readouterr().out.split("PartitionFilters: [")[1].split("]")[0]

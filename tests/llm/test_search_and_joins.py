@@ -122,6 +122,38 @@ def test_similarity_groups_of_an_empty_table(spark):
     assert jaccard.similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def every_alignment(docs, tests):
+    """Pairs of ids found by laying every item over every text at every place."""
+    found = set()
+    texts = [(r["doc_id"], re.findall(r"[^\W_]+", (r["text"] or "").lower())) for r in docs.collect()]
+    items = [(r["item_id"], re.findall(r"[^\W_]+", (r["text"] or "").lower())) for r in tests.collect()]
+    for (doc_id, text), (item_id, item) in ((d, i) for d in texts for i in items if i[1]):
+        window = min(len(item), 20)
+        needed = len(item) if len(item) < 7 else -(-4 * window // 5)
+        for start in range(1 - len(item), len(text)):
+            same = [0 <= start + i < len(text) and text[start + i] == word for i, word in enumerate(item)]
+            if any(sum(same[i:i + window]) >= needed for i in range(len(item) - window + 1)):
+                found.add((doc_id, item_id))
+    return found
+
+
+def test_overlaps_find_every_pattern_of_replaced_words(spark):
+    rng = random.Random(5)
+    items = [[f"i{n}x{k}" for k in range(n)] for n in (*range(1, 26), 40)]
+    docs = []
+    for item in items * 12:
+        text = list(item)
+        # Around the allowed number of replaced words, at any places.
+        for place in rng.sample(range(len(item)), min(len(item), len(item) // 5 + rng.randint(-1, 1)) if len(item) > 5 else rng.randint(0, 1)):
+            text[place] = "other"
+        docs.append((len(docs), " ".join(rng.choices(WORDS, k=rng.randint(0, 4)) + text + rng.choices(WORDS, k=rng.randint(0, 4)))))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    tests = spark.createDataFrame([(len(item), " ".join(item)) for item in items], "item_id long, text string")
+    want = every_alignment(docs, tests)
+    assert 100 < len(want) < docs.count()
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(docs, tests).collect()} == want
+
+
 def test_overlaps_survive_replaced_words_and_leave_other_texts(spark):
     rng = random.Random(2)
     items = [rng.choices(WORDS, k=n) for n in (16, 30, 55)]
@@ -144,7 +176,9 @@ def test_overlaps_survive_replaced_words_and_leave_other_texts(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "0 AS item_id", "0 AS words")
     tests = spark.createDataFrame(benchmark, "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["first_word"] for r in decontamination.benchmark_overlaps(docs, tests).collect()}
-    assert got == {(1, 10): 50, (2, 11): 0, (3, 12): -15, (9, 10): 0, (9, 12): 19}
+    planted = {(1, 10): 50, (2, 11): 0, (3, 12): -15, (9, 10): 0, (9, 12): 19, (None, 10): 0}
+    assert {pair: place for pair, place in got.items() if pair[1] in (10, 11, 12)} == planted
+    assert got.keys() == every_alignment(docs, tests)
     assert decontamination.benchmark_overlaps(docs, tests.limit(0)).count() == 0
     assert decontamination.benchmark_overlaps(docs.limit(0), tests).count() == 0
 

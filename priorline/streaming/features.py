@@ -7,17 +7,16 @@ pass, and one stateful aggregate per user folds them in. Counts, sums, minima
 and maxima (including ``max(struct)`` for the newest snapshot) are
 order-insensitive, so arrival order and batch boundaries cannot change the
 final rows; an event at or after the cutoff is filtered before it reaches the
-state, so it never changes a row.
+state, so it never changes a row. Each batch turns the state of the users it
+touched into their finished feature rows, so after every batch the table equals
+the batch job over the rows that have arrived.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from priorline.functions.money import inflow, nan_to_null, outflow
 from priorline.functions.timefn import whole_days
@@ -34,9 +33,11 @@ from priorline.plans.features import (
 )
 from priorline.sources.shards import normalise_transactions
 from priorline.sources.tables import coerce_timestamp, load_inputs
-from priorline.streaming.io import ChangelogSink, current_rows, output_dir, run_until_caught_up, start, stream_table
+from priorline.streaming.io import CurrentTableSink, current_rows, output_dir, run_until_caught_up, start, stream_table
 
 CUTOFF = "_cutoff"
+#: The streamed histories and the features that each feeds.
+FAMILIES = {"app": APPLICATION_FEATURES, "bal": BALANCE_FEATURES, "txn": CASHFLOW_FEATURES}
 
 
 def materialise_anchors(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -135,34 +136,6 @@ def _family_aggregates() -> list:
     ]
 
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("_apps", T.LongType()),
-        T.StructField("days_since_first_pre_app", T.LongType()),
-        T.StructField("days_since_last_pre_app", T.LongType()),
-        T.StructField(
-            "_newest",
-            T.StructType(
-                [
-                    T.StructField("updated_at", T.TimestampNTZType()),
-                    T.StructField("current_balance", T.DoubleType()),
-                    T.StructField("available_balance", T.DoubleType()),
-                    T.StructField("days_before", T.LongType()),
-                ]
-            ),
-        ),
-        T.StructField("_txns", T.LongType()),
-        T.StructField("_ids", T.LongType()),
-        T.StructField("_net", T.DecimalType(28, 2)),
-        T.StructField("_in", T.DecimalType(28, 2)),
-        T.StructField("_out", T.DecimalType(28, 2)),
-        T.StructField("pre_txn_user_history_days", T.LongType()),
-        T.StructField("pre_txn_days_since_last", T.LongType()),
-    ]
-)
-
-
 def _family_columns(state: DataFrame) -> DataFrame:
     """Feature columns from the per-user state, NULL for a family without rows."""
     has_apps = F.col("_apps") > 0
@@ -184,11 +157,21 @@ def _family_columns(state: DataFrame) -> DataFrame:
     )
 
 
-def _history_query(
+def _feature_rows(anchors: DataFrame, state: DataFrame, families, how: str) -> DataFrame:
+    """Finished rows: the whole filled table for all three histories, else the features of those streamed."""
+    found = _family_columns(state)
+    if set(families) == set(FAMILIES):
+        joined = anchors.select(*ANCHOR_COLUMNS).join(found, "user_id", how)
+        return fill_features(with_ratios(joined).select(*ANCHOR_COLUMNS, *FEATURE_COLUMNS))
+    columns = [c for family in families for c in FAMILIES[family]]
+    return anchors.select("user_id").join(found, "user_id", how).select("user_id", *columns)
+
+
+def _start(
     spark: SparkSession,
     root: str,
-    families,
     folder: str,
+    families,
     max_files_per_trigger: int | None,
     shards,
     processing_time: str | None = None,
@@ -211,18 +194,17 @@ def _history_query(
     hot = stored_hot_users(spark, root, families, shards, folder, max_rows_per_key)
     prior = _prior(stream, anchors, "_t", hot)
     state = prior.groupBy("user_id").agg(*_family_aggregates())
-    query = start(state, f"{folder}/checkpoint", sink=ChangelogSink(f"{folder}/changelog"),
-                  continuous_trigger=processing_time)
-    return anchors, query
 
+    def rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        # The first batch also stores the users without any event yet.
+        known = batch.sparkSession.read.parquet(f"{folder}/anchors")
+        return _feature_rows(known, batch, families, "inner" if batch_id else "left")
 
-def current_history_state(spark: SparkSession, out: str) -> DataFrame:
-    """The per-user state as of the last completed micro-batch of a stream
-    started with ``out`` as its folder."""
-    return current_rows(spark, f"{out.rstrip('/')}/changelog", _STATE_SCHEMA)
+    return start(state, f"{folder}/checkpoint", sink=CurrentTableSink(f"{folder}/features", rows),
+                 continuous_trigger=processing_time)
 
 
-def start_history_stream(
+def start_feature_stream(
     spark: SparkSession,
     root: str,
     out: str,
@@ -231,17 +213,21 @@ def start_history_stream(
     max_files_per_trigger: int | None = None,
     shards=("transactions", "transactions_legacy"),
 ):
-    """Keep the per-user history state current as files keep landing.
+    """Keep the feature table current as files keep landing.
 
-    Returns the running ``StreamingQuery``; read the current state at any time
-    with :func:`current_history_state`. Stopping and starting again with the
-    same ``out`` resumes from the checkpoint.
+    Returns the running ``StreamingQuery``; read the table at any time with
+    :func:`current_features`. Stopping and starting again with the same ``out``
+    resumes from the checkpoint.
     """
-    _, query = _history_query(spark, root, families, out.rstrip("/"), max_files_per_trigger, shards, processing_time)
-    return query
+    return _start(spark, root, out.rstrip("/"), families, max_files_per_trigger, shards, processing_time)
 
 
-def stream_history_state(
+def current_features(spark: SparkSession, out: str) -> DataFrame:
+    """One finished feature row per anchor user, as of the last batch of the stream with ``out`` as its folder."""
+    return current_rows(spark, f"{out.rstrip('/')}/features")
+
+
+def stream_features(
     spark: SparkSession,
     root: str,
     families=("app", "bal", "txn"),
@@ -249,30 +235,21 @@ def stream_history_state(
     max_files_per_trigger: int | None = None,
     shards=("transactions", "transactions_legacy"),
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
-):
-    """Run the history streams of ``families`` into a per-user changelog.
+) -> DataFrame:
+    """Run the streams of ``families`` until they caught up and return the feature table.
 
-    Returns ``(anchors, state)``: the static anchors and the current per-user
-    state, read from the changelog after the streams caught up. A restart with
-    the same ``out`` resumes from its checkpoint.
+    A restart with the same ``out`` resumes from its checkpoint.
     """
-    folder = output_dir(spark, "history_stream", out)
-    anchors, query = _history_query(spark, root, families, folder, max_files_per_trigger, shards,
-                                    max_rows_per_key=max_rows_per_key)
-    run_until_caught_up(query)
-    return anchors, current_history_state(spark, folder)
-
-
-def _anchored(anchors: DataFrame, families: DataFrame, columns) -> DataFrame:
-    return anchors.select("user_id").join(families, "user_id", "left").select("user_id", *columns)
+    folder = output_dir(spark, "feature_stream", out)
+    run_until_caught_up(_start(spark, root, folder, families, max_files_per_trigger, shards, max_rows_per_key=max_rows_per_key))
+    return current_features(spark, folder)
 
 
 def streaming_application_features(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Application features kept current as applications stream in."""
-    anchors, state = stream_history_state(spark, root, ("app",), out, max_files_per_trigger)
-    return _anchored(anchors, _family_columns(state), APPLICATION_FEATURES)
+    return stream_features(spark, root, ("app",), out, max_files_per_trigger)
 
 
 def streaming_balance_asof(
@@ -280,30 +257,18 @@ def streaming_balance_asof(
 ) -> DataFrame:
     """Newest pre-decision snapshot per anchor user, kept current as snapshots
     stream in out of order."""
-    anchors, state = stream_history_state(spark, root, ("bal",), out, max_files_per_trigger)
-    return _anchored(anchors, _family_columns(state), BALANCE_FEATURES)
+    return stream_features(spark, root, ("bal",), out, max_files_per_trigger)
 
 
 def streaming_cashflow_features(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Cash-flow features kept current as both transaction shards stream in."""
-    anchors, state = stream_history_state(spark, root, ("txn",), out, max_files_per_trigger)
-    return _anchored(anchors, _family_columns(state), CASHFLOW_FEATURES)
+    return stream_features(spark, root, ("txn",), out, max_files_per_trigger)
 
 
 def streaming_feature_matrix(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The sixteen-feature table maintained from all three history streams.
-
-    One stateful aggregate folds every history per user; the filled table is
-    written beside the changelog once the streams caught up.
-    """
-    folder = output_dir(spark, "feature_matrix_stream", out)
-    anchors, state = stream_history_state(spark, root, ("app", "bal", "txn"), folder, max_files_per_trigger)
-    joined = anchors.select(*ANCHOR_COLUMNS).join(_family_columns(state), "user_id", "left")
-    filled = fill_features(with_ratios(joined).select(*ANCHOR_COLUMNS, *FEATURE_COLUMNS))
-    path = f"{folder}/feature_matrix-{uuid.uuid4().hex}"
-    filled.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The sixteen-feature table maintained from all three history streams."""
+    return stream_features(spark, root, out=out, max_files_per_trigger=max_files_per_trigger)

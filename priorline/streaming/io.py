@@ -1,19 +1,23 @@
-"""Stream sources, the changelog sink and running a stream to completion."""
+"""Stream sources, tables kept current by a stream, and running a stream to completion."""
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from priorline.operators.topone import last_per_key
 from priorline.session import new_output_path
-from priorline.sources.tables import table_path
+from priorline.sources.tables import read_parquet, table_path
 
 BATCH = "batch_id"
+#: Every so many batches the whole current table is stored, so that readers need only the folders since then.
+WHOLE_EVERY = 20
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,7 +28,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     is streamed directly, picking up files as they land.
     """
     path = table_path(root, name)
-    batch = spark.read.parquet(path)
+    batch = read_parquet(spark, path)
     files = batch.inputFiles()
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
@@ -36,18 +40,43 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-class ChangelogSink:
-    """foreachBatch sink: each batch's rows go to ``<path>/batch_id=<id>``.
+class CurrentTableSink:
+    """foreachBatch sink that keeps a table with one current row per key.
 
-    Rewriting a batch after a restart overwrites the same folder, so every
-    batch id is stored exactly once.
+    ``rows`` turns a batch into the new rows of its keys; it is also told the
+    batch number. They go to ``<path>/batch_id=<number>``, or the whole table
+    does every ``WHOLE_EVERY`` batches. A batch that runs again after a restart
+    replaces its own folder.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, rows: Callable[[DataFrame, int], DataFrame], key: str = "user_id"):
         self.path = path.rstrip("/")
+        self.rows = rows
+        self.key = key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        rows = self.rows(batch, batch_id)
+        if batch_id and batch_id % WHOLE_EVERY == 0:
+            before = _recent(batch.sparkSession, self.path, F.col(BATCH) < batch_id)
+            rows = _newest(before.unionByName(rows.withColumn(BATCH, F.lit(batch_id))), self.key)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+
+
+def _recent(spark: SparkSession, path: str, wanted: F.Column) -> DataFrame:
+    """The stored rows since the last whole table that was surely written to its end."""
+    log = spark.read.parquet(path).where(wanted)
+    newest = log.agg(F.max(BATCH)).first()[0] or 0
+    return log.where(F.col(BATCH) >= (newest - 1) // WHOLE_EVERY * WHOLE_EVERY)
+
+
+def _newest(log: DataFrame, key: str) -> DataFrame:
+    columns = [c for c in log.columns if c != BATCH]
+    return last_per_key(log, [key], [BATCH], [c for c in columns if c != key]).select(*columns)
+
+
+def current_rows(spark: SparkSession, path: str, key: str = "user_id") -> DataFrame:
+    """The table that a :class:`CurrentTableSink` keeps, as of the last batch; it exists once the first has run."""
+    return _newest(_recent(spark, path, F.lit(True)), key)
 
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -61,13 +90,6 @@ def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def current_rows(spark: SparkSession, path: str, schema: T.StructType, key: str = "user_id") -> DataFrame:
-    """The latest changelog row per key, picked with a combinable aggregate."""
-    log = read_changelog(spark, path, schema)
-    cols = [f.name for f in schema.fields if f.name != key]
-    return last_per_key(log, [key], [BATCH], cols).drop(BATCH)
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

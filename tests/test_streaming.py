@@ -91,7 +91,7 @@ def test_ingest_keeps_one_copy_and_quarantines(spark, src):
     raw = spark.read.parquet(os.path.join(root, "transactions.parquet"))
     want = raw.where("date IS NOT NULL AND amount IS NOT NULL").distinct()
     assert_same_rows(clean, [tuple(r) for r in want.select(*clean.columns).collect()])
-    bad = quarantined_rows(spark, out)
+    bad = quarantined_rows(spark, root, out)
     assert bad.count() == raw.where("date IS NULL OR amount IS NULL").distinct().count()
 
 
@@ -109,7 +109,7 @@ def test_ingest_keeps_late_rows_when_files_land_newest_first(spark, src):
         clean = streaming_transaction_ingest(spark, root, out=out, max_files_per_trigger=1)
     want = raw.where("date IS NOT NULL AND amount IS NOT NULL").distinct()
     assert_same_rows(clean, [tuple(r) for r in want.select(*clean.columns).collect()])
-    assert quarantined_rows(spark, out).count() == raw.where("date IS NULL OR amount IS NULL").distinct().count()
+    assert quarantined_rows(spark, root, out).count() == raw.where("date IS NULL OR amount IS NULL").distinct().count()
 
 
 def test_score_stream_follows_late_labels(spark, src):
@@ -137,20 +137,29 @@ def test_ingest_resumes_without_repeating_rows(spark, src):
     assert_same_rows(clean, [tuple(r) for r in want.select(*clean.columns).collect()])
 
 
-def test_long_running_stream_keeps_state_current(spark, src):
+def test_feature_table_equals_the_batch_job_after_every_batch(spark, src, monkeypatch):
+    # Every second batch stores the whole table, so reading it back is tested too.
+    monkeypatch.setattr("priorline.streaming.io.WHOLE_EVERY", 2)
     root = tempfile.mkdtemp(prefix="priorline-live-")
     out = tempfile.mkdtemp(prefix="priorline-live-out-")
-    for name in STATIC:
+    for name in (*STATIC, "balances", "transactions_legacy"):
         _copy(spark, src, root, name)
-    _copy(spark, src, root, "applications")
-    query = streaming.start_history_stream(spark, root, out, families=("app",), processing_time="1 second")
+    pieces = _copy(spark, src, root, "transactions", parts=5, order="ingested_at", take=1)
+    applications = _copy(spark, src, root, "applications", parts=5, take=1)
+    query = streaming.start_feature_stream(spark, root, out, processing_time="1 second")
     try:
-        query.processAllAvailable()
+        for i in range(5):
+            if i:
+                for name, rows in (("transactions", pieces[i]), ("applications", applications[i])):
+                    path = os.path.join(root, f"{name}.parquet")
+                    spark.createDataFrame(rows, spark.read.parquet(path).schema).coalesce(1).write.mode("append").parquet(path)
+            query.processAllAvailable()
+            got = streaming.current_features(spark, out)
+            want = features.FeatureBuilder(features.load_inputs(spark, root)).filled()
+            assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
     finally:
         query.stop()
-    state = streaming.current_history_state(spark, out)
-    want = features.application_features(spark, root).where("pre_app_count IS NOT NULL")
-    assert state.where("_apps > 0").count() == want.count()
+    assert query.lastProgress["batchId"] >= 4
 
 
 def test_salted_stream_matches_batch(spark, src):
@@ -161,21 +170,10 @@ def test_salted_stream_matches_batch(spark, src):
         _copy(spark, src, root, name)
     _copy(spark, src, root, "transactions", parts=2, order="ingested_at")
     out = tempfile.mkdtemp(prefix="priorline-salted-out-")
-    anchors, state = streaming.stream_history_state(spark, root, out=out, max_files_per_trigger=1, max_rows_per_key=3)
+    got = streaming.stream_features(spark, root, out=out, max_files_per_trigger=1, max_rows_per_key=3)
     assert spark.read.parquet(os.path.join(out, "hot_users")).count() > 0
-    got = streaming._family_columns(state).join(anchors.select("user_id"), "user_id")
-    want = features.FeatureBuilder(features.load_inputs(spark, root))
-    expected = (
-        want.anchors.select("user_id")
-        .join(want.application_aggregates(), "user_id")
-        .select("user_id", "pre_app_count")
-    )
-    assert_same_rows(got.where("pre_app_count IS NOT NULL").select("user_id", "pre_app_count"),
-                     [tuple(r) for r in expected.collect()])
-    cash = want.cashflow_aggregates().join(want.anchors.select("user_id"), "user_id")
-    cols = ["user_id", "pre_txn_count", "pre_txn_net_sum", "pre_txn_user_history_days"]
-    assert_same_rows(got.where("pre_txn_user_history_days IS NOT NULL").select(*cols),
-                     [tuple(r) for r in cash.select(*cols).collect()])
+    want = features.FeatureBuilder(features.load_inputs(spark, root)).filled()
+    assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
 
 
 def test_ingest_reads_only_the_arrival_days_of_a_batch(spark, tmp_path, capsys):
@@ -185,8 +183,8 @@ def test_ingest_reads_only_the_arrival_days_of_a_batch(spark, tmp_path, capsys):
     sink = DistinctRowsSink(str(tmp_path / "rows"), feed.schema)
     sink(feed.where("id < 3"), 0)
     sink(feed.union(feed), 1)
-    assert sorted(r["id"] for r in stored_rows(spark, sink.path, feed.schema).collect()) == [0, 1, 2, 3]
-    earlier = sink.earlier(spark, 1, [dt.date(2024, 2, 2)])
+    assert sorted(r["id"] for r in stored_rows(spark, f"{sink.path}/clean", feed.schema).collect()) == [0, 1, 2, 3]
+    earlier = sink.earlier(spark, "clean", 1, [dt.date(2024, 2, 2)])
     assert [r["id"] for r in earlier.collect()] == [2]
     earlier.explain()
     assert "arrival_day" in capsys.readouterr().out.split("PartitionFilters: [")[1].split("]")[0]

@@ -35,6 +35,10 @@ from pyspark.sql import functions as F
 FORMATTED = "conv_id long, part long, text string, n_turns long, loss array<struct<start: long, end: long>>"
 
 
+#: Bytes that are copied with one set of indices.
+SCATTER_BYTES = 4_000_000
+
+
 @dataclass(frozen=True)
 class Template:
     """Turn markers: start, role, line break, content, end. All controls start with < or [ and have neither inside or at their end."""
@@ -63,9 +67,18 @@ class Template:
 
 
 def _scatter(out: np.ndarray, places: np.ndarray, source: np.ndarray, lengths: np.ndarray) -> None:
-    """Copy segments that lie one after another in source to their places in out."""
-    shift = places - (np.cumsum(lengths) - lengths)
-    out[np.arange(len(source)) + np.repeat(shift, lengths)] = source
+    """Copy segments that lie one after another in source to their places in out.
+
+    The indices take several times the room of the bytes that they move, so
+    they are made for a few million bytes at a time, also inside a long turn.
+    """
+    ends = np.cumsum(lengths)
+    shift = places - (ends - lengths)
+    for a in range(0, len(source), SCATTER_BYTES):
+        b = min(a + SCATTER_BYTES, len(source))
+        first, last = np.searchsorted(ends, a, "right"), np.searchsorted(ends, b, "left") + 1
+        sizes = np.diff(np.clip(ends[first:last], a, b), prepend=a)
+        out[np.arange(a, b) + np.repeat(shift[first:last], sizes)] = source[a:b]
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

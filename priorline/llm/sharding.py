@@ -6,9 +6,9 @@ where it is unless its shard holds more than its share of bytes. All work on
 records is one pass that keeps no text, a sum per slot, and one numbering
 inside each slot, so no task depends on how a key or source is distributed.
 
-Defined cases: a NULL text has no bytes but still counts one for its row; a
-record with a NULL id is hashed like any other value; equal ids share a slot
-and are numbered in order of size and checksum; an empty table gives no rows.
+Defined cases: a NULL text has no bytes but still counts one for its row;
+records are hashed by id and text, so many rows with one id, or without any,
+spread over all slots; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def record_sizes(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) + 1 AS size",
         "crc32(coalesce(encode(text, 'UTF-8'), X'')) AS text_crc32",
-        f"int(pmod(xxhash64(doc_id), {slots})) AS virtual_slot",
+        f"int(pmod(xxhash64(doc_id, text), {slots})) AS virtual_slot",
     )
 
 

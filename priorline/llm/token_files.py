@@ -23,6 +23,7 @@ table gives no files.
 
 from __future__ import annotations
 
+import json
 import string
 import struct
 import uuid
@@ -191,6 +192,21 @@ def _open(folder: str):
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
+def check_definition(definition: str) -> str:
+    """The definition of a tokenizer, if it drops case and white space and marks the ends of words; others fail.
+
+    Only then do the ids of a text follow from those of its words.
+    """
+    parts = json.loads(definition)
+    before = parts.get("normalizer") or {}
+    splits = parts.get("pre_tokenizer") or {}
+    lowers = any(n["type"] == "Lowercase" for n in before.get("normalizers", [before]) if n)
+    drops = any(s["type"] == "Split" and s["behavior"] == "Removed" for s in splits.get("pretokenizers", [splits]) if s)
+    if not (lowers and drops and parts["model"].get("end_of_word_suffix") == "</w>"):
+        raise ValueError("token files need a tokenizer that drops case and white space and marks the ends of words")
+    return definition
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1, files: int | None = None) -> DataFrame:
     """Encode every text, add the end id and write the files; returns their manifest.
 
@@ -200,7 +216,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
+        definition = spark.sparkContext.broadcast(check_definition(f.read()))
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Ranges come from the ids alone, so the sampling reads no text and nothing is encoded twice.
     cuts = docs.select(F.expr(f"percentile_approx(doc_id, array({', '.join(str(i / files) for i in range(1, files))}), 10000)") if files > 1 else F.array()).first()[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,12 @@ def test_token_files_keep_documents_without_an_id(spark, tokenizers, tmp_path):
     assert rows[2]["token_ids"] == rows[3]["token_ids"]
 
 
+def test_token_files_refuse_tokenizers_that_keep_spaces(spark, tokenizers, tmp_path):
+    frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="white space"):
+        token_files.write_token_files(frame, os.path.join(tokenizers, "byte_bpe_50k.json"), str(tmp_path / "files"))
+
+
 def test_damaged_frames_are_noticed():
     sink = io.BytesIO()
     frame, plain, check = token_files.pack_frame(bytes(200))
@@ -117,6 +124,31 @@ TURNS = [
 ]
 
 
+def test_rows_with_one_id_spread_over_shards_and_checksums_are_of_the_text(spark):
+    docs = [(None, f"text {i}") for i in range(2000)]
+    records = sharding.record_sizes(spark.createDataFrame(docs, "doc_id long, text string")).cache()
+    assert sorted(r["text_crc32"] for r in records.collect()) == sorted(zlib.crc32(t.encode()) for _, t in docs)
+    slots = sharding.slot_sizes(records)
+    slot_map = sharding.rebalance(sharding.even_map(spark, 8), slots, 8).drop("version")
+    load = Counter()
+    for row in sharding.assign(records, slot_map).collect():
+        load[row["shard"]] += row["size"]
+    # Slots are dealt whole, each to the emptiest shard, so shards differ by one slot at most.
+    assert len(load) == 8 and max(load.values()) - min(load.values()) <= max(r["bytes"] for r in slots.collect())
+
+
+def test_long_turns_are_copied_in_parts(monkeypatch):
+    monkeypatch.setattr(chat, "SCATTER_BYTES", 7)
+    rng = np.random.default_rng(8)
+    lengths = rng.integers(0, 30, 40)
+    source = rng.integers(1, 255, lengths.sum()).astype(np.uint8)
+    places = np.cumsum(lengths + 3) - lengths
+    out = np.zeros(int((lengths + 3).sum()), np.uint8)
+    chat._scatter(out, places, source, lengths)
+    pieces = np.split(source, np.cumsum(lengths)[:-1])
+    assert out.tobytes() == b"".join(bytes(3) + piece.tobytes() for piece in pieces)
+
+
 def test_chat_round_trip(spark):
     import hashlib
 

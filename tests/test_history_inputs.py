@@ -14,6 +14,7 @@ from priorline.operators.pointintime import events_with_cutoff
 from priorline.plans import audits, inputs
 from priorline.plans.features import FeatureBuilder
 from priorline.sources.tables import coerce_timestamp, load_inputs
+from priorline.streaming.ingest import streaming_transaction_ingest
 from tests.builders import ts, write_tables
 
 
@@ -108,3 +109,17 @@ def test_times_in_nanoseconds_and_in_a_stated_format(spark, tmp_path):
     unreadable = spark.createDataFrame([("2024-03-05",)], "t string")
     with pytest.raises(Exception, match="unreadable time text"):
         coerce_timestamp(unreadable, "t", time_format="dd.MM.yyyy HH:mm").collect()
+
+
+def test_repeated_rows_with_times_in_nanoseconds(spark, tmp_path):
+    time = pa.array([1_700_000_000_123_456_789] * 3, pa.timestamp("ns"))
+    feed = pa.table({
+        "id": pa.array([1, 1, 2], pa.int64()), "user_id": pa.array([7, 7, 7], pa.int64()), "date": time, "amount": pa.array([1.5] * 3),
+        "description": pa.array(["a"] * 3), "category": pa.array(["b"] * 3), "ingested_at": time,
+    })
+    pq.write_table(feed, tmp_path / "transactions.parquet", version="2.6")
+    when = dt.datetime(2023, 11, 14, 22, 13, 20, 123456)
+    repeated = inputs.duplicate_transactions(spark, str(tmp_path)).collect()
+    assert [(r["id"], r["date"], r["ingested_at"], r["copies"]) for r in repeated] == [(1, when, when, 2)]
+    clean = streaming_transaction_ingest(spark, str(tmp_path)).collect()
+    assert sorted((r["id"], r["date"]) for r in clean) == [(1, when), (2, when)]

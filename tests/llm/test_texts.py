@@ -321,3 +321,28 @@ def test_many_exception_phrases_take_time_in_proportion():
     lexicon = (("trash", 3.0),)
     assert toxicity.score_text("trash can " * 200_000, lexicon)[0] == 0
     assert toxicity.score_text("trash can " * 50 + "trash", lexicon)[0] > 0.3
+
+
+def test_pipeline_drops_toxic_letterless_copied_and_leaking_texts_only(spark, tokenizers, tmp_path, monkeypatch):
+    # All words are made up for the test; "zorgwort" stands for an insult.
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers)
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(4, 8))) for _ in range(600)]
+
+    def text(n=80):
+        return rng.choices(words, k=n)
+
+    passage = text(25)
+    clean = {i: text() for i in range(120)}
+    toxic = {i: text(30) + ["zorgwort"] + text(30) + ["zorgwort"] * 2 for i in range(200, 280)}
+    copies = {300 + i: [*clean[i][:40], "changed", *clean[i][41:]] for i in range(10)} | {320: clean[5]}
+    leaks = {400: text() + passage + text(), 401: passage}
+    docs = [(i, " ".join(t), "en") for i, t in (clean | toxic | copies | leaks).items()] + [(500, "12 34", None), (501, None, None), (502, "", "en")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string").selectExpr("*", "'web' AS source", "bigint(length(text)) AS n_chars")
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, 1, int(i in toxic)) for i in (*clean, *toxic)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(rows) == set(clean)
+    assert all(r["n_tokens"] * 4 == len(r["token_ids"]) > 0 for r in rows.values())

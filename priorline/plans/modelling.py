@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priorline.model.explain import explain
 from priorline.model.gbt import fit, model_input, score, split_importance
 from priorline.model.params import PARAM_NAMES, SEARCH_SPACE, SEED, ParamSet, newest_params
 from priorline.model.search import FOLDS, cross_validate, search
@@ -166,6 +167,13 @@ def repayment_scores(spark: SparkSession, root: str) -> DataFrame:
     return run.test_scores(run.saved_params()[1])
 
 
+def score_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature raised or lowered every test user's score, strongest reason against them first."""
+    run = _run(spark, root)
+    model, _ = run.fit(run.saved_params()[1])
+    return explain(model, run.test)
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Split count, gain share and rank of each feature in the fitted model."""
     run = _run(spark, root)

@@ -1,90 +1,29 @@
-"""Name-to-function index of every query, for the command line and tests.
+"""Every job by its name, for the command line and tests.
 
-Each function takes ``(spark, root)`` and returns a DataFrame.
+A job is a public function of ``(spark, root)``, with defaults for any further
+parameters, in one of the modules below. It returns a DataFrame.
 """
 
 from __future__ import annotations
 
+import inspect
+
 from priorline.plans import anchors, audits, calibration, comparisons, features, inputs, modelling, repeats, scoring
 from priorline.streaming import features as streaming_features, ingest, scores
 
+MODULES = (
+    inputs, anchors, features, audits, scoring, calibration, modelling, repeats, comparisons, ingest, streaming_features, scores,
+)
+
+
+def _is_job(function) -> bool:
+    parameters = list(inspect.signature(function).parameters.values())
+    return [p.name for p in parameters[:2]] == ["spark", "root"] and all(p.default is not p.empty for p in parameters[2:])
+
+
 QUERIES = {
-    # inputs
-    "input_validation": inputs.input_validation,
-    "shard_union": inputs.shard_union,
-    "timestamp_parse_check": inputs.timestamp_parse_check,
-    "clean_amounts": inputs.clean_amounts,
-    "duplicate_transactions": inputs.duplicate_transactions,
-    "shard_overlap": inputs.shard_overlap,
-    # anchors
-    "labelled_advances": anchors.labelled_advances,
-    "first_labelled_advance": anchors.first_labelled_advance,
-    "anchor_ties": anchors.anchor_ties,
-    "dropped_label_rows": anchors.dropped_label_rows,
-    "label_coverage_by_month": anchors.label_coverage_by_month,
-    # features
-    "prior_applications": features.prior_applications,
-    "application_features": features.application_features,
-    "prior_balances": features.prior_balances,
-    "balance_asof": features.balance_asof,
-    "prior_transactions": features.prior_transactions,
-    "cashflow_features": features.cashflow_features,
-    "ratio_features": features.ratio_features,
-    "feature_matrix_unfilled": features.feature_matrix_unfilled,
-    "feature_matrix": features.feature_matrix,
-    "design_matrix": features.design_matrix,
-    # audits and profiles
-    "history_coverage": audits.history_coverage,
-    "approx_history_coverage": audits.approx_history_coverage,
-    "leakage_audit": audits.leakage_audit,
-    "training_serving_skew": audits.training_serving_skew,
-    "transaction_ledger": inputs.transaction_ledger,
-    "late_arrival_audit": audits.late_arrival_audit,
-    "dataset_size": audits.dataset_size,
-    "anchor_cohorts": audits.anchor_cohorts,
-    "feature_profile": audits.feature_profile,
-    "feature_drift_by_month": audits.feature_drift_by_month,
-    "balance_staleness_profile": audits.balance_staleness_profile,
-    "approx_feature_quantiles": audits.approx_feature_quantiles,
-    "history_concentration": audits.history_concentration,
-    # logged-score evaluation
-    "scored_anchors": scoring.scored_anchors,
-    "precision_at_k": scoring.precision_at_k,
-    "approx_precision_at_k": scoring.approx_precision_at_k,
-    "average_precision": scoring.average_precision,
-    "approx_average_precision": scoring.approx_average_precision,
-    "classification_report": scoring.classification_report,
-    "confusion_counts": scoring.confusion_counts,
-    "top_ranked_users": scoring.top_ranked_users,
-    "precision_at_k_by_month": scoring.precision_at_k_by_month,
-    "average_precision_by_model_version": scoring.average_precision_by_model_version,
-    "score_calibration_by_decile": scoring.score_calibration_by_decile,
-    "calibrated_scores": calibration.calibrated_scores,
-    # model
-    "stratified_split": modelling.stratified_split,
-    "fold_assignment": modelling.fold_assignment,
-    "split_class_counts": modelling.split_class_counts,
-    "fit_repayment_model": modelling.fit_repayment_model,
-    "repayment_scores": modelling.repayment_scores,
-    "feature_importance": modelling.feature_importance,
-    "repayment_model_trees": modelling.repayment_model_trees,
-    "cross_validation": modelling.cross_validation,
-    "hyperparameter_search": modelling.hyperparameter_search,
-    "holdout_report": modelling.holdout_report,
-    "holdout_classification_report": modelling.holdout_classification_report,
-    "repayment_run_saved": modelling.repayment_run_saved,
-    "repayment_run_tuned": modelling.repayment_run_tuned,
-    "model_vs_scorecard": modelling.model_vs_scorecard,
-    "repeat_advance_matrix": repeats.repeat_advance_matrix,
-    "repeat_advance_run": repeats.repeat_advance_run,
-    "score_pending_advances": repeats.score_pending_advances,
-    "feature_set_comparison": comparisons.feature_set_comparison,
-    "walk_forward_backtest": comparisons.walk_forward_backtest,
-    # streaming
-    "streaming_transaction_ingest": ingest.streaming_transaction_ingest,
-    "streaming_application_features": streaming_features.streaming_application_features,
-    "streaming_balance_asof": streaming_features.streaming_balance_asof,
-    "streaming_cashflow_features": streaming_features.streaming_cashflow_features,
-    "streaming_feature_matrix": streaming_features.streaming_feature_matrix,
-    "streaming_score_evaluation": scores.streaming_score_evaluation,
+    name: function
+    for module in MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
 }

@@ -230,7 +230,7 @@ def current_features(spark: SparkSession, out: str) -> DataFrame:
 def stream_features(
     spark: SparkSession,
     root: str,
-    families=("app", "bal", "txn"),
+    families: Sequence[str],
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     shards=("transactions", "transactions_legacy"),
@@ -271,4 +271,4 @@ def streaming_feature_matrix(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The sixteen-feature table maintained from all three history streams."""
-    return stream_features(spark, root, out=out, max_files_per_trigger=max_files_per_trigger)
+    return stream_features(spark, root, ("app", "bal", "txn"), out, max_files_per_trigger)

@@ -170,7 +170,7 @@ def test_salted_stream_matches_batch(spark, src):
         _copy(spark, src, root, name)
     _copy(spark, src, root, "transactions", parts=2, order="ingested_at")
     out = tempfile.mkdtemp(prefix="priorline-salted-out-")
-    got = streaming.stream_features(spark, root, out=out, max_files_per_trigger=1, max_rows_per_key=3)
+    got = streaming.stream_features(spark, root, ("app", "bal", "txn"), out=out, max_files_per_trigger=1, max_rows_per_key=3)
     assert spark.read.parquet(os.path.join(out, "hot_users")).count() > 0
     want = features.FeatureBuilder(features.load_inputs(spark, root)).filled()
     assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])

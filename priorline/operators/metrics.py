@@ -30,6 +30,11 @@ def average_precision(
     per_score = scored.groupBy(*group_cols, score).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("bigint")).alias("_p")
     )
+    return average_precision_of_counts(per_score, score, group_cols)
+
+
+def average_precision_of_counts(per_score: DataFrame, score: str = "score", group_cols: Sequence[str] = ()) -> DataFrame:
+    """Average precision from the rows (``_n``) and positives (``_p``) at each distinct score."""
     cum = running_totals(per_score, group_cols, [F.col(score).desc()], ["_n", "_p"])
     term = F.col("_p").cast("double") * F.col("_p_cum").cast("double") / F.col("_n_cum").cast("double")
     agg = [

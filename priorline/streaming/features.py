@@ -14,6 +14,8 @@ the batch job over the rows that have arrived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,4 +273,4 @@ def streaming_feature_matrix(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The sixteen-feature table maintained from all three history streams."""
-    return stream_features(spark, root, ("app", "bal", "txn"), out, max_files_per_trigger)
+    return stream_features(spark, root, tuple(FAMILIES), out, max_files_per_trigger)

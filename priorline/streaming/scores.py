@@ -1,94 +1,128 @@
 """Per-version average precision of the logged scores, kept current as scores
 arrive at decision time and outcomes arrive weeks later.
 
-Both streams are appended to one event log (keyed by batch id, written
-idempotently). After each micro-batch the evaluation is recomputed from the
-log: a late outcome can make an earlier advance the user's first labelled one,
-which moves the user to another score, so the anchors are re-derived rather
-than patched. Repeated outcome rows collapse in that derivation.
+Each borrower counts once: with the outcome and score of their first advance that
+has an outcome. A late outcome can make an earlier advance the first one, which
+moves the borrower to another score. Spark's state store holds what is known of
+each borrower, so a batch reads the borrowers that it touches and no others. It
+gives out changes only: one row less at the old score, one more at the new one.
+The result follows from the sums of these changes for each version and score.
+
+An advance later than the first one with an outcome can never become the first, so
+it is forgotten; that keeps the state of a borrower with many advances small.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from priorline.operators.metrics import average_precision
-from priorline.operators.topone import first_per_key
+from priorline.operators.metrics import average_precision_of_counts
 from priorline.plans.scoring import normalised_version
-from priorline.sources.tables import label_as_int, load_inputs
-from priorline.streaming.io import BATCH, output_dir, read_changelog, run_until_caught_up, start, stream_table
-
-_EVENTS = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("advance_id", T.LongType()),
-        T.StructField("repaid_full_30d", T.BooleanType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("model_version", T.StringType()),
-    ]
-)
-
-
-def evaluate(spark: SparkSession, events: DataFrame, advances: DataFrame) -> DataFrame:
-    """Average precision per normalised version from the logged events."""
-    outcomes = events.where(F.col("kind") == "label").groupBy("advance_id").agg(
-        F.max("repaid_full_30d").alias("repaid_full_30d")
-    )
-    labelled = outcomes.join(
-        advances.where(F.col("user_id").isNotNull() & F.col("underwritten_at").isNotNull()).select(
-            F.col("request_id").alias("advance_id"), "user_id", "underwritten_at"
-        ),
-        "advance_id",
-    )
-    anchors = first_per_key(labelled, ["user_id"], ["underwritten_at", "advance_id"], ["repaid_full_30d"])
-    scores = events.where((F.col("kind") == "score") & F.col("score").isNotNull()).groupBy("advance_id").agg(
-        F.max(F.struct("score", "model_version")).alias("_s")
-    )
-    scored = anchors.join(scores, "advance_id").select(
-        "user_id",
-        label_as_int("repaid_full_30d").alias("label"),
-        F.col("_s.score").alias("score"),
-        normalised_version("_s.model_version").alias("model_version"),
-    )
-    return average_precision(scored, group_cols=["model_version"])
+from priorline.sources.tables import load_inputs
+from priorline.streaming.io import BATCH, WHOLE_EVERY, output_dir, run_until_caught_up, start, stream_table
+
+CHANGES = "model_version string, score double, n long, positives long"
+COUNTS = ["model_version", "score"]
+
+
+def _score_order(scored: list | None) -> tuple:
+    return (scored[0], scored[1] is not None, scored[1] or "") if scored else ()
+
 
+def _counted(known: dict) -> tuple | None:
+    """Version, score and outcome under which a borrower counts, if they do; later advances are forgotten."""
+    first = min(((about["at"], int(advance)) for advance, about in known.items() if "repaid" in about), default=None)
+    if first is None:
+        return None
+    for advance in [a for a, about in known.items() if (about["at"], int(a)) > first]:
+        del known[advance]
+    about = known[str(first[1])]
+    if about["repaid"] is None:
+        raise ValueError("NULL repaid_full_30d on an anchor row")
+    return (about["scored"][1], about["scored"][0], about["repaid"]) if "scored" in about else None
 
-class _EvaluateAfterBatch:
-    def __init__(self, spark: SparkSession, folder: str, advances: DataFrame):
-        self.spark, self.folder, self.advances = spark, folder, advances
+
+def follow_borrower(_, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Take in one borrower's new outcomes and scores; give out how the counts change."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    before = _counted(known)
+    for batch in batches:
+        for advance, at, repaid, score, version, is_label in batch[["advance_id", "at", "repaid", "score", "model_version", "is_label"]].itertuples(index=False):
+            about = known.setdefault(str(advance), {"at": int(at)})
+            if is_label:
+                outcomes = [x for x in (about.get("repaid"), None if pd.isna(repaid) else int(repaid)) if x is not None]
+                about["repaid"] = max(outcomes, default=None)
+            elif not pd.isna(score):
+                about["scored"] = max(about.get("scored"), [float(score), None if pd.isna(version) else version], key=_score_order)
+    after = _counted(known)
+    state.update((json.dumps(known),))
+    if before != after:
+        moves = [(*place[:2], sign, sign * place[2]) for place, sign in ((before, -1), (after, 1)) if place]
+        yield pd.DataFrame(moves, columns=["model_version", "score", "n", "positives"])
+
+
+class ScoreCountsSink:
+    """foreachBatch sink that adds up the changes and evaluates each version.
+
+    ``<folder>/counts/batch_id=<number>`` holds the changes of one batch, or every
+    ``WHOLE_EVERY`` batches the sums so far, so a batch reads few folders. The
+    result goes to ``<folder>/results``. A batch that runs again after a restart
+    replaces its own folders.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/events/{BATCH}={batch_id}")
-        events = read_changelog(self.spark, f"{self.folder}/events", _EVENTS)
-        result = evaluate(self.spark, events, self.advances)
+        spark, counts = batch.sparkSession, f"{self.folder}/counts"
+        changes = _summed(batch.withColumn("model_version", normalised_version()))
+        whole = batch_id % WHOLE_EVERY == 0
+        if batch_id:
+            last_whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+            earlier = spark.read.schema(f"{CHANGES}, {BATCH} long").parquet(counts).where(F.col(BATCH).between(last_whole, batch_id - 1))
+        if batch_id and whole:
+            changes = _summed(earlier.drop(BATCH).unionByName(changes))
+        changes.write.mode("overwrite").parquet(f"{counts}/{BATCH}={batch_id}")
+        total = spark.read.schema(CHANGES).parquet(f"{counts}/{BATCH}={batch_id}")
+        if not whole:
+            total = _summed(earlier.drop(BATCH).unionByName(total))
+        result = average_precision_of_counts(total.selectExpr(*COUNTS, "n AS _n", "positives AS _p"), "score", ["model_version"])
         result.write.mode("overwrite").parquet(f"{self.folder}/results/{BATCH}={batch_id}")
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    sums = changes.groupBy(*COUNTS).agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"))
+    return sums.where("n <> 0 OR positives <> 0")
+
+
 def streaming_score_evaluation(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run both streams until caught up; return the latest per-version result."""
     folder = output_dir(spark, "score_evaluation_stream", out)
-    advances = load_inputs(spark, root).advances.select("request_id", "user_id", "underwritten_at")
-    labels = stream_table(spark, root, "advance_labels", max_files_per_trigger).select(
-        F.lit("label").alias("kind"),
-        F.col("advance_id").cast("bigint"),
-        F.col("repaid_full_30d").cast("boolean"),
-        F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("string").alias("model_version"),
+    advances = load_inputs(spark, root).advances.where("user_id IS NOT NULL AND underwritten_at IS NOT NULL").selectExpr(
+        "request_id AS advance_id", "user_id", "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', underwritten_at) AS at"
+    )
+    labels = stream_table(spark, root, "advance_labels", max_files_per_trigger).selectExpr(
+        "bigint(advance_id) AS advance_id", "int(boolean(repaid_full_30d)) AS repaid", "double(NULL) AS score",
+        "string(NULL) AS model_version", "true AS is_label",
+    )
+    scores = stream_table(spark, root, "decision_scores", max_files_per_trigger).selectExpr(
+        "bigint(advance_id) AS advance_id", "int(NULL) AS repaid", "nanvl(double(score), NULL) AS score",
+        "string(model_version) AS model_version", "false AS is_label",
     )
-    scores = stream_table(spark, root, "decision_scores", max_files_per_trigger).select(
-        F.lit("score").alias("kind"),
-        F.col("advance_id").cast("bigint"),
-        F.lit(None).cast("boolean").alias("repaid_full_30d"),
-        F.nanvl(F.col("score").cast("double"), F.lit(None).cast("double")).alias("score"),
-        F.col("model_version").cast("string"),
+    changes = (
+        labels.unionByName(scores)
+        .join(advances, "advance_id")
+        .groupBy("user_id")
+        .applyInPandasWithState(follow_borrower, CHANGES, "known string", "update", "NoTimeout")
     )
-    query = start(labels.unionByName(scores), f"{folder}/checkpoint", sink=_EvaluateAfterBatch(spark, folder, advances),
-                  mode="append")
-    run_until_caught_up(query)
+    run_until_caught_up(start(changes, f"{folder}/checkpoint", sink=ScoreCountsSink(folder)))
     results = spark.read.parquet(f"{folder}/results")
     latest = results.agg(F.max(BATCH).alias("_b"))
     return results.join(latest, results[BATCH] == latest["_b"]).select(

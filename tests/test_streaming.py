@@ -122,6 +122,26 @@ def test_score_stream_follows_late_labels(spark, src):
     assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
 
 
+def test_score_stream_resumes_and_moves_users_to_earlier_advances(spark, src, monkeypatch):
+    # Sums are stored whole every second batch, so both kinds of folder are read back.
+    monkeypatch.setattr("priorline.streaming.scores.WHOLE_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="priorline-scores-late-")
+    out = tempfile.mkdtemp(prefix="priorline-scores-late-out-")
+    _copy(spark, src, root, "advances")
+    _copy(spark, src, root, "decision_scores")
+    # The newest outcomes come first, so later pieces move users to earlier advances.
+    path = os.path.join(root, "advance_labels.parquet")
+    labels = spark.read.parquet(os.path.join(src, "advance_labels.parquet"))
+    rows = labels.orderBy(F.desc("labelled_at"), "advance_id").collect()
+    for i in range(5):
+        spark.createDataFrame(rows[i * len(rows) // 5 : (i + 1) * len(rows) // 5], labels.schema).coalesce(1).write.mode("append").parquet(path)
+        got = streaming_score_evaluation(spark, root, out=out)
+        want = scoring.average_precision_by_model_version(spark, root)
+        assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
+    changes = spark.read.parquet(f"{out}/counts").where("n < 0")
+    assert changes.count() > 0
+
+
 def test_ingest_resumes_without_repeating_rows(spark, src):
     root = tempfile.mkdtemp(prefix="priorline-ingest-resume-")
     out = tempfile.mkdtemp(prefix="priorline-ingest-resume-out-")

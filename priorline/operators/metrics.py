@@ -66,18 +66,14 @@ def precision_at_k(
     branches = " ".join(f"WHEN _rank <= {_top_rows_sql('_n', k)} THEN {k}" for k in ks)
     hits = (
         ranked.selectExpr(*[f"`{g}`" for g in group_cols], f"CASE {branches} END AS k_percent", f"`{label}` AS _label")
-        .where("k_percent IS NOT NULL")
         .groupBy(*group_cols, "k_percent")
-        .agg(F.expr("sum(CAST(_label AS BIGINT)) AS _hits"))
-    )
-    sizes = (
-        scored.groupBy(*group_cols).agg(F.expr("count(1) AS _n"))
-        if group_cols
-        else scored.agg(F.expr("count(1) AS _n"))
+        .agg(F.expr("sum(CAST(_label AS BIGINT)) AS _hits"), F.expr("count(1) AS _rows"))
     )
+    # Rows beyond the last cutoff have no k_percent but count towards the size.
+    sizes = hits.groupBy(*group_cols).agg(F.expr("coalesce(sum(_rows), 0) AS _n"))
     ks_sql = ", ".join(str(k) for k in ks)
     grid = sizes.selectExpr("*", f"explode(array({ks_sql})) AS k_percent")
-    joined = grid.join(hits, [*group_cols, "k_percent"], "left")
+    joined = grid.join(hits.drop("_rows"), [*group_cols, "k_percent"], "left")
     partition = ", ".join(f"`{g}`" for g in group_cols)
     window = f"OVER ({'PARTITION BY ' + partition if group_cols else ''} ORDER BY k_percent "
     window += "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -218,7 +214,7 @@ def precision_at_k_by_bins(
         F.count(F.lit(1)).alias("_c"), F.sum(F.col(label).cast("bigint")).alias("_p")
     )
     cum = running_totals(hist, [], [F.col("_bin").desc()], ["_c", "_p"])
-    total = scored.agg(F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_one"))
+    total = cum.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_n"), F.lit(1).alias("_one"))
     # Cutoffs that land inside each bin: at most one row per cutoff survives.
     with_n = cum.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
     cut = with_n.withColumn("k_percent", F.explode(F.array(*[F.lit(k) for k in ks]))).withColumn(

@@ -45,11 +45,14 @@ def _partition_offsets(counts: DataFrame, value_cols: Sequence[str], group_cols:
     )
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Adds the 1-based position of each row in ``order`` as ``rank_col``."""
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
+    """Adds the 1-based position of each row in ``order``, and with ``size_col`` the number of all rows."""
     ordered = _ordered(df, order)
     counts = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = _partition_offsets(counts, ["_rows"])
+    if size_col:
+        totals = counts.withColumn(size_col, F.sum("_rows").over(Window.partitionBy())).drop("_rows")
+        offsets = offsets.join(F.broadcast(totals), _PART)
     ranked = ordered.join(F.broadcast(offsets), _PART)
     position = F.col("_rows_offset") + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
     return ranked.withColumn(rank_col, position.cast("bigint")).drop(_MID, _PART, "_rows_offset")
@@ -75,8 +78,7 @@ def rank_within_groups(
     """
     groups = list(group_cols)
     if not groups:
-        ranked = global_rank(df, list(order), rank_col)
-        return ranked.withColumn(size_col, F.lit(ranked.count()).cast("bigint"))
+        return global_rank(df, list(order), rank_col, size_col)
     ranked = global_rank(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], "_grank")
     starts = ranked.groupBy(*groups).agg(F.min("_grank").alias("_start"), F.count(F.lit(1)).alias(size_col))
     out = _null_safe_join(ranked, starts, groups)

@@ -48,13 +48,13 @@ class ModelRun:
 
     @cached_property
     def filled(self) -> DataFrame:
-        return self.features.filled()
+        """The feature table, written once: the split and the model input both read it."""
+        work_dir(self.spark)
+        return self.features.filled().checkpoint()
 
     @cached_property
     def split(self) -> DataFrame:
-        # The feature table has exactly one row per anchor, so the anchors
-        # alone decide the split.
-        return split_rows(self.features.anchors.select("user_id", "label"), seed=self.seed)
+        return split_rows(self.filled.select("user_id", "label"), seed=self.seed)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -40,6 +40,14 @@ def test_split_is_disjoint_complete_and_sized(run):
     assert len(test) == -(-n // 5)
 
 
+def test_a_repeated_feature_row_shows_in_the_split(spark):
+    run = modelling.ModelRun(modelling.load_inputs(spark, data_root("sf0.001")))
+    n = run.filled.count()
+    run.filled = run.filled.unionByName(run.filled.orderBy("user_id").limit(1))
+    assert run.split.count() == n + 1
+    assert run.split.where("split = 'test'").count() == -(-(n + 1) // 5)
+
+
 def test_fit_scores_only_test_rows(spark, run):
     model, path = fit(spark, run.train, SMALL)
     scores = score(model, run.test)

@@ -9,7 +9,8 @@ phrase do not count. The sum of weights is divided by a slowly growing function
 of the text's length and mapped to a score from 0 to 1.
 
 The lexicon is learned from labelled texts: a word beginning is kept if it
-marks toxic texts beyond what chance allows among all beginnings tried.
+marks toxic texts beyond what chance allows among all beginnings tried. Of
+several that mark the same texts the longest is kept.
 
 Defined cases: a NULL or empty text scores 0; with no labelled toxic text the
 lexicon is empty and every score is 0; labels that are NULL are not learned
@@ -40,7 +41,8 @@ EXCEPTIONS = ("trash can", "trash bag", "trash collection", "clown fish", "clown
 LOOKALIKES = dict(zip("абвгдеёзіїјкмнорѕстухһԁԛԝαβγεηικμνορτυχω", "aбbгдeeзiijkmhopsctyxhdqwabyenikuvoptuxw"))
 #: Digits and signs used as letters; i, l and 1 stand for each other, so all become i.
 SUBSTITUTES = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
-MIN_LETTERS, MAX_LETTERS = 3, 9
+#: Beginnings of more letters than this are learned only as whole words.
+MAX_LETTERS = 9
 OPEN = "+"
 CUTOFF = 0.3
 #: Groups of near copies are read in pieces of about this many texts.
@@ -73,9 +75,9 @@ def fold(text: str) -> str:
 
 
 def _beginnings(text: str) -> set[str]:
-    words = {w.strip(".,;:!?\"'()[]*_-") for w in fold(text).split(" ")}
-    found = {w[:n] for w in words for n in range(MIN_LETTERS, min(len(w), MAX_LETTERS) + 1)}
-    return found | {w[:n] + OPEN for w in words for n in range(MIN_LETTERS, min(len(w) - 1, MAX_LETTERS) + 1)}
+    words = {w.strip(".,;:!?\"'()[]*_-") for w in fold(text).split(" ")} - {""}
+    found = {w[:n] for w in words for n in range(1, min(len(w), MAX_LETTERS) + 1)} | words
+    return found | {w[:n] + OPEN for w in words for n in range(1, min(len(w) - 1, MAX_LETTERS) + 1)}
 
 
 def _count_beginnings(grouped: DataFrame, wanted: Iterable[str] | None = None) -> DataFrame:
@@ -107,11 +109,11 @@ def _count_beginnings(grouped: DataFrame, wanted: Iterable[str] | None = None) -
     )
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_entries: int = 5_000) -> dict[str, float]:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> dict[str, float]:
     """Weights of word beginnings from the ``text`` of documents and their ``toxic`` labels (0 or 1).
 
     Learns from at most ``max_texts`` labelled documents, chosen by a hash of
-    their id, and keeps at most ``max_entries`` entries, the best supported ones.
+    their id; that bounds the lexicon too.
     """
     chosen = sample_ids(labels.where("toxic IS NOT NULL").selectExpr("doc_id", "int(toxic) AS toxic"), max_texts)
     texts = (
@@ -148,17 +150,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, m
             F.expr(f"toxic * ln(share / {base}D) + if(clean = 0, 0D, clean * ln((1 - share) / {1 - base}D))"),
         )
         .where(F.col("evidence") > math.log(1e6))
-        .orderBy(F.desc("evidence"), F.length("entry"), "entry")
-        .limit(max_entries)
     )
+    # Of beginnings found in the same toxic texts the longest is kept: "mor" would also match "more".
+    # Whatever begins with a kept entry, or is the beginning of one, adds no text to it.
     lexicon: dict[str, float] = {}
-    for row in sorted(counts.collect(), key=lambda r: (len(r["entry"].rstrip(OPEN)), r["entry"])):
+    covered: set[str] = set()
+    for row in sorted(counts.collect(), key=lambda r: (-r["toxic"], -len(r["entry"].rstrip(OPEN)), r["entry"])):
         entry = row["entry"]
         letters = entry.rstrip(OPEN)
-        shorter = [letters[:n] for n in range(MIN_LETTERS, len(letters))]
-        if letters not in lexicon and not any(s in lexicon or s + OPEN in lexicon for s in shorter):
+        beginnings = {letters[:n] for n in range(1, len(letters) + 1)}
+        if letters not in covered and not any(s in lexicon or s + OPEN in lexicon for s in beginnings):
             odds = (row["toxic"] + 0.5) / (n_toxic + 1) / ((row["clean"] + 0.5) / (n_clean + 1))
             lexicon[entry] = math.log(odds)
+            covered |= beginnings
     return lexicon
 
 

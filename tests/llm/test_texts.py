@@ -201,6 +201,19 @@ def test_toxicity_learns_folds_and_excepts(spark):
     assert toxicity.learn_lexicon(frame, spark.createDataFrame([], "doc_id long, toxic int")) == {}
 
 
+def test_toxicity_keeps_whole_words_and_no_harmless_beginnings(spark):
+    # Made-up insults: one longer than the counted beginnings, one of two letters.
+    rng = random.Random(3)
+    plain = ["river", "stone", "window", "garden", "bridge", "paper", "silver", "quiet"]
+    texts = [(i, " ".join(rng.choices(plain, k=30)) + (f" {rng.choice(['blatherskite', 'zq'])} " + rng.choice(plain) if i % 3 == 0 else "")) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    lexicon = toxicity.learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic"))
+    entries = tuple(sorted(lexicon.items()))
+    assert set(lexicon) == {toxicity.fold("blatherskite"), "zq"}
+    for text, toxic in (("a blatherskite", True), ("you zq", True), ("black blankets blatantly", False), ("zebra zone", False)):
+        assert (toxicity.score_text(text, entries)[0] >= toxicity.CUTOFF) == toxic
+
+
 def test_toxicity_learns_from_every_text_behind_a_shared_opening(spark):
     rng = random.Random(7)
     opening = "This message was sent from the public board of the town library. "

@@ -3,7 +3,7 @@
 The training table is the design matrix: key, label and one array of features.
 A table of up to ``TASK_ROWS`` rows is binned, broadcast (about 20 bytes a row)
 and fitted in one task for each model; a larger one is fitted by Spark jobs over
-blocks of rows. A fitted model is saved under the shared work folder at a path
+its partitions. A fitted model is saved under the shared work folder at a path
 derived from its parameters, feature names and a fingerprint of the training
 rows, so later jobs on the same data load it instead of refitting.
 """
@@ -18,8 +18,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from priorline.model import trees
@@ -87,14 +88,23 @@ def bin_matrix(bins: pd.Series, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(bins), np.uint8).reshape(-1, width)
 
 
-def _blocks(train: DataFrame, edges: list[np.ndarray], base: float) -> DataFrame:
+def _partition_rows(train: DataFrame, edges: list[np.ndarray], base: float) -> RDD:
+    """One ``TaskRows`` for each partition that has rows."""
+
+    def held(rows: Iterator[Row]) -> Iterator[trees.TaskRows]:
+        labels, bins = bytearray(), bytearray()
+        for row in rows:
+            labels += row["labels"]
+            bins += row["bins"]
+        if labels:
+            yield trees.TaskRows(np.frombuffer(bins, np.uint8).reshape(len(labels), -1), np.frombuffer(labels, np.uint8), base)
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                labels, log_odds = rows["label"].to_numpy(np.uint8).tobytes(), np.full(len(rows), base).tobytes()
-                yield pd.DataFrame({"bins": [b"".join(rows["bins"])], "labels": [labels], "log_odds": [log_odds]})
+                yield pd.DataFrame({"bins": [b"".join(rows["bins"])], "labels": [rows["label"].to_numpy(np.uint8).tobytes()]})
 
-    return _binned(train, edges).mapInPandas(pack, "bins binary, labels binary, log_odds binary").checkpoint()
+    return _binned(train, edges).mapInPandas(pack, "bins binary, labels binary").rdd.mapPartitions(held)
 
 
 def fit_table(spark: SparkSession, train: DataFrame, params: ParamSet, seed: int, features: Sequence[str], task_rows: int) -> tuple[DataFrame, float]:
@@ -105,7 +115,9 @@ def fit_table(spark: SparkSession, train: DataFrame, params: ParamSet, seed: int
     edges = trees.bin_edges(train, width)
     if size["n"] > task_rows:
         work_dir(spark)
-        found = trees.tree_table(trees.boost(trees.SparkRows(_blocks(train, edges, base)), params, width, seed), edges, names)
+        rows = trees.SparkRows(_partition_rows(train, edges, base))
+        found = trees.tree_table(trees.boost(rows, params, width, seed), edges, names)
+        rows.release()
         return spark.createDataFrame(found.astype(object).where(found.notna(), None), trees.TREE_SCHEMA), base
     shared = spark.sparkContext.broadcast(packed(train, edges))
 

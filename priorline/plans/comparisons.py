@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from priorline.plans.features import (
     APPLICATION_FEATURES, BALANCE_FEATURES, CASHFLOW_FEATURES, FEATURE_COLUMNS, RATIO_DEFINITIONS, fill_features, to_design_matrix,
 )
 from priorline.plans.modelling import ModelRun, fixed_order
+from priorline.session import side_by_side
 from priorline.sources.tables import load_inputs
 
 
@@ -43,12 +45,15 @@ def feature_set_comparison(spark: SparkSession, root: str, feature_sets: dict[st
     extra = sorted({c for columns in feature_sets.values() for c in columns} - set(FEATURE_COLUMNS))
     more = run.inputs.advances.select(F.col("request_id").alias("advance_id"), *[clean_money(c).cast("double").alias(c) for c in extra])
     filled = fill_features(run.filled.join(more, "advance_id", "left"), (*FEATURE_COLUMNS, *extra)).checkpoint()
-    scores = []
-    for name, columns in feature_sets.items():
-        rows = run.rows if columns == FEATURE_COLUMNS else run.split_rows(filled, columns)
+    whole = run.rows
+
+    def scored(name: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = whole if columns == FEATURE_COLUMNS else run.split_rows(filled, columns)
         model, _ = fit(spark, rows.where("split = 'train'").drop("split"), params, run.seed, features=columns)
-        scored = score(model, rows.where("split = 'test'").drop("split"))
-        scores.append(scored.select(F.lit(name).alias("feature_set"), F.lit(len(columns)).alias("features"), "label", "score"))
+        found = score(model, rows.where("split = 'test'").drop("split"))
+        return found.select(F.lit(name).alias("feature_set"), F.lit(len(columns)).alias("features"), "label", "score")
+
+    scores = side_by_side(spark, [partial(scored, *each) for each in feature_sets.items()])
     found = average_precision(reduce(DataFrame.unionByName, scores), group_cols=["feature_set", "features"])
     return found.selectExpr(
         "feature_set", "features", "n_rows AS test_rows", "average_precision",
@@ -65,14 +70,20 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     dated = run.filled.join(arrived, "advance_id").withColumn("quarter", quarter)
     design = to_design_matrix(dated, keys=["user_id", "label", "underwritten_at", "labelled_at", "quarter"])
     rows = fixed_order(design, run.features.anchors.count()).checkpoint()
-    scores, fitted = [], []
-    for (start,) in rows.select("quarter").distinct().orderBy("quarter").collect():
+    quarters = [start for (start,) in rows.select("quarter").distinct().orderBy("quarter").collect()]
+
+    def tested_on(start: date) -> tuple[tuple, DataFrame | None]:
         past = rows.where(F.greatest("underwritten_at", "labelled_at") < F.lit(start).cast("timestamp_ntz"))
         size = past.agg(F.count("*").alias("n"), F.countDistinct("label").alias("labels")).first()
-        fitted.append((start, size["n"], size["labels"] == 2))
-        if size["labels"] == 2:
-            model, _ = fit(spark, model_input(past), params, run.seed)
-            scores.append(score(model, rows.where(F.col("quarter") == F.lit(start))).select("quarter", "user_id", "label", "score"))
+        known = (start, size["n"], size["labels"] == 2)
+        if size["labels"] != 2:
+            return known, None
+        model, _ = fit(spark, model_input(past), params, run.seed)
+        return known, score(model, rows.where(F.col("quarter") == F.lit(start))).select("quarter", "user_id", "label", "score")
+
+    # The latest quarters have the most rows to fit, so they start first.
+    found = side_by_side(spark, [partial(tested_on, start) for start in reversed(quarters)])
+    fitted, scores = [known for known, _ in found], [scored for _, scored in found if scored is not None]
     tested = rows.groupBy("quarter").agg(F.count("*").alias("test_rows"), F.sum("label").alias("test_positives"))
     known = spark.createDataFrame(fitted, "quarter date, fit_rows bigint, usable boolean").join(tested, "quarter")
     none = spark.createDataFrame([], "quarter date, user_id bigint, label int, score double")

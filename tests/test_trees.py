@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -13,6 +14,7 @@ from priorline.model.gbt import fit, score
 from priorline.model.params import ParamSet
 from priorline.model.search import fold_scores
 from priorline.operators.metrics import average_precision
+from priorline.session import side_by_side
 
 PARAMS = ParamSet(n_estimators=12, learning_rate=0.2, num_leaves=7, max_depth=4, subsample=0.7,
                   colsample_bytree=0.75, reg_alpha=0.3, reg_lambda=1.5)
@@ -97,6 +99,42 @@ def test_fewer_leaves_keep_the_splits_that_gain_most(rows):
         assert sorted(small.gain[small.left >= 0]) == pytest.approx(sorted(gains[: leaves - 1]))
 
 
+def test_only_the_smaller_child_of_a_large_node_is_summed(monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(20_000, 4))
+    y = (x[:, 0] * x[:, 1] + rng.normal(size=len(x)) > 0).astype(int)
+    edges = [np.quantile(x[:, i], np.arange(1, 64) / 64) for i in range(4)]
+    summed, sums = [], trees.TaskRows.sums
+
+    def counted(rows, asked, nodes):
+        out = sums(rows, asked, nodes)
+        summed.append(out[2, :, 0].sum())
+        return out
+
+    monkeypatch.setattr(trees.TaskRows, "sums", counted)
+    found = []
+    for apart in (trees.SUMMED_APART, len(x) + 1):
+        monkeypatch.setattr(trees, "SUMMED_APART", apart)
+        summed.append(0)
+        found.append(trees.boost(trees.TaskRows(trees.to_bins(x, edges), y, 0.0), replace(PARAMS, n_estimators=1), 4)[0])
+    second = summed.index(0, 1)
+    assert summed[1] == summed[second + 1] == len(x) == summed[second + 2]
+    assert summed[2] <= len(x) / 2 and sum(summed[:second]) < 0.7 * sum(summed[second:])
+    for name in ("feature", "cut", "left", "rows"):
+        assert np.array_equal(getattr(found[0], name), getattr(found[1], name))
+    assert found[0].value == pytest.approx(found[1].value)
+
+
+def test_fits_start_their_jobs_side_by_side(spark):
+    both = threading.Barrier(2, timeout=30)
+
+    def one():
+        both.wait()
+        return spark.range(3).count()
+
+    assert side_by_side(spark, [one, one]) == [3, 3]
+
+
 def test_row_blocks_give_the_same_trees_as_one_task(spark, frame):
     few = replace(PARAMS, n_estimators=11)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")

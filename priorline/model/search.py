@@ -2,7 +2,7 @@
 
 All fits of a search (one for each trial and fold) are tasks of one Spark job
 over the same broadcast, binned training rows. A training table too large for
-a task is fitted by the distributed trainer instead, one fold after another.
+a task is fitted by the distributed trainer instead, a few folds at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from dataclasses import astuple
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from priorline.model import trees
 from priorline.model.gbt import base_log_odds, bin_matrix, fingerprint, fit, packed, score
 from priorline.model.params import PARAM_NAMES, SEARCH_SPACE, SEED, ParamSet, draw_trials
 from priorline.operators.metrics import average_precision
-from priorline.session import store_dir
+from priorline.session import AT_ONCE, side_by_side, store_dir
 
 FOLDS = 5
 FOLD_SCHEMA = "trial int, fold int, fit_rows bigint, valid_rows bigint, average_precision double"
@@ -34,13 +35,16 @@ def fold_scores(spark: SparkSession, train: DataFrame, sets: list[ParamSet], fol
     width = train.select(F.max(F.size("features"))).first()[0] or 0
     if train.count() > task_rows:
         names = [str(i) for i in range(width)]
-        found = []
-        for trial, fold in tasks:
-            outside = train.where(F.col("fold") != fold).drop("fold").checkpoint()
-            model, _ = fit(spark, outside, sets[trial - 1], seed, features=names, task_rows=task_rows)
+        # Fits side by side share the cores, so each gets fewer and larger partitions.
+        parts = -(-spark.sparkContext.defaultParallelism // min(len(tasks), AT_ONCE))
+
+        def one(trial: int, fold: int) -> tuple:
+            outside = train.where(F.col("fold") != fold).drop("fold")
+            model, _ = fit(spark, outside.coalesce(parts), sets[trial - 1], seed, features=names, task_rows=task_rows)
             metric = average_precision(score(model, train.where(F.col("fold") == fold).drop("fold"))).first()
-            found.append((trial, fold, outside.count(), metric["n_rows"], metric["average_precision"]))
-        return spark.createDataFrame(found, FOLD_SCHEMA)
+            return trial, fold, outside.count(), metric["n_rows"], metric["average_precision"]
+
+        return spark.createDataFrame(side_by_side(spark, [partial(one, *task) for task in tasks]), FOLD_SCHEMA)
     edges = trees.bin_edges(train, width)
     shared = spark.sparkContext.broadcast(packed(train, edges))
 

@@ -29,7 +29,8 @@ from priorline.plans.scoring import build_scored
 from priorline.session import new_output_path, work_dir
 from priorline.sources.tables import LendingInputs, load_inputs
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+ROWS_PER_TRAINING_PARTITION = 300_000
+ROWS_PER_EXPLAINING_PARTITION = 10_000
 
 
 def fixed_order(rows: DataFrame, n: int) -> DataFrame:
@@ -171,7 +172,8 @@ def score_explanations(spark: SparkSession, root: str) -> DataFrame:
     """How much each feature raised or lowered every test user's score, strongest reason against them first."""
     run = _run(spark, root)
     model, _ = run.fit(run.saved_params()[1])
-    return explain(model, run.test)
+    # An explanation takes far longer than a score, so the rows go to many more tasks.
+    return explain(model, run.test.repartition(run.split.count() // ROWS_PER_EXPLAINING_PARTITION + 1, "user_id"))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:

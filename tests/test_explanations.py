@@ -12,6 +12,8 @@ from priorline.model import trees
 from priorline.model.explain import contributions, explain, leaf_paths
 from priorline.model.gbt import BoostedTrees, score
 from priorline.model.params import ParamSet
+from priorline.plans import modelling
+from tests.conftest import data_root
 
 NAMES = ["b", "a", "d", "c", "unused"]
 
@@ -78,3 +80,10 @@ def test_a_model_without_trees_gives_every_feature_nothing(spark):
     rows = spark.createDataFrame([(1, 0, [1.0] * 5)], "user_id long, label int, features array<double>")
     found = explain(BoostedTrees(0.5, ()), rows, NAMES).orderBy("reason_rank").collect()
     assert [(r["feature"], r["contribution"], r["base_value"]) for r in found] == [(n, 0.0, 0.5) for n in sorted(NAMES)]
+
+
+def test_explained_rows_are_spread_over_more_tasks_than_fitted_ones(spark, monkeypatch):
+    root = data_root("sf0.001")
+    monkeypatch.setattr(modelling, "ROWS_PER_EXPLAINING_PARTITION", 10)
+    users = modelling.stratified_split(spark, root).count()
+    assert modelling.score_explanations(spark, root).rdd.getNumPartitions() == users // 10 + 1 > 1

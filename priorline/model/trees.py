@@ -39,6 +39,10 @@ SUMMED_APART = 1_000
 #: Trees between two checkpoints of the rows of a distributed fit.
 CHECKPOINT_TREES = 25
 LEAST_GAIN = 1e-9
+#: Nodes with at least so many rows are summed for two features at a time, in blocks that fit a processor's cache.
+SUMMED_IN_PAIRS = 3_000
+BLOCK_ROWS = 32_768
+Splits = tuple[Sequence[int], Sequence[int], Sequence[int]]
 
 
 @dataclass
@@ -66,7 +70,7 @@ class Tree:
 
 
 def _shrunk(gradient: np.ndarray, alpha: float) -> np.ndarray:
-    return np.sign(gradient) * np.maximum(np.abs(gradient) - alpha, 0)
+    return gradient - np.minimum(np.maximum(gradient, -alpha), alpha)
 
 
 class _Growing:
@@ -79,6 +83,14 @@ class _Growing:
         self.gain, self.feature, self.cut, self.rows_left = [], [], [], []
         self.histograms = []
 
+    def at_end(self) -> bool:
+        """Whether the newest nodes are as deep as allowed. All nodes of a round are equally deep."""
+        return self.depth[-1] >= self.params.max_depth
+
+    def used(self) -> np.ndarray:
+        """The features whose histograms the newest nodes need: leaves need their sums only, which any one gives."""
+        return self.columns[:1] if self.at_end() else self.columns
+
     def _with_siblings(self, asked: list[int], found: np.ndarray) -> np.ndarray:
         """Histograms of all new nodes; one that was not asked for is its parent's less its sibling's."""
         first, new = len(self.gain), len(self.left) - len(self.gain)
@@ -87,11 +99,13 @@ class _Growing:
         out = np.empty((3, new, *found.shape[2:]))
         at = np.array(asked) - first
         out[:, at] = found
-        rest = np.setdiff1d(np.arange(new), at)
-        parents = np.stack([self.histograms[self.parent[first + i]] for i in rest], 1)
+        missing = np.ones(new, bool)
+        missing[at] = False
+        rest = np.flatnonzero(missing)
         # Children come in pairs, so the sibling's place differs in the last bit.
-        less = parents - out[:, rest ^ 1]
-        out[:, rest] = np.where(less[2] > 0, less, 0)
+        less = np.stack([self.histograms[self.parent[first + i]][:, : out.shape[2]] for i in rest], 1) - out[:, rest ^ 1]
+        less *= less[2] > 0
+        out[:, rest] = less
         return out
 
     def learn(self, asked: list[int], found: np.ndarray) -> None:
@@ -104,15 +118,14 @@ class _Growing:
         shrunk = _shrunk(total[0], alpha)
         worth = shrunk * shrunk / (total[1] + penalty)
         # Only cuts that leave enough rows on both sides are rated.
-        rows = left[2].reshape(nodes, -1)
-        node, cell = np.nonzero((rows >= MIN_LEAF_ROWS) & (rows <= total[2, :, None] - MIN_LEAF_ROWS))
-        gain = np.zeros(rows.shape)
-        g, h = left[0].reshape(nodes, -1)[node, cell], left[1].reshape(nodes, -1)[node, cell]
-        above, below = _shrunk(g, alpha), _shrunk(total[0, node] - g, alpha)
-        gain[node, cell] = above * above / (h + penalty) + below * below / (total[1, node] - h + penalty) - worth[node]
+        g, h, rows = left.reshape(3, nodes, -1)
+        allowed = (rows >= MIN_LEAF_ROWS) & (rows <= total[2, :, None] - MIN_LEAF_ROWS)
+        with np.errstate(all="ignore"):
+            above, below = _shrunk(g, alpha), _shrunk(total[0, :, None] - g, alpha)
+            gain = above * above / (h + penalty) + below * below / (total[1, :, None] - h + penalty) - worth[:, None]
+        gain = np.where(allowed, gain, 0)
         best = gain.argmax(1)
-        deep = np.array(self.depth[len(self.gain) :]) >= self.params.max_depth
-        self.gain += np.where(deep, 0, gain[np.arange(nodes), best]).tolist()
+        self.gain += [0] * nodes if self.at_end() else gain[np.arange(nodes), best].tolist()
         self.feature += self.columns[best // bins].tolist()
         self.cut += (best % bins).tolist()
         self.rows_left += rows[np.arange(nodes), best].tolist()
@@ -150,9 +163,9 @@ class _Growing:
             asked += [child, child + 1] if self.rows[node] < SUMMED_APART else [small]
         return asked
 
-    def steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Feature, cut and first child of every node; rows stay in a node without children."""
-        return _steps(np.array(self.left), self.feature, self.cut)
+    def splits(self) -> Splits:
+        """First child, feature and cut of every node; a node that is not split has no child (-1)."""
+        return self.left, self.feature, self.cut
 
     def finish(self, chosen: list[int]) -> tuple[Tree, np.ndarray]:
         """The tree of the chosen splits, and for every node in progress the finished one that its rows end in."""
@@ -175,58 +188,89 @@ class _Growing:
         return tree, np.array(place)
 
 
-def _steps(left: np.ndarray, feature: Sequence[int], cut: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    features, cuts, child = np.zeros(len(left), np.int64), np.full(len(left), BINS, np.uint8), np.arange(len(left))
-    inner = np.flatnonzero(left >= 0)
-    features[inner], cuts[inner], child[inner] = np.array(feature)[inner], np.array(cut)[inner], left[inner]
-    return features, cuts, child
+def _taken(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return values.take(rows, mode="clip")  # all rows exist; without the check for it, this is twice as fast
 
 
 class TaskRows:
     """Rows held in one task. Rows outside ``fitted`` follow the trees without forming them."""
 
     def __init__(self, bins: np.ndarray, labels: np.ndarray, log_odds: float | np.ndarray, fitted: np.ndarray | None = None):
-        self.columns = np.ascontiguousarray(bins.T)  # one feature after the other, as histograms read them
+        self.columns = np.ascontiguousarray(bins.T)  # one feature after the other
+        even = np.pad(bins, ((0, 0), (0, bins.shape[1] % 2)))
+        self.pairs = even[:, ::2] * np.uint16(BINS) + even[:, 1::2]  # one number for the bins of two features
         self.labels = labels
         self.log_odds = np.zeros(len(labels)) + log_odds
         self.fitted = fitted
 
-    def start(self, used: np.ndarray) -> None:
+    def __getstate__(self) -> dict:
+        """The rows alone: what ``start`` sets holds for one tree."""
+        return {name: getattr(self, name) for name in ("columns", "pairs", "labels", "log_odds", "fitted")}
+
+    def start(self) -> None:
         p = 1 / (1 + np.exp(-self.log_odds))
-        self.used, self.node = used, np.zeros(len(self.labels), np.int64)
-        self.gradient, self.hessian = self.labels - p, p * (1 - p)
-
-    def move(self, steps: tuple[np.ndarray, np.ndarray, np.ndarray], times: int = 1) -> None:
-        """Send every row from its node to the child that it belongs to."""
-        feature, cut, child = steps
-        values, row = self.columns.ravel(), np.arange(len(self.labels))
-        start = feature * len(self.labels)
-        for _ in range(times):
-            right = values[start[self.node] + row] > cut[self.node]
-            self.node = child[self.node] + right
+        # One complex number holds gradient and hessian, so that one pass sums both.
+        self.slopes = (self.labels - p) + 1j * (p * (1 - p))
+        # The rows of each node, in their order.
+        self.forming = {0: np.arange(len(p)) if self.fitted is None else np.flatnonzero(self.fitted)}
+        self.following = {} if self.fitted is None else {0: np.flatnonzero(~self.fitted)}
+
+    def move(self, splits: Splits) -> None:
+        """Hand the rows of every split node on to its children."""
+        for members in (self.forming, self.following):
+            for node, (child, feature, cut) in enumerate(zip(*splits)):
+                if child < 0 or node not in members:
+                    continue
+                rows = members.pop(node)
+                right = _taken(self.columns[feature], rows) > cut
+                members[child], members[child + 1] = rows.compress(~right), rows.compress(right)
 
     def histograms(self, tree: _Growing, asked: list[int]) -> np.ndarray:
         """Sums of gradients, hessians and rows of each node asked for, column and bin."""
-        if asked[0]:
-            self.move(tree.steps())
-        return self.sums(asked, len(tree.left))
-
-    def sums(self, asked: list[int], nodes: int) -> np.ndarray:
-        place = np.full(nodes, -1)
-        place[asked] = np.arange(len(asked)) * BINS
-        at = place[self.node]
-        own = np.flatnonzero(at >= 0 if self.fitted is None else (at >= 0) & self.fitted)
-        at, gradient, hessian = at[own], self.gradient[own], self.hessian[own]
-        size = len(asked) * BINS
+        self.used = tree.used()
+        return self.sums(asked, tree.splits())
+
+    def sums(self, asked: list[int], splits: Splits) -> np.ndarray:
+        self.move(splits)
         out = np.empty((3, len(asked), len(self.used), BINS))
-        for i, column in enumerate(self.used):
-            cells = at + self.columns[column][own]
-            for sums, weights in zip(out, (gradient, hessian, None)):
-                sums[:, i] = np.bincount(cells, weights, size).reshape(-1, BINS)
+        large = np.array([len(self.used) > 1 and len(self.forming[node]) >= SUMMED_IN_PAIRS for node in asked])
+        for i in np.flatnonzero(large):
+            out[:, i] = self._sums_in_pairs(self.forming[asked[i]])
+        rest = np.flatnonzero(~large)
+        if len(rest):
+            members = [self.forming[asked[i]] for i in rest]
+            own, size = np.concatenate(members), len(rest) * BINS
+            at = np.repeat(np.arange(len(rest)) * BINS, [len(rows) for rows in members])
+            slopes = _taken(self.slopes, own)
+            for i, column in enumerate(self.used):
+                cells = at + _taken(self.columns[column], own)
+                sums = np.zeros(size, complex)
+                np.add.at(sums, cells, slopes)
+                for to, found in zip(out, (sums.real, sums.imag, np.bincount(cells, None, size))):
+                    to[rest, i] = found.reshape(-1, BINS)
         return out
 
-    def add(self, tree: Tree, place: np.ndarray) -> None:
-        self.log_odds += tree.value[place[self.node]]
+    def _sums_in_pairs(self, rows: np.ndarray) -> np.ndarray:
+        """The sums of one node, taken for two features at a time: half the passes over its rows."""
+        out = np.zeros((3, 2 * self.pairs.shape[1], BINS))
+        for start in range(0, len(rows), BLOCK_ROWS):
+            some = rows[start : start + BLOCK_ROWS]
+            slopes, cells = _taken(self.slopes, some), self.pairs.take(some, 0, mode="clip").T.astype(np.int64, "C")
+            for pair in np.unique(self.used // 2):
+                joint = np.zeros(BINS * BINS, complex)
+                np.add.at(joint, cells[pair], slopes)
+                counts = np.bincount(cells[pair], None, BINS * BINS).reshape(BINS, BINS)
+                for column, axis in ((2 * pair, 1), (2 * pair + 1, 0)):
+                    sums = joint.reshape(BINS, BINS).sum(axis)
+                    out[:, column] += sums.real, sums.imag, counts.sum(axis)
+        return out[:, self.used]
+
+    def add(self, tree: Tree, splits: Splits, place: np.ndarray) -> None:
+        """Add each row's leaf value; ``place`` is the tree's node for every node that the splits lead to."""
+        self.move(splits)
+        for members in (self.forming, self.following):
+            for node, rows in members.items():
+                self.log_odds[rows] += tree.value[place[node]]
 
 
 class SparkRows:
@@ -240,18 +284,16 @@ class SparkRows:
         self.rows, self.older, self.trees = rows.persist(StorageLevel.MEMORY_AND_DISK), None, 0
         self.rows.checkpoint()
 
-    def start(self, used: np.ndarray) -> None:
-        self.used = used
+    def start(self) -> None:
+        """Nothing is kept between rounds: each finds its rows' nodes anew."""
 
     def histograms(self, tree: _Growing, asked: list[int]) -> np.ndarray:
-        used, nodes, depth = self.used, len(tree.left), max(tree.depth)
-        steps = tree.steps() if depth else None
+        used, splits = tree.used(), tree.splits()
 
         def partial_sums(rows: TaskRows) -> np.ndarray:
-            rows.start(used)
-            if depth:
-                rows.move(steps, depth)
-            return rows.sums(asked, nodes)
+            rows.start()
+            rows.used = used
+            return rows.sums(asked, splits)
 
         sums = self.rows.map(partial_sums)
         # Few partitions are added up in their order, so that a refit gives the same trees.
@@ -261,14 +303,12 @@ class SparkRows:
             self.older = None
         return found
 
-    def add(self, tree: Tree, _: np.ndarray) -> None:
-        steps, value, depth = _steps(tree.left, tree.feature, tree.cut), tree.value, int(tree.depth.max())
+    def add(self, tree: Tree, *_) -> None:
+        splits, same = (tree.left, tree.feature, tree.cut), np.arange(len(tree.left))
 
         def after(rows: TaskRows) -> TaskRows:
-            rows.node = np.zeros(len(rows.labels), np.int64)
-            rows.move(steps, depth)
-            rows.log_odds = rows.log_odds + value[rows.node]
-            del rows.node
+            rows.start()
+            rows.add(tree, splits, same)
             return rows
 
         self.older, self.rows = self.rows, self.rows.map(after).persist(StorageLevel.MEMORY_AND_DISK)
@@ -289,7 +329,7 @@ def boost(rows: TaskRows | SparkRows, params: ParamSet, n_features: int, seed: i
     trees = []
     for _ in range(params.n_estimators):
         columns = np.sort(rng.permutation(n_features)[:use])
-        rows.start(columns)
+        rows.start()
         growing, nodes = _Growing(params, columns), [0]
         while nodes:
             growing.learn(nodes, rows.histograms(growing, nodes))
@@ -297,7 +337,7 @@ def boost(rows: TaskRows | SparkRows, params: ParamSet, n_features: int, seed: i
             nodes = growing.split([node for node in chosen if growing.left[node] < 0])
         if chosen:
             tree, place = growing.finish(chosen)
-            rows.add(tree, place)
+            rows.add(tree, growing.splits(), place)
             trees.append(tree)
         elif use == n_features:  # the next tree would see the same
             break

@@ -125,6 +125,27 @@ def test_only_the_smaller_child_of_a_large_node_is_summed(monkeypatch):
     assert found[0].value == pytest.approx(found[1].value)
 
 
+def test_large_nodes_are_summed_right_and_the_deepest_by_one_feature(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins, y = rng.integers(0, trees.BINS, (40_000, 5)).astype(np.uint8), rng.integers(0, 2, 40_000)
+    widths, sums = [], trees.TaskRows.sums
+
+    def checked(rows, asked, splits):
+        out = sums(rows, asked, splits)
+        widths.append(out.shape[2])
+        p = 1 / (1 + np.exp(-rows.log_odds))
+        for i, node in enumerate(asked):
+            at = rows.forming[node]
+            for j, column in enumerate(rows.used):
+                for got, weights in zip(out[:, i, j], ((y - p)[at], (p * (1 - p))[at], None)):
+                    assert got == pytest.approx(np.bincount(bins[at, column], weights, trees.BINS))
+        return out
+
+    monkeypatch.setattr(trees.TaskRows, "sums", checked)
+    trees.boost(trees.TaskRows(bins, y, 0.3), replace(PARAMS, n_estimators=2, max_depth=3, colsample_bytree=0.8), 5)
+    assert widths == [4, 4, 4, 1] * 2
+
+
 def test_fits_start_their_jobs_side_by_side(spark):
     both = threading.Barrier(2, timeout=30)
 

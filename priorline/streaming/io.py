@@ -74,9 +74,10 @@ def _newest(log: DataFrame, key: str) -> DataFrame:
     return last_per_key(log, [key], [BATCH], [c for c in columns if c != key]).select(*columns)
 
 
-def current_rows(spark: SparkSession, path: str, key: str = "user_id") -> DataFrame:
-    """The table that a :class:`CurrentTableSink` keeps, as of the last batch; it exists once the first has run."""
-    return _newest(_recent(spark, path, F.lit(True)), key)
+def current_rows(spark: SparkSession, path: str, key: str = "user_id", batch_id: int | None = None) -> DataFrame:
+    """The table that a :class:`CurrentTableSink` keeps, as of a batch or the last one; it exists once the first has run."""
+    wanted = F.lit(True) if batch_id is None else F.col(BATCH) <= batch_id
+    return _newest(_recent(spark, path, wanted), key)
 
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from priorline.plans import features, scoring
 from priorline.streaming import features as streaming
 from priorline.streaming.ingest import DistinctRowsSink, quarantined_rows, stored_rows, streaming_transaction_ingest
-from priorline.streaming.scores import streaming_score_evaluation
+from priorline.streaming.scores import advance_outcomes, streaming_score_evaluation
 from tests.conftest import assert_same_rows, data_root
 
 STATIC = ("advances", "advance_labels")
@@ -142,6 +142,11 @@ def test_score_stream_resumes_and_moves_users_to_earlier_advances(spark, src, mo
     assert changes.count() > 0
 
 
+def test_score_stream_needs_no_python_for_each_borrower(spark, src):
+    plan = advance_outcomes(spark, src)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_ingest_resumes_without_repeating_rows(spark, src):
     root = tempfile.mkdtemp(prefix="priorline-ingest-resume-")
     out = tempfile.mkdtemp(prefix="priorline-ingest-resume-out-")

@@ -38,6 +38,8 @@ TASK_ROWS = 500_000
 SUMMED_APART = 1_000
 #: Trees between two checkpoints of the rows of a distributed fit.
 CHECKPOINT_TREES = 25
+#: Trees that a distributed fit lets its rows follow anew in each round before it stores the rows with them.
+TREES_AHEAD = 5
 LEAST_GAIN = 1e-9
 #: Nodes with at least so many rows are summed for two features at a time, in blocks that fit a processor's cache.
 SUMMED_IN_PAIRS = 3_000
@@ -80,7 +82,7 @@ class _Growing:
         self.params, self.columns = params, columns
         self.left, self.depth, self.parent = [-1], [0], [-1]
         self.gradient, self.hessian, self.rows = [], [], []
-        self.gain, self.feature, self.cut, self.rows_left = [], [], [], []
+        self.gain, self.feature, self.cut, self.sums_left = [], [], [], []
         self.histograms = []
 
     def at_end(self) -> bool:
@@ -94,7 +96,7 @@ class _Growing:
     def _with_siblings(self, asked: list[int], found: np.ndarray) -> np.ndarray:
         """Histograms of all new nodes; one that was not asked for is its parent's less its sibling's."""
         first, new = len(self.gain), len(self.left) - len(self.gain)
-        if len(asked) == new:
+        if found.shape[1] == new:
             return found
         out = np.empty((3, new, *found.shape[2:]))
         at = np.array(asked) - first
@@ -108,6 +110,16 @@ class _Growing:
         out[:, rest] = less
         return out
 
+    def leaves(self) -> np.ndarray:
+        """Sums of all newest nodes, as histograms of one bin: those of the nodes they came from, parted at the cut."""
+        out = np.zeros((3, len(self.left) - len(self.gain), 1, BINS))
+        for i in range(0, out.shape[1], 2):
+            parent = self.parent[len(self.gain) + i]
+            left = self.sums_left[parent]
+            out[:, i, 0, 0] = left
+            out[:, i + 1, 0, 0] = np.array([self.gradient[parent], self.hessian[parent], self.rows[parent]]) - left
+        return out
+
     def learn(self, asked: list[int], found: np.ndarray) -> None:
         """Take the sums and best splits of the newest nodes from (3, node, column, bin) histograms."""
         alpha, penalty = self.params.reg_alpha, self.params.reg_lambda + 1e-300
@@ -128,7 +140,7 @@ class _Growing:
         self.gain += [0] * nodes if self.at_end() else gain[np.arange(nodes), best].tolist()
         self.feature += self.columns[best // bins].tolist()
         self.cut += (best % bins).tolist()
-        self.rows_left += rows[np.arange(nodes), best].tolist()
+        self.sums_left += list(np.stack([g, h, rows])[:, np.arange(nodes), best].T)
         self.histograms += list(histograms.swapaxes(0, 1))
         for to, sums in zip((self.gradient, self.hessian, self.rows), total.tolist()):
             to += sums
@@ -159,7 +171,7 @@ class _Growing:
             self.left += [-1, -1]
             self.depth += [self.depth[node] + 1] * 2
             self.parent += [node, node]
-            small = child + (2 * self.rows_left[node] > self.rows[node])
+            small = child + int(2 * self.sums_left[node][2] > self.rows[node])
             asked += [child, child + 1] if self.rows[node] < SUMMED_APART else [small]
         return asked
 
@@ -197,22 +209,34 @@ class TaskRows:
 
     def __init__(self, bins: np.ndarray, labels: np.ndarray, log_odds: float | np.ndarray, fitted: np.ndarray | None = None):
         self.columns = np.ascontiguousarray(bins.T)  # one feature after the other
-        even = np.pad(bins, ((0, 0), (0, bins.shape[1] % 2)))
-        self.pairs = even[:, ::2] * np.uint16(BINS) + even[:, 1::2]  # one number for the bins of two features
+        self._pair()
         self.labels = labels
         self.log_odds = np.zeros(len(labels)) + log_odds
         self.fitted = fitted
 
+    def _pair(self) -> None:
+        """One number for the bins of two features, row by row."""
+        even = np.pad(self.columns, ((0, len(self.columns) % 2), (0, 0)))
+        self.pairs = np.ascontiguousarray((even[::2] * np.uint16(BINS) + even[1::2]).T)
+
     def __getstate__(self) -> dict:
-        """The rows alone: what ``start`` sets holds for one tree."""
-        return {name: getattr(self, name) for name in ("columns", "pairs", "labels", "log_odds", "fitted")}
+        """The rows alone: what ``start`` sets holds for one tree, and the pairs take less time to make than to send."""
+        return {name: getattr(self, name) for name in ("columns", "labels", "log_odds", "fitted")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._pair()
 
     def start(self) -> None:
         p = 1 / (1 + np.exp(-self.log_odds))
         # One complex number holds gradient and hessian, so that one pass sums both.
         self.slopes = (self.labels - p) + 1j * (p * (1 - p))
+        self.gather()
+
+    def gather(self) -> None:
+        """Put all rows at the root."""
         # The rows of each node, in their order.
-        self.forming = {0: np.arange(len(p)) if self.fitted is None else np.flatnonzero(self.fitted)}
+        self.forming = {0: np.arange(len(self.labels)) if self.fitted is None else np.flatnonzero(self.fitted)}
         self.following = {} if self.fitted is None else {0: np.flatnonzero(~self.fitted)}
 
     def move(self, splits: Splits) -> None:
@@ -272,25 +296,36 @@ class TaskRows:
             for node, rows in members.items():
                 self.log_odds[rows] += tree.value[place[node]]
 
+    def follow(self, trees: Sequence[Tree]) -> None:
+        """Add the leaf values of finished trees."""
+        for tree in trees:
+            self.gather()
+            self.add(tree, (tree.left, tree.feature, tree.cut), np.arange(len(tree.left)))
+
 
 class SparkRows:
     """Any number of rows: an RDD of one ``TaskRows`` for each partition, kept in memory.
 
-    Each tree makes a new RDD with the log-odds after it. Every ``CHECKPOINT_TREES``
-    trees it is checkpointed, so a lost partition repeats few trees.
+    The RDD holds the log-odds after some of the trees; each round lets its rows follow
+    the few trees since then. Every ``TREES_AHEAD`` trees a new RDD is made with all of
+    them, and every ``CHECKPOINT_TREES`` trees one is checkpointed, so a lost partition
+    repeats few trees.
     """
 
     def __init__(self, rows: RDD):
-        self.rows, self.older, self.trees = rows.persist(StorageLevel.MEMORY_AND_DISK), None, 0
+        self.rows, self.older, self.trees, self.ahead = rows.persist(StorageLevel.MEMORY_AND_DISK), None, 0, ()
         self.rows.checkpoint()
 
     def start(self) -> None:
         """Nothing is kept between rounds: each finds its rows' nodes anew."""
 
     def histograms(self, tree: _Growing, asked: list[int]) -> np.ndarray:
-        used, splits = tree.used(), tree.splits()
+        if tree.at_end() and asked != [0]:
+            return tree.leaves()  # without a job
+        used, splits, ahead = tree.used(), tree.splits(), self.ahead
 
         def partial_sums(rows: TaskRows) -> np.ndarray:
+            rows.follow(ahead)
             rows.start()
             rows.used = used
             return rows.sums(asked, splits)
@@ -304,15 +339,16 @@ class SparkRows:
         return found
 
     def add(self, tree: Tree, *_) -> None:
-        splits, same = (tree.left, tree.feature, tree.cut), np.arange(len(tree.left))
+        self.trees, self.ahead = self.trees + 1, (*self.ahead, tree)
+        if len(self.ahead) < TREES_AHEAD:
+            return
+        ahead, self.ahead = self.ahead, ()
 
         def after(rows: TaskRows) -> TaskRows:
-            rows.start()
-            rows.add(tree, splits, same)
+            rows.follow(ahead)
             return rows
 
         self.older, self.rows = self.rows, self.rows.map(after).persist(StorageLevel.MEMORY_AND_DISK)
-        self.trees += 1
         if self.trees % CHECKPOINT_TREES == 0:
             self.rows.checkpoint()
 

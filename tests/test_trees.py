@@ -14,7 +14,7 @@ from priorline.model.gbt import fit, score
 from priorline.model.params import ParamSet
 from priorline.model.search import fold_scores
 from priorline.operators.metrics import average_precision
-from priorline.session import side_by_side
+from priorline.session import side_by_side, work_dir
 
 PARAMS = ParamSet(n_estimators=12, learning_rate=0.2, num_leaves=7, max_depth=4, subsample=0.7,
                   colsample_bytree=0.75, reg_alpha=0.3, reg_lambda=1.5)
@@ -172,6 +172,26 @@ def test_row_blocks_give_the_same_trees_as_one_task(spark, frame):
             assert one[column].equals(many[column])
 
 
+def test_a_distributed_fit_starts_one_job_for_each_level_above_the_leaves(spark, rows):
+    x, y = rows
+    bins = trees.to_bins(x, [np.unique(np.quantile(x[:, i], np.arange(1, 64) / 64, method="lower")) for i in range(4)])
+    few = replace(PARAMS, n_estimators=7, max_depth=3)
+    work_dir(spark)
+    spark.sparkContext.setJobGroup("distributed fit", "")
+    blocks = spark.sparkContext.parallelize([slice(0, 400), slice(400, 900)], 2)
+    held = trees.SparkRows(blocks.map(lambda at: trees.TaskRows(bins[at], y[at], 0.2)))
+    many = trees.boost(held, few, 4)
+    held.release()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("distributed fit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 7 < len(jobs) <= 7 * 3 + 1  # and one to checkpoint the rows
+    one = trees.boost(trees.TaskRows(bins, y, 0.2), few, 4)
+    assert len(one) == len(many) == 7 and max(tree.depth.max() for tree in many) == 3
+    for a, b in zip(one, many):
+        assert np.array_equal(a.rows, b.rows) and np.array_equal(a.left, b.left)
+        assert a.value == pytest.approx(b.value)
+
+
 @pytest.mark.parametrize("change", [
     {"n_estimators": 5}, {"learning_rate": 0.05}, {"num_leaves": 3}, {"max_depth": 1}, {"colsample_bytree": 0.25}, {"reg_alpha": 9.0}, {"reg_lambda": 50.0},
 ])

@@ -146,6 +146,41 @@ def test_large_nodes_are_summed_right_and_the_deepest_by_one_feature(monkeypatch
     assert widths == [4, 4, 4, 1] * 2
 
 
+def test_trees_do_not_depend_on_the_order_of_the_rows():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, trees.BINS, (20_000, 5)).astype(np.uint8)
+    bins[:, 4] = bins[:, 1]  # parts the rows alike, so only the order of the features may decide
+    y = (bins[:, 0] + bins[:, 1] + rng.normal(0, 20, len(bins)) > 63).astype(int)
+    found = []
+    for order in (np.arange(len(y)), rng.permutation(len(y))):
+        found.append(trees.boost(trees.TaskRows(bins[order], y[order], 0.1), replace(PARAMS, max_depth=8, num_leaves=60), 5))
+    for a, b in zip(*found, strict=True):
+        for name in ("feature", "cut", "left", "rows", "gain", "value"):
+            assert np.array_equal(getattr(a, name), getattr(b, name)), name
+
+
+def test_rows_of_full_bins_are_counted_right():
+    bins, y = np.zeros((70_000, 3), np.uint8), np.arange(70_000) % 2
+    bins[:100] = 9
+    rows = trees.TaskRows(bins, y, 0.0)  # every hessian is 1/4, the most there is
+    for used in (np.arange(3), np.array([2])):
+        rows.start()
+        rows.used = used
+        out = rows.sums([0], ([-1], [0], [0]))
+        assert out[:, 0, :, 0].T.tolist() == [[0, 69_900 / 4, 69_900]] * len(used)
+        assert out[:, 0, :, 9].T.tolist() == [[0, 25, 100]] * len(used)
+
+
+def test_rows_reach_the_leaves_of_small_and_large_trees():
+    rng = np.random.default_rng(6)
+    bins, y = rng.integers(0, trees.BINS, (9_000, 4)).astype(np.uint8), rng.integers(0, 2, 9_000)
+    for leaves in (5, 200):
+        rows = trees.TaskRows(bins, y, 0.2, fitted=np.arange(9_000) % 9 > 0)
+        tree = trees.boost(rows, replace(PARAMS, n_estimators=1, num_leaves=leaves, max_depth=12, reg_alpha=1e-8), 4)[0]
+        assert (len(tree.left) > 256) == (leaves == 200)
+        assert np.array_equal(rows.log_odds, 0.2 + tree.value[tree.leaf_of(bins)])
+
+
 def test_fits_start_their_jobs_side_by_side(spark):
     both = threading.Barrier(2, timeout=30)
 

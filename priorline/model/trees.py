@@ -363,7 +363,10 @@ class TaskRows:
             joint[:] = 0
             for start in range(block, min(block + BLOCK_ROWS, len(rows)), CACHED_ROWS):
                 some = rows[start : min(start + CACHED_ROWS, block + BLOCK_ROWS)]
-                slopes, cells = _taken(self.slopes, some), self.pairs.take(some, 0, mode="clip").T.astype(np.int64, "C")
+                if len(rows) == len(self.labels):  # all, in their order
+                    slopes, cells = self.slopes[some[0] : some[-1] + 1], self._paired(self.columns[:, some[0] : some[-1] + 1])
+                else:
+                    slopes, cells = _taken(self.slopes, some), self.pairs.take(some, 0, mode="clip").T.astype(np.int64, "C")
                 for pair in pairs:
                     np.add.at(joint[pair], cells[pair], slopes)
             sums = np.stack([shaped.sum(2), shaped.sum(1)], 1).reshape(-1, BINS)

@@ -171,6 +171,20 @@ def test_rows_of_full_bins_are_counted_right():
         assert out[:, 0, :, 9].T.tolist() == [[0, 25, 100]] * len(used)
 
 
+def test_the_first_sums_of_a_round_take_all_rows_as_they_lie():
+    rng = np.random.default_rng(7)
+    bins, y = rng.integers(0, trees.BINS, (40_000, 5)).astype(np.uint8), rng.integers(0, 2, 40_000)
+    found = []
+    for fitted in (None, np.arange(40_001) < 40_000):  # with a row left out, the others are picked
+        more = 0 if fitted is None else 1
+        rows = trees.TaskRows(np.pad(bins, ((0, more), (0, 0))), np.pad(y, (0, more)), 0.3, fitted)
+        rows.start()
+        rows.used = np.array([0, 1, 4])
+        found.append(rows.sums([0], ([-1], [0], [0])))
+        assert ("pairs" in vars(rows)) == bool(more)
+    assert np.array_equal(*found)
+
+
 def test_rows_reach_the_leaves_of_small_and_large_trees():
     rng = np.random.default_rng(6)
     bins, y = rng.integers(0, trees.BINS, (9_000, 4)).astype(np.uint8), rng.integers(0, 2, 9_000)
